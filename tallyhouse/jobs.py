@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans import models, quality, reports, sales, warehouse
+from tallyhouse.plans import analytics, models, quality, reports, sales, warehouse
 from tallyhouse.plans.models import Mart, build_mart
 from tallyhouse.sources.catalog import Warehouse, replace_table
 from tallyhouse.sources.exports import Exports
@@ -132,6 +132,64 @@ def recent_top_categories(spark: SparkSession, export_dir: str) -> DataFrame:
     return reports.recent_top_categories(sales.daily_top_category(_mart(spark, export_dir)))
 
 
+# -- sales breakdowns -------------------------------------------------------------
+
+def sold_lines_without_product(spark: SparkSession, export_dir: str) -> DataFrame:
+    return analytics.sold_lines_without_product(_mart(spark, export_dir))
+
+
+def daily_revenue_by_distribution_center(spark: SparkSession, export_dir: str) -> DataFrame:
+    return analytics.daily_revenue_by_distribution_center(_mart(spark, export_dir))
+
+
+def daily_revenue_by_traffic_source(spark: SparkSession, export_dir: str) -> DataFrame:
+    return analytics.daily_revenue_by_traffic_source(_mart(spark, export_dir))
+
+
+def monthly_revenue_by_country(spark: SparkSession, export_dir: str) -> DataFrame:
+    return analytics.monthly_revenue_by_country(_mart(spark, export_dir))
+
+
+def daily_revenue_by_department(spark: SparkSession, export_dir: str) -> DataFrame:
+    return analytics.daily_revenue_by_department(_mart(spark, export_dir))
+
+
+def monthly_category_revenue(spark: SparkSession, export_dir: str) -> DataFrame:
+    return analytics.monthly_category_revenue(_mart(spark, export_dir))
+
+
+def order_status_daily_counts(spark: SparkSession, export_dir: str) -> DataFrame:
+    return analytics.order_status_daily_counts(_mart(spark, export_dir))
+
+
+def item_status_mix_by_category(spark: SparkSession, export_dir: str) -> DataFrame:
+    return analytics.item_status_mix_by_category(_mart(spark, export_dir))
+
+
+def declared_vs_actual_item_count(spark: SparkSession, export_dir: str) -> DataFrame:
+    return analytics.declared_vs_actual_item_count(_mart(spark, export_dir))
+
+
+def top_products_by_revenue(spark: SparkSession, export_dir: str) -> DataFrame:
+    return analytics.top_products_by_revenue(_mart(spark, export_dir))
+
+
+def category_revenue_share(spark: SparkSession, export_dir: str) -> DataFrame:
+    return analytics.category_revenue_share(_mart(spark, export_dir))
+
+
+def running_revenue_to_date(spark: SparkSession, export_dir: str) -> DataFrame:
+    return analytics.running_revenue_to_date(_mart(spark, export_dir))
+
+
+def daily_category_rollup(spark: SparkSession, export_dir: str) -> DataFrame:
+    return analytics.daily_category_rollup(_mart(spark, export_dir))
+
+
+def customer_lifetime_revenue(spark: SparkSession, export_dir: str) -> DataFrame:
+    return analytics.customer_lifetime_revenue(_mart(spark, export_dir))
+
+
 # -- data-quality checks ---------------------------------------------------------
 
 def check_fact_orders_not_empty(spark: SparkSession, export_dir: str) -> DataFrame:

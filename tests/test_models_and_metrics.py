@@ -3,7 +3,7 @@
 import pytest
 
 from tallyhouse import jobs
-from tallyhouse.plans import models_sql, quality_sql, sales_sql
+from tallyhouse.plans import analytics_sql, models_sql, quality_sql, sales_sql
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
@@ -25,6 +25,20 @@ CASES = {
     "recent_category_sales": (jobs.recent_category_sales, sales_sql.RECENT_CATEGORY_SALES_SQL, True),
     "recent_top_categories": (jobs.recent_top_categories, sales_sql.RECENT_TOP_CATEGORIES_SQL, True),
     "quality_report": (jobs.quality_report, quality_sql.QUALITY_REPORT_SQL, True),
+    "sold_lines_without_product": (jobs.sold_lines_without_product, analytics_sql.SOLD_LINES_WITHOUT_PRODUCT_SQL, False),
+    "daily_revenue_by_distribution_center": (jobs.daily_revenue_by_distribution_center, analytics_sql.DAILY_REVENUE_BY_DISTRIBUTION_CENTER_SQL, False),
+    "daily_revenue_by_traffic_source": (jobs.daily_revenue_by_traffic_source, analytics_sql.DAILY_REVENUE_BY_TRAFFIC_SOURCE_SQL, False),
+    "monthly_revenue_by_country": (jobs.monthly_revenue_by_country, analytics_sql.MONTHLY_REVENUE_BY_COUNTRY_SQL, False),
+    "daily_revenue_by_department": (jobs.daily_revenue_by_department, analytics_sql.DAILY_REVENUE_BY_DEPARTMENT_SQL, False),
+    "monthly_category_revenue": (jobs.monthly_category_revenue, analytics_sql.MONTHLY_CATEGORY_REVENUE_SQL, False),
+    "order_status_daily_counts": (jobs.order_status_daily_counts, analytics_sql.ORDER_STATUS_DAILY_COUNTS_SQL, False),
+    "item_status_mix_by_category": (jobs.item_status_mix_by_category, analytics_sql.ITEM_STATUS_MIX_BY_CATEGORY_SQL, False),
+    "declared_vs_actual_item_count": (jobs.declared_vs_actual_item_count, analytics_sql.DECLARED_VS_ACTUAL_ITEM_COUNT_SQL, False),
+    "top_products_by_revenue": (jobs.top_products_by_revenue, analytics_sql.TOP_PRODUCTS_BY_REVENUE_SQL, True),
+    "category_revenue_share": (jobs.category_revenue_share, analytics_sql.CATEGORY_REVENUE_SHARE_SQL, False),
+    "running_revenue_to_date": (jobs.running_revenue_to_date, analytics_sql.RUNNING_REVENUE_TO_DATE_SQL, True),
+    "daily_category_rollup": (jobs.daily_category_rollup, analytics_sql.DAILY_CATEGORY_ROLLUP_SQL, False),
+    "customer_lifetime_revenue": (jobs.customer_lifetime_revenue, analytics_sql.CUSTOMER_LIFETIME_REVENUE_SQL, False),
     **{
         f"check_{name}": (getattr(jobs, f"check_{name}"), sql, False)
         for name, sql in quality_sql.CHECK_SQL.items()
