@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans import analytics, models, quality, reports, sales, warehouse
+from tallyhouse.plans import analytics, estimates, export, inventory, models, monitoring, quality, reports, sales, warehouse, web
 from tallyhouse.plans.models import Mart, build_mart
 from tallyhouse.sources.catalog import Warehouse, replace_table
 from tallyhouse.sources.exports import Exports
@@ -276,3 +276,80 @@ def publish_metric_views(spark: SparkSession, export_dir: str) -> DataFrame:
 def full_refresh(spark: SparkSession, export_dir: str) -> DataFrame:
     """Validate, stage, rebuild and publish everything; fifteen (table_name, row_count) rows."""
     return warehouse.full_refresh(Warehouse(spark), export_dir)
+
+
+# -- web events, inventory and export monitoring ----------------------------------------
+
+def distinct_events(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Web events with repeated deliveries removed."""
+    return web.distinct_events(_exports(spark, export_dir).raw("events"))
+
+
+def daily_event_counts(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Per day and event type: distinct events, sessions and signed-in users."""
+    return web.daily_event_counts(_exports(spark, export_dir).raw("events"))
+
+
+def inventory_on_hand_by_center(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Unsold stock per distribution center and category."""
+    return inventory.inventory_on_hand_by_center(_exports(spark, export_dir).raw("inventory_items"))
+
+
+def data_freshness_report(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Rows, undated rows and time span of each timed export."""
+    return monitoring.data_freshness_report(_exports(spark, export_dir))
+
+
+def duplicate_raw_keys(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Key values repeated in a raw export, with copies and distinct versions."""
+    return monitoring.duplicate_raw_keys(_exports(spark, export_dir))
+
+
+def validate_export_schemas(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Presence and castability of every consumed export column."""
+    return monitoring.validate_export_schemas(_exports(spark, export_dir))
+
+
+def row_count_drift_monitor(spark: SparkSession, export_dir: str, run_id: str | None = None) -> DataFrame:
+    """Record the export row counts of this run and flag unusual change since the last run.
+
+    ``run_id`` defaults to the current UTC time, so runs sort in time order.
+    """
+    import datetime as dt
+
+    wh = Warehouse(spark)
+    wh.ensure_databases()
+    run = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return monitoring.row_count_drift(spark, _exports(spark, export_dir), wh.mart_name("row_count_history"), run)
+
+
+# -- estimates --------------------------------------------------------------------
+
+def approx_daily_order_volume(spark: SparkSession, export_dir: str) -> DataFrame:
+    return estimates.approx_daily_order_volume(_mart(spark, export_dir))
+
+
+def approx_daily_active_buyers(spark: SparkSession, export_dir: str) -> DataFrame:
+    return estimates.approx_daily_active_buyers(_mart(spark, export_dir))
+
+
+def approx_sale_price_quantiles(spark: SparkSession, export_dir: str) -> DataFrame:
+    return estimates.approx_sale_price_quantiles(_mart(spark, export_dir))
+
+
+def approx_top_products(spark: SparkSession, export_dir: str) -> DataFrame:
+    return estimates.approx_top_products(_mart(spark, export_dir))
+
+
+# -- export ------------------------------------------------------------------------
+
+def partitioned_fact_export(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Write the item fact with its order date as one folder per day; rows and revenue per folder."""
+    wh = Warehouse(spark)
+    wh.ensure_databases()
+    return export.export_items_by_date(spark, _mart(spark, export_dir), wh.mart_name("fact_order_items_by_date"))
+
+
+def stage_single_source(spark: SparkSession, export_dir: str, name: str = "orders") -> DataFrame:
+    """Stage one named export (default ``orders``) on its own; an unknown name is an error."""
+    return warehouse.stage_single_source(Warehouse(spark), export_dir, name)

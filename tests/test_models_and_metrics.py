@@ -3,7 +3,7 @@
 import pytest
 
 from tallyhouse import jobs
-from tallyhouse.plans import analytics_sql, models_sql, quality_sql, sales_sql
+from tallyhouse.plans import analytics_sql, models_sql, operations_sql, quality_sql, sales_sql
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
@@ -39,6 +39,13 @@ CASES = {
     "running_revenue_to_date": (jobs.running_revenue_to_date, analytics_sql.RUNNING_REVENUE_TO_DATE_SQL, True),
     "daily_category_rollup": (jobs.daily_category_rollup, analytics_sql.DAILY_CATEGORY_ROLLUP_SQL, False),
     "customer_lifetime_revenue": (jobs.customer_lifetime_revenue, analytics_sql.CUSTOMER_LIFETIME_REVENUE_SQL, False),
+    "distinct_events": (jobs.distinct_events, operations_sql.DISTINCT_EVENTS_SQL, False),
+    "daily_event_counts": (jobs.daily_event_counts, operations_sql.DAILY_EVENT_COUNTS_SQL, False),
+    "inventory_on_hand_by_center": (jobs.inventory_on_hand_by_center, operations_sql.INVENTORY_ON_HAND_BY_CENTER_SQL, False),
+    "data_freshness_report": (jobs.data_freshness_report, operations_sql.DATA_FRESHNESS_REPORT_SQL, False),
+    "duplicate_raw_keys": (jobs.duplicate_raw_keys, operations_sql.DUPLICATE_RAW_KEYS_SQL, False),
+    "validate_export_schemas": (jobs.validate_export_schemas, operations_sql.VALIDATE_EXPORT_SCHEMAS_SQL, False),
+    "partitioned_fact_export": (jobs.partitioned_fact_export, operations_sql.PARTITIONED_FACT_EXPORT_SQL, False),
     **{
         f"check_{name}": (getattr(jobs, f"check_{name}"), sql, False)
         for name, sql in quality_sql.CHECK_SQL.items()
