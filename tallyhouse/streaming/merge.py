@@ -1,0 +1,115 @@
+"""Upserting newly arrived raw rows into the current state of the mart.
+
+The state of a model is its winning raw row per key (the row the full rebuild
+would pick). A batch is merged by taking the state rows of the keys the batch
+touches, ranking them together with the batch rows by the model's
+latest-version rule and keeping the winner; every other key is carried over
+untouched. The result never holds two rows for one key, a stale or older row
+changes nothing, and applying the same batch again gives the same state.
+
+``IncrementalOrders``, ``IncrementalItems`` and ``IncrementalUsers`` keep the
+order fact, the item fact and the user dimension current this way, one
+committed version per batch, and resume after a stop from the last committed
+batch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.operators import keep_latest, keep_with_parent
+from tallyhouse.plans import models
+from tallyhouse.sources.exports import RAW_SCHEMAS
+from tallyhouse.streaming.state import VersionedTable
+
+
+def merge_latest(
+    state: DataFrame, batch: DataFrame, key: str, ts: str, tiebreak: Sequence[str]
+) -> DataFrame:
+    """Upsert ``batch`` into ``state`` (one row per ``key``) by the latest-version rule.
+
+    Keys are matched null-safely, so the NULL key is one key here as in the
+    full rebuild.
+    """
+    touched = batch.select(key).distinct()
+    match = state[key].eqNullSafe(touched[key])
+    carried = state.join(touched, match, "left_anti")
+    contenders = state.join(touched, match, "left_semi").unionByName(batch.select(*state.columns))
+    return carried.unionByName(keep_latest(contenders, key, ts, tiebreak))
+
+
+class _Incremental:
+    """One model's state, kept as a versioned table of winning raw rows."""
+
+    source: str
+    key: str
+    ts: str
+    tiebreak: list[str]
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self.table = VersionedTable(spark, location, RAW_SCHEMAS[self.source])
+
+    def state(self) -> DataFrame:
+        return self.table.read()
+
+    def apply(self, batch: DataFrame, batch_id: int) -> bool:
+        """Merge ``batch`` as batch number ``batch_id``; a batch already committed is skipped."""
+        if batch_id <= self.table.last_committed():
+            return False
+        merged = merge_latest(self.state(), batch, self.key, self.ts, self.tiebreak)
+        self.table.commit(merged, batch_id)
+        return True
+
+
+class IncrementalOrders(_Incremental):
+    """The order fact kept current from arriving raw order rows."""
+
+    source, key, ts, tiebreak = "orders", "order_id", "created_at", models.ORDER_TIEBREAK
+
+    def fact(self) -> DataFrame:
+        return models.clean_orders(self.state())
+
+
+class IncrementalUsers(_Incremental):
+    """The user dimension kept current from arriving raw user rows."""
+
+    source, key, ts, tiebreak = "users", "id", "created_at", models.USER_TIEBREAK
+
+    def dimension(self) -> DataFrame:
+        return models.clean_users(self.state())
+
+
+class IncrementalItemVersions(_Incremental):
+    source, key, ts, tiebreak = "order_items", "id", "created_at", models.ITEM_TIEBREAK
+
+
+class IncrementalItems:
+    """The item fact kept current from arriving raw item and order rows.
+
+    Item and order states are kept apart; the fact is the latest item versions
+    whose order has arrived. An item waits (absent) until its order arrives,
+    and leaves when a newer version names a missing order.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.orders = IncrementalOrders(spark, f"{location}/orders")
+        self.items = IncrementalItemVersions(spark, f"{location}/items")
+
+    def apply(self, orders_batch: DataFrame | None, items_batch: DataFrame | None, batch_id: int) -> None:
+        if orders_batch is not None:
+            self.orders.apply(orders_batch, batch_id)
+        if items_batch is not None:
+            self.items.apply(items_batch, batch_id)
+
+    def fact(self) -> DataFrame:
+        latest = keep_with_parent(self.items.state(), self.orders.state(), "order_id")
+        return models.clean_items(latest)
+
+
+def apply_batches(apply: Callable[[DataFrame, int], object], batches: Iterable[DataFrame]) -> None:
+    """Apply numbered batches in order; batches committed by an earlier run are skipped."""
+    for batch_id, batch in enumerate(batches):
+        apply(batch, batch_id)
