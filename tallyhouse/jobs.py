@@ -14,7 +14,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans import analytics, estimates, export, inventory, models, monitoring, quality, reports, sales, warehouse, web
+from tallyhouse.plans import (
+    analytics,
+    estimates,
+    export,
+    inventory,
+    models,
+    monitoring,
+    quality,
+    refresh,
+    reports,
+    sales,
+    warehouse,
+    web,
+)
 from tallyhouse.plans.models import Mart, build_mart
 from tallyhouse.sources.catalog import Warehouse, replace_table
 from tallyhouse.sources.exports import Exports
@@ -353,3 +366,15 @@ def partitioned_fact_export(spark: SparkSession, export_dir: str) -> DataFrame:
 def stage_single_source(spark: SparkSession, export_dir: str, name: str = "orders") -> DataFrame:
     """Stage one named export (default ``orders``) on its own; an unknown name is an error."""
     return warehouse.stage_single_source(Warehouse(spark), export_dir, name)
+
+
+def daily_refresh_with_quality_gate(spark: SparkSession, export_dir: str, run_id: str | None = None) -> DataFrame:
+    """The scheduled run: refresh everything, then fail if a quality check fails.
+
+    ``run_id`` names the run for resuming (default: today's UTC date, so a
+    restart on the same day resumes that day's run).
+    """
+    import datetime as dt
+
+    run = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d")
+    return refresh.daily_refresh_with_quality_gate(Warehouse(spark), export_dir, run, retry_delay_seconds=120.0)

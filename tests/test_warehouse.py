@@ -72,3 +72,45 @@ def test_stage_single_source(spark):
 def test_stage_single_source_job(spark):
     rows = jobs.stage_single_source(spark, data_dir("sf0.001")).collect()
     assert len(rows) == 1 and rows[0]["row_count"] > 0
+
+
+def test_daily_refresh_resumes_and_gates(spark, scratch_dir):
+    import uuid
+
+    from tallyhouse.plans import refresh
+    from tallyhouse.plans.quality import QualityCheckError
+
+    folder = data_dir("sf0.01")
+    wh = Warehouse(spark, staging_db="daily_staging", mart_db="daily_mart")
+    run_id = uuid.uuid4().hex
+    steps = refresh.refresh_steps(wh, folder)
+    # A run stopped after staging: those steps are in the log and are not repeated.
+    log = refresh.StepLog(spark, refresh.shared_folder(spark, f"refresh-runs/{run_id}"))
+    for name, step in steps[:8]:
+        step()
+        log.record(name)
+    with pytest.raises(QualityCheckError) as err:
+        refresh.daily_refresh_with_quality_gate(wh, folder, run_id, retry_delay_seconds=0)
+    # One order of these exports has no date, so exactly that check fails.
+    assert err.value.failed == ["order_date_not_null"]
+    assert log.finished() == {name for name, _ in steps}
+    direct = Warehouse(spark, staging_db="direct_staging", mart_db="direct_mart")
+    warehouse.full_refresh(direct, folder)
+    for table in ["dim_users", "fact_orders", "fact_order_items", "daily_commerce_metrics"]:
+        assert _rows(wh.mart(table)) == _rows(direct.mart(table))
+
+
+def test_retries_repeat_only_the_failed_step():
+    from tallyhouse.plans import refresh
+
+    calls = []
+
+    def flaky():
+        calls.append(1)
+        if len(calls) < 3:
+            raise RuntimeError("transient")
+
+    refresh._with_retries(flaky, retries=3, delay_seconds=0)
+    assert len(calls) == 3
+    with pytest.raises(RuntimeError):
+        refresh._with_retries(lambda: (_ for _ in ()).throw(RuntimeError("down")), retries=2, delay_seconds=0)
