@@ -18,8 +18,6 @@ form one group and keep one row.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -165,32 +163,67 @@ def orphan_order_items(items: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-@dataclass
+_MART_TABLES = ("dim_users", "dim_products", "dim_distribution_centers", "fact_orders", "fact_order_items")
+
+
 class Mart:
-    """The five mart tables, as lazy DataFrames.
+    """The five mart tables as lazy DataFrames.
 
-    ``product_rows`` and ``center_rows`` are upper bounds on the rows of the two
-    small dimensions; joins use them to decide whether a broadcast is safe.
+    Each table may be given as a DataFrame or as a function that builds one;
+    a function runs on first use only, so a query that reads two tables does
+    not plan the other three. ``product_rows`` and ``center_rows`` are upper
+    bounds on the rows of the two small dimensions; joins use them to decide
+    whether a broadcast is safe.
     """
 
-    dim_users: DataFrame
-    dim_products: DataFrame
-    dim_distribution_centers: DataFrame
-    fact_orders: DataFrame
-    fact_order_items: DataFrame
-    product_rows: int | None = None
-    center_rows: int | None = None
-
-
-def build_mart(exports) -> Mart:
-    """Build all five models from an ``Exports`` folder without writing anything."""
-    orders = fact_orders(exports.typed("orders"))
-    return Mart(
-        dim_users=dim_users(exports.typed("users")),
-        dim_products=dim_products(exports.typed("products")),
-        dim_distribution_centers=dim_distribution_centers(exports.typed("distribution_centers")),
-        fact_orders=orders,
-        fact_order_items=fact_order_items(exports.typed("order_items"), orders),
-        product_rows=exports.row_count("products"),
-        center_rows=exports.row_count("distribution_centers"),
+    def __init__(self, dim_users=None, dim_products=None, dim_distribution_centers=None,
+                 fact_orders=None, fact_order_items=None,
+                 product_rows: int | None = None, center_rows: int | None = None):
+        self._tables = {
+            "dim_users": dim_users,
+            "dim_products": dim_products,
+            "dim_distribution_centers": dim_distribution_centers,
+            "fact_orders": fact_orders,
+            "fact_order_items": fact_order_items,
+        }
+        self.product_rows = product_rows
+        self.center_rows = center_rows
+
+    def _table(self, name: str) -> DataFrame:
+        table = self._tables[name]
+        if table is not None and not isinstance(table, DataFrame):
+            table = table()
+            self._tables[name] = table
+        return table
+
+    dim_users = property(lambda self: self._table("dim_users"))
+    dim_products = property(lambda self: self._table("dim_products"))
+    dim_distribution_centers = property(lambda self: self._table("dim_distribution_centers"))
+    fact_orders = property(lambda self: self._table("fact_orders"))
+    fact_order_items = property(lambda self: self._table("fact_order_items"))
+
+    def replace(self, **changes) -> "Mart":
+        """A copy with some tables (or bounds) replaced."""
+        parts = {**self._tables, "product_rows": self.product_rows, "center_rows": self.center_rows}
+        parts.update(changes)
+        return Mart(**parts)
+
+
+def build_mart(exports, measure_dimensions: bool = False) -> Mart:
+    """Build all five models from an ``Exports`` folder without writing anything.
+
+    With ``measure_dimensions`` the product and center exports are counted
+    first (an extra job each) and the counts bound the dimension sizes for
+    broadcast decisions; without it adaptive execution decides at run time
+    from the measured size of each join side.
+    """
+    mart = Mart(
+        dim_users=lambda: dim_users(exports.typed("users")),
+        dim_products=lambda: dim_products(exports.typed("products")),
+        dim_distribution_centers=lambda: dim_distribution_centers(exports.typed("distribution_centers")),
+        fact_orders=lambda: fact_orders(exports.typed("orders")),
+        fact_order_items=lambda: fact_order_items(exports.typed("order_items"), mart.fact_orders),
+        product_rows=exports.row_count("products") if measure_dimensions else None,
+        center_rows=exports.row_count("distribution_centers") if measure_dimensions else None,
     )
+    return mart

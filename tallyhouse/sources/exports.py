@@ -119,6 +119,8 @@ def missing_exports(
 def _strict_cast(df: DataFrame, name: str, target: T.DataType):
     source = df.schema[name].dataType
     col = F.col(name)
+    if source == target:
+        return col
     if isinstance(target, T.TimestampNTZType) and isinstance(source, T.StringType):
         # Text with a UTC offset is moved to UTC; text without one is taken as is.
         return col.cast("timestamp").cast("timestamp_ntz")
@@ -143,6 +145,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[_strict_cast(df, f.name, f.dataType).alias(f.name) for f in schema.fields])
 
 
+
 @dataclass
 class Exports:
     """The raw exports of one export folder, read lazily.

@@ -132,16 +132,16 @@ def test_only_the_order_date_check_fails(spark, mart):
 
 
 def test_broken_marts_fail_their_checks(spark, mart):
-    repeated = Mart(**{**mart.__dict__, "fact_orders": mart.fact_orders.unionByName(mart.fact_orders.limit(1))})
+    repeated = mart.replace(fact_orders=mart.fact_orders.unionByName(mart.fact_orders.limit(1)))
     report = {r["check_name"]: r for r in quality.quality_report(repeated).collect()}
     assert report["fact_orders_pk_unique"]["ok"] is False
     assert report["fact_orders_pk_unique"]["observed"] == 1
     from pyspark.sql import functions as F
 
-    missing = Mart(**{**mart.__dict__, "fact_orders": mart.fact_orders.where(F.col("order_id") != 1)})
+    missing = mart.replace(fact_orders=mart.fact_orders.where(F.col("order_id") != 1))
     report = {r["check_name"]: r for r in quality.quality_report(missing).collect()}
     assert report["fact_items_orphaned"]["ok"] is False
-    empty = Mart(**{**mart.__dict__, "fact_orders": mart.fact_orders.limit(0)})
+    empty = mart.replace(fact_orders=mart.fact_orders.limit(0))
     failed = [r["check_name"] for r in quality.quality_report(empty).collect() if not r["ok"]]
     assert failed == [
         "fact_orders_not_empty", "daily_metrics_not_empty", "daily_summary_not_empty", "fact_items_orphaned",
