@@ -1,0 +1,91 @@
+"""Batch upserts keep the mart equal to a full rebuild over the rows received so far."""
+
+import datetime as dt
+import os
+import tempfile
+
+import pytest
+
+from tallyhouse.plans import models
+from tallyhouse.sources.exports import RAW_SCHEMAS
+from tallyhouse.streaming.merge import IncrementalItems, IncrementalOrders, IncrementalUsers
+
+
+def ts(day, hour=0):
+    return dt.datetime(2025, 7, day, hour)
+
+
+def _orders(spark, rows):
+    return spark.createDataFrame(rows, RAW_SCHEMAS["orders"])
+
+
+def _items(spark, rows):
+    return spark.createDataFrame(rows, RAW_SCHEMAS["order_items"])
+
+
+def _sorted(df):
+    return sorted(tuple((v is None, v if v is not None else 0) for v in r) for r in df.collect())
+
+
+@pytest.fixture
+def location():
+    return os.path.join(tempfile.mkdtemp(prefix="run-"), "state")
+
+
+ORDER_BATCHES = [
+    # order_id, user_id, status, created_at, num_of_item
+    [(1, 10, "Processing", ts(1), 2), (2, 11, "Shipped", ts(1, 5), 1), (None, 12, "Complete", ts(2), 1)],
+    # A later version of order 1 (cancelled), a stale copy without a date, an exact repeat.
+    [(1, 10, " Cancelled ", ts(3), 2), (2, 11, "Shipped", None, 1), (2, 11, "Shipped", ts(1, 5), 1)],
+    # A late, older version of order 1 changes nothing; a tie on created_at goes to the smaller status.
+    [(1, 10, "Complete", ts(2), 2), (3, 13, "Returned", ts(4), None), (3, 13, "Complete", ts(4), None),
+     (None, 14, "Complete", ts(1), 3)],
+]
+
+
+def test_orders_merge_equals_full_rebuild_after_each_batch(spark, location):
+    tracker = IncrementalOrders(spark, location)
+    received = []
+    for batch_id, rows in enumerate(ORDER_BATCHES):
+        received += rows
+        tracker.apply(_orders(spark, rows), batch_id)
+        assert _sorted(tracker.fact()) == _sorted(models.fact_orders(_orders(spark, received)))
+    statuses = {r["order_id"]: r["order_status"] for r in tracker.fact().collect()}
+    assert statuses[1] == "cancelled" and statuses[3] == "complete"
+
+
+def test_reapplied_batch_changes_nothing_and_resume_skips_committed(spark, location):
+    tracker = IncrementalOrders(spark, location)
+    tracker.apply(_orders(spark, ORDER_BATCHES[0]), 0)
+    before = _sorted(tracker.fact())
+    # The same rows again, as a new batch: upserts, not appends.
+    tracker.apply(_orders(spark, ORDER_BATCHES[0]), 1)
+    assert _sorted(tracker.fact()) == before
+    # A restarted job sees batches 0 and 1 committed and skips them.
+    restarted = IncrementalOrders(spark, location)
+    assert restarted.apply(_orders(spark, ORDER_BATCHES[1]), 1) is False
+    assert restarted.apply(_orders(spark, ORDER_BATCHES[1]), 2) is True
+    assert _sorted(restarted.fact()) == _sorted(models.fact_orders(_orders(spark, ORDER_BATCHES[0] + ORDER_BATCHES[1])))
+
+
+def test_items_wait_for_their_order_and_leave_when_orphaned(spark, location):
+    tracker = IncrementalItems(spark, location)
+    item = (100, 1, 10, 5, 500, "Complete", ts(1), 20.0)
+    tracker.apply(None, _items(spark, [item]), 0)
+    assert tracker.fact().count() == 0
+    tracker.apply(_orders(spark, [(1, 10, "Complete", ts(1), 1)]), None, 1)
+    assert [r["order_item_id"] for r in tracker.fact().collect()] == [100]
+    moved = (100, 404, 10, 5, 500, "Complete", ts(2), 20.0)
+    tracker.apply(None, _items(spark, [moved]), 2)
+    assert tracker.fact().count() == 0
+
+
+def test_user_stale_copy_never_replaces_a_dated_version(spark, location):
+    schema = RAW_SCHEMAS["users"]
+    dated = (1, "Ada", "L", "A@X.COM", 30, "F", "Rome", "Lazio", "Italy", "Search", ts(1))
+    stale = (1, "Ada", "L", "a@x.com", 30, "F", "Unknown", "Lazio", "Italy", "Search", None)
+    tracker = IncrementalUsers(spark, location)
+    tracker.apply(spark.createDataFrame([dated], schema), 0)
+    tracker.apply(spark.createDataFrame([stale], schema), 1)
+    row = tracker.dimension().first()
+    assert row["city"] == "Rome" and row["email"] == "a@x.com"
