@@ -298,6 +298,16 @@ def distinct_events(spark: SparkSession, export_dir: str) -> DataFrame:
     return web.distinct_events(_exports(spark, export_dir).raw("events"))
 
 
+def daily_conversion_funnel(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Per day: sessions and those reaching a product page, the cart and a purchase."""
+    return web.daily_conversion_funnel(_exports(spark, export_dir).raw("events"))
+
+
+def new_vs_returning_buyers(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Per order day: buyers, first-time buyers and returning buyers."""
+    return analytics.new_vs_returning_buyers(_mart(spark, export_dir))
+
+
 def daily_event_counts(spark: SparkSession, export_dir: str) -> DataFrame:
     """Per day and event type: distinct events, sessions and signed-in users."""
     return web.daily_event_counts(_exports(spark, export_dir).raw("events"))

@@ -220,3 +220,23 @@ def customer_lifetime_revenue(mart: Mart) -> DataFrame:
         "first_order_date", "last_order_date",
     )
 
+
+
+def new_vs_returning_buyers(mart: Mart) -> DataFrame:
+    """Per order day: buyers with a sold line, those buying for the first time, and returning ones.
+
+    A buyer's first day is the earliest order day among all their dated sold
+    lines; NULL buyers are not counted. Lines are first reduced to one row per
+    (buyer, day), so the window over each buyer holds at most one row per
+    calendar day however many orders the buyer places.
+    """
+    buyer_days = (
+        dated(sold_lines(mart)).where(F.col("user_id").isNotNull()).select("user_id", "order_date").distinct()
+    )
+    first_day = F.min("order_date").over(Window.partitionBy("user_id"))
+    flagged = buyer_days.withColumn("is_new", F.col("order_date") == first_day)
+    return flagged.groupBy("order_date").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count_if("is_new").alias("new_buyers"),
+        F.count_if(~F.col("is_new")).alias("returning_buyers"),
+    )

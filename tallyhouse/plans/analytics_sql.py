@@ -103,3 +103,12 @@ SELECT l.user_id, u.country, u.traffic_source, COUNT(DISTINCT l.order_id) AS ord
        MIN(l.order_date) AS first_order_date, MAX(l.order_date) AS last_order_date
 FROM dated_lines l LEFT JOIN dim_users u ON u.user_id = l.user_id
 GROUP BY l.user_id, u.country, u.traffic_source"""
+
+NEW_VS_RETURNING_BUYERS_SQL = SALES_LINES_CTES + """,
+buyer_days AS (SELECT DISTINCT user_id, order_date FROM dated_lines WHERE user_id IS NOT NULL),
+firsts AS (SELECT user_id, MIN(order_date) AS first_day FROM buyer_days GROUP BY user_id)
+SELECT d.order_date, COUNT(*) AS buyers,
+       COUNT(*) FILTER (WHERE d.order_date = f.first_day) AS new_buyers,
+       COUNT(*) FILTER (WHERE d.order_date <> f.first_day) AS returning_buyers
+FROM buyer_days d JOIN firsts f ON f.user_id = d.user_id
+GROUP BY d.order_date"""

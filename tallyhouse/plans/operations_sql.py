@@ -54,3 +54,16 @@ PARTITIONED_FACT_EXPORT_SQL = MART_CTES + """
 SELECT o.order_date, COUNT(*) AS rows, CAST(SUM(CAST(i.line_revenue AS DECIMAL(18,6))) AS DOUBLE) AS revenue
 FROM fact_order_items i LEFT JOIN fact_orders o ON o.order_id = i.order_id
 GROUP BY o.order_date"""
+
+DAILY_CONVERSION_FUNNEL_SQL = """
+WITH per_session AS (
+    SELECT CAST(created_at AS DATE) AS event_date, session_id,
+           MAX(CASE WHEN event_type = 'product' THEN 1 ELSE 0 END) AS product,
+           MAX(CASE WHEN event_type = 'cart' THEN 1 ELSE 0 END) AS cart,
+           MAX(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS purchase
+    FROM web_events GROUP BY 1, 2
+)
+SELECT event_date, COUNT(*) AS sessions, CAST(SUM(product) AS BIGINT) AS product_sessions,
+       CAST(SUM(cart) AS BIGINT) AS cart_sessions, CAST(SUM(purchase) AS BIGINT) AS purchase_sessions,
+       CAST(SUM(purchase) AS DOUBLE) / COUNT(*) AS purchase_rate
+FROM per_session GROUP BY event_date"""

@@ -33,3 +33,28 @@ def daily_event_counts(events: DataFrame) -> DataFrame:
             F.count_distinct("user_id").alias("users"),
         )
     )
+
+
+# Funnel steps, in the order a visitor reaches them.
+FUNNEL_STEPS = ["product", "cart", "purchase"]
+
+
+def daily_conversion_funnel(events: DataFrame) -> DataFrame:
+    """Per calendar day: sessions seen, and sessions that reached a product page, the cart and a purchase.
+
+    A session counts on each day it has events; a step counts when the session
+    has an event of that type on that day. Repeated deliveries change nothing.
+    ``purchase_rate`` is purchasing sessions over all sessions of the day.
+    """
+    per_session = (
+        events.withColumn("event_date", F.col("created_at").cast("date"))
+        .groupBy("event_date", "session_id")
+        .agg(*[F.max((F.col("event_type") == step).cast("int")).alias(step) for step in FUNNEL_STEPS])
+    )
+    return per_session.groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("product").cast("bigint").alias("product_sessions"),
+        F.sum("cart").cast("bigint").alias("cart_sessions"),
+        F.sum("purchase").cast("bigint").alias("purchase_sessions"),
+        (F.sum("purchase") / F.count(F.lit(1))).cast("double").alias("purchase_rate"),
+    )

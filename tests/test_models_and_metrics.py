@@ -46,6 +46,8 @@ CASES = {
     "duplicate_raw_keys": (jobs.duplicate_raw_keys, operations_sql.DUPLICATE_RAW_KEYS_SQL, False),
     "validate_export_schemas": (jobs.validate_export_schemas, operations_sql.VALIDATE_EXPORT_SCHEMAS_SQL, False),
     "partitioned_fact_export": (jobs.partitioned_fact_export, operations_sql.PARTITIONED_FACT_EXPORT_SQL, False),
+    "daily_conversion_funnel": (jobs.daily_conversion_funnel, operations_sql.DAILY_CONVERSION_FUNNEL_SQL, False),
+    "new_vs_returning_buyers": (jobs.new_vs_returning_buyers, analytics_sql.NEW_VS_RETURNING_BUYERS_SQL, False),
     **{
         f"check_{name}": (getattr(jobs, f"check_{name}"), sql, False)
         for name, sql in quality_sql.CHECK_SQL.items()
