@@ -17,6 +17,9 @@ the scheduled run. Each step returns ``(table_name, row_count)`` rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans import models
@@ -26,6 +29,18 @@ from tallyhouse.sources.catalog import Warehouse, counts_frame, publish_view, re
 from tallyhouse.sources.exports import EXPORT_OF_STAGING, RAW_SCHEMAS, conform, missing_exports, read_export
 
 STAGING_NAMES = list(EXPORT_OF_STAGING)
+
+# Independent writes (the seven staging tables, the three dimensions) are
+# submitted as concurrent Spark jobs, so a small table does not wait for a
+# large one and the cluster stays busy.
+MAX_CONCURRENT_WRITES = 8
+
+
+def _run_concurrently(tasks: list[tuple[str, Callable[[], int]]]) -> list[tuple[str, int]]:
+    """Run named write tasks in parallel driver threads; results in the given order."""
+    with ThreadPoolExecutor(max_workers=min(MAX_CONCURRENT_WRITES, len(tasks))) as pool:
+        futures = [(name, pool.submit(task)) for name, task in tasks]
+        return [(name, future.result()) for name, future in futures]
 DIMENSIONS = ["dim_users", "dim_products", "dim_distribution_centers"]
 FACTS = ["fact_orders", "fact_order_items"]
 
@@ -59,8 +74,9 @@ def validate_inputs(spark: SparkSession, export_dir: str, fmt: str = "parquet")
 def stage_all_sources(warehouse: Warehouse, export_dir: str, fmt: str = "parquet") -> DataFrame:
     """Validate all seven exports, then stage each one; rows staged per table."""
     validate_inputs(warehouse.spark, export_dir, fmt)
-    counts = [(name, stage_one(warehouse, export_dir, name, fmt)) for name in STAGING_NAMES]
-    return counts_frame(warehouse.spark, counts)
+    warehouse.ensure_databases()
+    tasks = [(name, lambda name=name: stage_one(warehouse, export_dir, name, fmt)) for name in STAGING_NAMES]
+    return counts_frame(warehouse.spark, _run_concurrently(tasks))
 
 
 def staged(warehouse: Warehouse, name: str) -> DataFrame:
@@ -91,8 +107,8 @@ def transform_dimensions(warehouse: Warehouse) -> DataFrame:
         "dim_products": models.dim_products(staged(warehouse, "products")),
         "dim_distribution_centers": models.dim_distribution_centers(staged(warehouse, "distribution_centers")),
     }
-    counts = [(name, replace_table(df, warehouse.mart_name(name))) for name, df in built.items()]
-    return counts_frame(warehouse.spark, counts)
+    tasks = [(name, lambda name=name, df=df: replace_table(df, warehouse.mart_name(name))) for name, df in built.items()]
+    return counts_frame(warehouse.spark, _run_concurrently(tasks))
 
 
 def transform_facts(warehouse: Warehouse) -> DataFrame:
@@ -107,11 +123,10 @@ def transform_facts(warehouse: Warehouse) -> DataFrame:
 def publish_metric_views(warehouse: Warehouse) -> DataFrame:
     """Define or replace the three daily views over the stored mart; rows each returns now."""
     warehouse.ensure_databases()
-    counts = []
     for name, sql in view_sql(warehouse.mart_db).items():
         publish_view(warehouse.spark, warehouse.mart_name(name), sql)
-        counts.append((name, warehouse.mart(name).count()))
-    return counts_frame(warehouse.spark, counts)
+    tasks = [(name, lambda name=name: warehouse.mart(name).count()) for name in VIEW_NAMES]
+    return counts_frame(warehouse.spark, _run_concurrently(tasks))
 
 
 def transform_all(warehouse: Warehouse) -> DataFrame:
