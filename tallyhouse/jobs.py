@@ -329,8 +329,15 @@ def duplicate_raw_keys(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def validate_export_schemas(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Presence and castability of every consumed export column."""
-    return monitoring.validate_export_schemas(_exports(spark, export_dir))
+    """Presence and castability of every consumed export column; fails if any is unfit.
+
+    The report has one row per consumed column (a few dozen), so it is
+    checked on the driver before it is returned.
+    """
+    report = monitoring.validate_export_schemas(_exports(spark, export_dir))
+    rows = report.collect()
+    monitoring.enforce_export_schemas(rows)
+    return spark.createDataFrame(rows, report.schema)
 
 
 def row_count_drift_monitor(spark: SparkSession, export_dir: str, run_id: str | None = None) -> DataFrame:

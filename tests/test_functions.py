@@ -90,3 +90,20 @@ def test_csv_malformed_row_fails_the_write(spark):
         handle.write("id,name,latitude,longitude\n1,Hub,1.0,2.0\n2,Bad,1.0,2.0,3.0\n")
     with pytest.raises(Exception):
         read_csv(spark, path).write.mode("overwrite").parquet(os.path.join(folder, "out"))
+
+
+def test_schema_report_scans_only_retyped_columns(spark):
+    from tallyhouse.plans.monitoring import ExportSchemaError, enforce_export_schemas, export_schema_report
+
+    # Made-up order rows: a text id column with one junk value, and no num_of_item column.
+    df = spark.createDataFrame(
+        [("1", 5, "Complete", None), ("x2", 6, None, None)],
+        "order_id string, user_id bigint, status string, created_at timestamp_ntz",
+    )
+    rows = {r["column_name"]: r for r in export_schema_report(df, "shop_orders", RAW_SCHEMAS["orders"]).collect()}
+    assert rows["order_id"]["present"] and not rows["order_id"]["castable"]
+    assert rows["user_id"]["castable"] and rows["status"]["castable"]
+    assert not rows["num_of_item"]["present"] and not rows["num_of_item"]["castable"]
+    with pytest.raises(ExportSchemaError) as err:
+        enforce_export_schemas(list(rows.values()))
+    assert "shop_orders.order_id" in str(err.value) and "shop_orders.num_of_item" in str(err.value)
