@@ -1,4 +1,7 @@
-"""A small hand-worked shop: every rule of the models and metrics on rows built here."""
+"""A small hand-worked shop: every rule of the models and metrics on rows built here.
+
+All products, orders and items below are made up for the test.
+"""
 
 import datetime as dt
 

@@ -1,4 +1,7 @@
-"""Batch upserts keep the mart equal to a full rebuild over the rows received so far."""
+"""Batch upserts keep the mart equal to a full rebuild over the rows received so far.
+
+The order, item and user rows are made up for the test.
+"""
 
 import datetime as dt
 import os
@@ -82,6 +85,7 @@ def test_items_wait_for_their_order_and_leave_when_orphaned(spark, location):
 
 def test_user_stale_copy_never_replaces_a_dated_version(spark, location):
     schema = RAW_SCHEMAS["users"]
+    # A made-up user for the test: a dated sign-up and a stale copy without a date.
     dated = (1, "Ada", "L", "A@X.COM", 30, "F", "Rome", "Lazio", "Italy", "Search", ts(1))
     stale = (1, "Ada", "L", "a@x.com", 30, "F", "Unknown", "Lazio", "Italy", "Search", None)
     tracker = IncrementalUsers(spark, location)
