@@ -21,6 +21,7 @@ from tallyhouse.plans.sales import (
     day_totals,
     dated,
     order_category_totals,
+    order_totals,
     sold_lines,
     with_product,
 )
@@ -174,7 +175,7 @@ def running_revenue_to_date(mart: Mart) -> DataFrame:
     The window runs over one row per calendar day, a count bounded by the time
     span and not by the data volume, so it can be ordered in one task.
     """
-    days = day_totals(order_category_totals(mart))
+    days = day_totals(order_totals(mart))
     to_date = Window.orderBy("order_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return days.select(
         "order_date",

@@ -85,6 +85,19 @@ def order_category_totals(mart: Mart) -> DataFrame:
     )
 
 
+def order_totals(mart: Mart) -> DataFrame:
+    """Dated sold lines pre-aggregated to (order_date, order_id), without the product lookup.
+
+    The lookup is a left join on a unique key, so it neither adds nor drops
+    lines; day-level figures do not need it.
+    """
+    return (
+        dated(sold_lines(mart))
+        .groupBy("order_date", "order_id")
+        .agg(F.count(F.lit(1)).alias("units"), sum_money("line_revenue").alias("revenue"))
+    )
+
+
 def category_totals(per_order: DataFrame) -> DataFrame:
     """Per (order_date, category): distinct orders, units and exact revenue."""
     return per_order.groupBy("order_date", "category").agg(
@@ -95,7 +108,7 @@ def category_totals(per_order: DataFrame) -> DataFrame:
 
 
 def day_totals(per_order: DataFrame) -> DataFrame:
-    """Per order_date: distinct orders and exact revenue."""
+    """Per order_date: distinct orders and exact revenue, from either pre-aggregate."""
     return per_order.groupBy("order_date").agg(
         F.count_distinct("order_id").alias("daily_order_volume"),
         F.sum("revenue").alias("daily_revenue"),
@@ -127,7 +140,7 @@ def daily_commerce_metrics(mart: Mart) -> DataFrame:
 def daily_summary_metrics(mart: Mart) -> DataFrame:
     """Per day with a sold line: distinct orders and revenue, sorted by day."""
     return (
-        day_totals(order_category_totals(mart))
+        day_totals(order_totals(mart))
         .select(
             "order_date",
             "daily_order_volume",
