@@ -9,9 +9,9 @@ below on it, leaving any option the application already set explicitly in
   shuffle partitions and splits skewed ones; ``forceOptimizeSkewedJoin``
   lets it split a skewed join even when that costs an extra shuffle (a single
   order or product can carry a large share of all lines).
-* Static broadcast decisions use estimated sizes, so they are switched off;
-  the adaptive threshold broadcasts a join side only after its real size has
-  been measured.
+* Static broadcast decisions use Spark's default threshold on estimated
+  sizes; the adaptive threshold additionally converts a join to a broadcast
+  once a side's real size has been measured below it.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.sources.partitionOverwriteMode": "static",

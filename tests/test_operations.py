@@ -45,8 +45,7 @@ def test_drift_monitor_flags_a_shrunken_export(spark):
 
 def test_apply_settings_keeps_named_options(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
-    session.apply_settings(spark, keep={"spark.sql.autoBroadcastJoinThreshold"})
+    session.apply_settings(spark, keep={"spark.sql.adaptive.advisoryPartitionSizeInBytes"})
     assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10485760")
     spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
