@@ -150,3 +150,33 @@ def _concat(parts: list[DataFrame]) -> DataFrame:
 
 def published_views(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {name: warehouse.mart(name) for name in VIEW_NAMES}
+
+
+STEPS = ["all", "load", "load_table", "transform", "transform_dims", "transform_facts", "transform_views"]
+
+
+def run_step(
+    warehouse: Warehouse, export_dir: str, step: str = "all", table: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """Run one named step of the refresh and return its ``(table_name, row_count)`` rows.
+
+    ``all`` stages and rebuilds everything; ``load`` stages all exports;
+    ``load_table`` stages the export named by ``table`` only; ``transform`` runs
+    the dimension, fact and view steps; the other three run one of them. Quality
+    checks are not part of any step.
+    """
+    if step not in STEPS:
+        raise ValueError(f"unknown step: {step!r}; expected one of {', '.join(STEPS)}")
+    if step == "load_table":
+        if table is None:
+            raise ValueError("step 'load_table' needs a table name")
+        return stage_single_source(warehouse, export_dir, table, fmt)
+    actions = {
+        "all": lambda: full_refresh(warehouse, export_dir, fmt),
+        "load": lambda: stage_all_sources(warehouse, export_dir, fmt),
+        "transform": lambda: transform_all(warehouse),
+        "transform_dims": lambda: transform_dimensions(warehouse),
+        "transform_facts": lambda: transform_facts(warehouse),
+        "transform_views": lambda: publish_metric_views(warehouse),
+    }
+    return actions[step]()

@@ -114,3 +114,17 @@ def test_retries_repeat_only_the_failed_step():
     assert len(calls) == 3
     with pytest.raises(RuntimeError):
         refresh._with_retries(lambda: (_ for _ in ()).throw(RuntimeError("down")), retries=2, delay_seconds=0)
+
+
+def test_run_step_dispatch(spark):
+    folder = data_dir("sf0.001")
+    wh = Warehouse(spark, staging_db="step_staging", mart_db="step_mart")
+    loaded = {r["table_name"] for r in warehouse.run_step(wh, folder, "load").collect()}
+    assert loaded == set(EXPORT_OF_STAGING)
+    dims = {r["table_name"] for r in warehouse.run_step(wh, folder, "transform_dims").collect()}
+    assert dims == {"dim_users", "dim_products", "dim_distribution_centers"}
+    assert [r["table_name"] for r in warehouse.run_step(wh, folder, "load_table", "events").collect()] == ["events"]
+    with pytest.raises(ValueError):
+        warehouse.run_step(wh, folder, "load_table")
+    with pytest.raises(ValueError):
+        warehouse.run_step(wh, folder, "checks")
