@@ -1,15 +1,16 @@
 """Per-day web event counts maintained continuously from the event stream.
 
 Events arrive up to two weeks late and some are delivered twice. Each
-micro-batch adds the events not seen before (by id) to a versioned table of
-distinct events, then recounts only the (day, event type) groups the batch
-touched, so a late event still counts on its own day and a repeated delivery
-counts once. Distinct session and user counts cannot be updated by addition,
+micro-batch appends the events not seen before (by id) as its own folder of
+distinct events (written once per batch, replaced if the batch is replayed),
+then recounts only the (day, event type) groups the batch touched, so a late
+event still counts on its own day and a repeated delivery counts once. Distinct session and user counts cannot be updated by addition,
 which is why the touched groups are recounted from the distinct events.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,20 +57,31 @@ class EventCountStream:
     """Daily event counts kept current from an event stream."""
 
     def __init__(self, spark: SparkSession, state_location: str):
-        self.events = VersionedTable(spark, f"{state_location}/events", EVENT_SCHEMA)
-        self.counts = VersionedTable(spark, f"{state_location}/counts", COUNTS_SCHEMA)
+        self.spark = spark
+        self.location = state_location.rstrip("/")
+        self.counts = VersionedTable(spark, f"{self.location}/counts", COUNTS_SCHEMA)
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
+    def _seen(self, through_batch: int) -> DataFrame:
+        """Distinct events appended by batches up to ``through_batch``."""
+        schema = T.StructType([*EVENT_SCHEMA.fields, T.StructField("batch", T.LongType())])
+        try:
+            stored = self.spark.read.schema(schema).parquet(f"{self.location}/events")
+        except AnalysisException:
+            return self.spark.createDataFrame([], EVENT_SCHEMA)
+        return stored.where(F.col("batch") <= through_batch).drop("batch")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= self.counts.last_committed():
             return
-        seen = self.events.read()
+        seen = self._seen(batch_id - 1)
         arrived = web.distinct_events(batch).join(seen.select("id"), on="id", how="left_anti")
-        self.events.commit(seen.unionByName(arrived), batch_id)
+        arrived.write.mode("overwrite").parquet(f"{self.location}/events/batch={batch_id}")
+        arrived = self.spark.read.schema(EVENT_SCHEMA).parquet(f"{self.location}/events/batch={batch_id}")
         touched = arrived.select(F.col("created_at").cast("date").alias("event_date"), "event_type").distinct()
-        events = self.events.read().withColumn("event_date", F.col("created_at").cast("date"))
+        events = self._seen(batch_id).withColumn("event_date", F.col("created_at").cast("date"))
         recounted = web.daily_event_counts(events.join(touched, on=GROUP, how="left_semi"))
         kept = self.result().join(touched, on=GROUP, how="left_anti")
         self.counts.commit(kept.unionByName(recounted.select(*kept.columns)), batch_id)

@@ -1,0 +1,106 @@
+"""A keyed state table that a batch updates in place, one key range at a time.
+
+The state holds one row per key (the winning raw row of a model) in Parquet
+folders partitioned by key range, ``bucket = floor(key / width)``; the NULL
+key has a folder of its own. Shop ids grow over time, so a batch of new and
+re-versioned rows touches the newest ranges and a few older ones. A batch is
+merged by
+
+1. computing the new winners of every range the batch touches (the range's
+   current rows ranked together with the batch rows),
+2. writing them to a staging folder of that batch, and
+3. replacing exactly those ranges in the state with a dynamic partition
+   overwrite, then recording the batch in the commit log.
+
+Work per batch is proportional to the touched ranges, not to the whole state.
+Every step is repeatable: a batch replayed after a failure ranks the same rows
+again (rows already merged win or lose exactly as before), so the state ends
+the same.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tallyhouse.operators import keep_latest
+
+BUCKET = "bucket"
+DEFAULT_BUCKET_WIDTH = 1 << 20
+
+
+class KeyedState:
+    """Winning rows per key, updated by batches of raw rows under a latest-version rule."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: T.StructType,
+        key: str,
+        ts: str,
+        tiebreak: Sequence[str],
+        bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    ):
+        self.spark = spark
+        self.location = location.rstrip("/")
+        self.schema = schema
+        self.key, self.ts, self.tiebreak = key, ts, list(tiebreak)
+        self.bucket_width = bucket_width
+        self._last: int | None = None
+
+    @property
+    def _data(self) -> str:
+        return f"{self.location}/data"
+
+    def _bucket(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(BUCKET, F.floor(F.col(self.key) / F.lit(self.bucket_width)).cast("bigint"))
+
+    def last_committed(self) -> int:
+        """The last merged batch, or -1; read from the commit log once, then tracked."""
+        if self._last is None:
+            try:
+                latest = self.spark.read.parquet(f"{self.location}/_commits").agg(F.max("batch")).first()[0]
+            except AnalysisException:
+                latest = None
+            self._last = -1 if latest is None else int(latest)
+        return self._last
+
+    def _stored(self) -> DataFrame:
+        bucketed = T.StructType([*self.schema.fields, T.StructField(BUCKET, T.LongType())])
+        if self.last_committed() < 0:
+            return self.spark.createDataFrame([], bucketed)
+        return self.spark.read.schema(bucketed).parquet(self._data)
+
+    def read(self) -> DataFrame:
+        """The current winning row of every key."""
+        return self._stored().drop(BUCKET)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> bool:
+        """Merge ``batch`` as number ``batch_id``; a batch already merged is skipped."""
+        if batch_id <= self.last_committed():
+            return False
+        incoming = self._bucket(batch.select(*self.schema.fieldNames()))
+        touched = incoming.select(BUCKET).distinct()
+        stored = self._stored()
+        current = stored.join(touched, stored[BUCKET].eqNullSafe(touched[BUCKET]), "left_semi")
+        winners = keep_latest(current.unionByName(incoming), self.key, self.ts, self.tiebreak)
+        staging = f"{self.location}/staging/batch={batch_id:08d}"
+        winners.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+        staged = self.spark.read.schema(self._stored().schema).parquet(staging)
+        (
+            staged.select(*self.schema.fieldNames(), BUCKET)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(self._data)
+        )
+        self.spark.createDataFrame([(batch_id,)], "batch bigint").write.mode("append").parquet(
+            f"{self.location}/_commits"
+        )
+        self._last = batch_id
+        return True

@@ -8,8 +8,9 @@ untouched. The result never holds two rows for one key, a stale or older row
 changes nothing, and applying the same batch again gives the same state.
 
 ``IncrementalOrders``, ``IncrementalItems`` and ``IncrementalUsers`` keep the
-order fact, the item fact and the user dimension current this way, one
-committed version per batch, and resume after a stop from the last committed
+order fact, the item fact and the user dimension current this way. Their state
+is a ``KeyedState``: a batch rewrites only the key ranges it touches, records
+itself in a commit log, and a stopped job resumes after the last committed
 batch.
 """
 
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators import keep_latest, keep_with_parent
 from tallyhouse.plans import models
 from tallyhouse.sources.exports import RAW_SCHEMAS
-from tallyhouse.streaming.state import VersionedTable
+from tallyhouse.streaming.keyed import DEFAULT_BUCKET_WIDTH, KeyedState
 
 
 def merge_latest(
@@ -41,27 +42,25 @@ def merge_latest(
 
 
 class _Incremental:
-    """One model's state, kept as a versioned table of winning raw rows."""
+    """One model's state: its winning raw row per key."""
 
     source: str
     key: str
     ts: str
     tiebreak: list[str]
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, bucket_width: int = DEFAULT_BUCKET_WIDTH):
         self.spark = spark
-        self.table = VersionedTable(spark, location, RAW_SCHEMAS[self.source])
+        self.table = KeyedState(
+            spark, location, RAW_SCHEMAS[self.source], self.key, self.ts, self.tiebreak, bucket_width
+        )
 
     def state(self) -> DataFrame:
         return self.table.read()
 
     def apply(self, batch: DataFrame, batch_id: int) -> bool:
         """Merge ``batch`` as batch number ``batch_id``; a batch already committed is skipped."""
-        if batch_id <= self.table.last_committed():
-            return False
-        merged = merge_latest(self.state(), batch, self.key, self.ts, self.tiebreak)
-        self.table.commit(merged, batch_id)
-        return True
+        return self.table.apply(batch, batch_id)
 
 
 class IncrementalOrders(_Incremental):
@@ -94,9 +93,13 @@ class IncrementalItems:
     and leaves when a newer version names a missing order.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
-        self.orders = IncrementalOrders(spark, f"{location}/orders")
-        self.items = IncrementalItemVersions(spark, f"{location}/items")
+    def __init__(self, spark: SparkSession, location: str, bucket_width: int = DEFAULT_BUCKET_WIDTH):
+        self.orders = IncrementalOrders(spark, f"{location}/orders", bucket_width)
+        self.items = IncrementalItemVersions(spark, f"{location}/items", bucket_width)
+
+    def applied(self, batch_id: int) -> bool:
+        """Whether either state already holds batch ``batch_id``."""
+        return max(self.orders.table.last_committed(), self.items.table.last_committed()) >= batch_id
 
     def apply(self, orders_batch: DataFrame | None, items_batch: DataFrame | None, batch_id: int) -> None:
         if orders_batch is not None:

@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.plans import models, sales
 from tallyhouse.plans.models import Mart
 from tallyhouse.sources.exports import RAW_SCHEMAS
+from tallyhouse.streaming.keyed import DEFAULT_BUCKET_WIDTH
 from tallyhouse.streaming.merge import IncrementalItems
 from tallyhouse.streaming.state import VersionedTable
 
@@ -75,9 +76,17 @@ def tagged_changes(orders: DataFrame, items: DataFrame) -> DataFrame:
     return tagged_orders.unionByName(tagged_items, allowMissingColumns=True)
 
 
-def _affected_days(orders_before, orders_after, items_before, orders_batch, items_batch) -> DataFrame:
-    """Order dates whose sold lines the batch can change (NULL dates are in no metric)."""
-    replaced_items = items_before.join(items_batch.select("id"), items_before["id"].eqNullSafe(items_batch["id"]), "left_semi")
+def affected_days(orders_before, items_before, orders_batch, items_batch) -> DataFrame:
+    """Order dates whose sold lines a batch can change (NULL dates are in no metric).
+
+    The touched orders are those of the batch, those of the batch's items, and
+    those the replaced item versions pointed to. An order's date after the
+    merge is the date of its old winner or of a batch row, so both sides are
+    looked up.
+    """
+    replaced_items = items_before.join(
+        items_batch.select("id"), items_before["id"].eqNullSafe(items_batch["id"]), "left_semi"
+    )
     touched = (
         orders_batch.select("order_id")
         .unionByName(items_batch.select("order_id"))
@@ -85,7 +94,7 @@ def _affected_days(orders_before, orders_after, items_before, orders_batch, item
         .where(F.col("order_id").isNotNull())
         .distinct()
     )
-    versions = orders_before.select("order_id", "created_at").unionByName(orders_after.select("order_id", "created_at"))
+    versions = orders_before.select("order_id", "created_at").unionByName(orders_batch.select("order_id", "created_at"))
     return (
         versions.join(touched, on="order_id", how="left_semi")
         .select(F.col("created_at").cast("date").alias("order_date"))
@@ -109,12 +118,14 @@ class SalesMetricStream:
         metric: Callable[[Mart], DataFrame],
         schema: T.StructType,
         products: Callable[[], DataFrame],
+        bucket_width: int = DEFAULT_BUCKET_WIDTH,
     ):
         self.spark = spark
         self.metric = metric
         self.products = products
-        self.tracker = IncrementalItems(spark, f"{state_location}/state")
-        self.result_table = VersionedTable(spark, f"{state_location}/result", schema)
+        self.location = state_location.rstrip("/")
+        self.tracker = IncrementalItems(spark, f"{self.location}/state", bucket_width)
+        self.result_table = VersionedTable(spark, f"{self.location}/result", schema)
 
     def result(self) -> DataFrame:
         """The metric as of the last committed batch."""
@@ -124,16 +135,25 @@ class SalesMetricStream:
         """Handle one micro-batch (the ``foreachBatch`` function)."""
         if batch_id <= self.result_table.last_committed():
             return
+        batch.persist()
+        try:
+            self._merge(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _merge(self, batch: DataFrame, batch_id: int) -> None:
         orders_batch = batch.where(F.col("kind") == "order").select(*ORDER_COLUMNS)
         items_batch = batch.where(F.col("kind") == "item").select(*ITEM_COLUMNS)
-        # The states as they were before this batch: a replayed batch finds its
-        # own versions already committed and must still see the earlier ones.
-        orders_before = self.tracker.orders.table.read(batch_id - 1)
-        items_before = self.tracker.items.table.read(batch_id - 1)
+        # The affected days are stored before the states change, so a batch
+        # replayed after a partial merge still recomputes the right days.
+        days_path = f"{self.location}/affected/batch={batch_id:08d}"
+        if not self.tracker.applied(batch_id):
+            days = affected_days(self.tracker.orders.state(), self.tracker.items.state(), orders_batch, items_batch)
+            days.write.mode("overwrite").parquet(days_path)
+        days = self.spark.read.schema("order_date date").parquet(days_path)
         self.tracker.apply(orders_batch, items_batch, batch_id)
         orders_after = self.tracker.orders.state()
 
-        days = _affected_days(orders_before, orders_after, items_before, orders_batch, items_batch)
         fact_orders = models.clean_orders(orders_after).join(days, on="order_date", how="left_semi")
         mart = Mart(
             dim_users=None,
@@ -153,9 +173,19 @@ class SalesMetricStream:
         return writer.start()
 
 
-def daily_summary_stream(spark: SparkSession, state_location: str, products: Callable[[], DataFrame]) -> SalesMetricStream:
-    return SalesMetricStream(spark, state_location, sales.daily_summary_metrics, DAILY_SUMMARY_SCHEMA, products)
+def daily_summary_stream(
+    spark: SparkSession, state_location: str, products: Callable[[], DataFrame], bucket_width: int = DEFAULT_BUCKET_WIDTH
+) -> SalesMetricStream:
+    """Daily order volume and revenue, kept current."""
+    return SalesMetricStream(
+        spark, state_location, sales.daily_summary_metrics, DAILY_SUMMARY_SCHEMA, products, bucket_width
+    )
 
 
-def daily_category_stream(spark: SparkSession, state_location: str, products: Callable[[], DataFrame]) -> SalesMetricStream:
-    return SalesMetricStream(spark, state_location, sales.daily_commerce_metrics, DAILY_COMMERCE_SCHEMA, products)
+def daily_category_stream(
+    spark: SparkSession, state_location: str, products: Callable[[], DataFrame], bucket_width: int = DEFAULT_BUCKET_WIDTH
+) -> SalesMetricStream:
+    """Daily per-category sales metrics, kept current."""
+    return SalesMetricStream(
+        spark, state_location, sales.daily_commerce_metrics, DAILY_COMMERCE_SCHEMA, products, bucket_width
+    )

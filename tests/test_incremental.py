@@ -46,8 +46,9 @@ ORDER_BATCHES = [
 ]
 
 
-def test_orders_merge_equals_full_rebuild_after_each_batch(spark, location):
-    tracker = IncrementalOrders(spark, location)
+@pytest.mark.parametrize("width", [1, 2, 1 << 20])
+def test_orders_merge_equals_full_rebuild_after_each_batch(spark, location, width):
+    tracker = IncrementalOrders(spark, location, bucket_width=width)
     received = []
     for batch_id, rows in enumerate(ORDER_BATCHES):
         received += rows
