@@ -123,7 +123,10 @@ def _strict_cast(df: DataFrame, name: str, target: T.DataType):
         return col
     if isinstance(target, T.TimestampNTZType) and isinstance(source, T.StringType):
         # Text with a UTC offset is moved to UTC; text without one is taken as is.
-        return col.cast("timestamp").cast("timestamp_ntz")
+        session_zone = df.sparkSession.conf.get("spark.sql.session.timeZone")
+        as_utc = F.to_utc_timestamp(col.cast("timestamp"), session_zone).cast("timestamp_ntz")
+        has_offset = col.rlike(r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$")
+        return F.when(has_offset, as_utc).otherwise(col.cast("timestamp_ntz"))
     if isinstance(target, T.IntegralType) and isinstance(source, (T.FloatType, T.DoubleType)):
         # A fractional value rounds half to even rather than truncating.
         return F.bround(col, 0).cast(target)

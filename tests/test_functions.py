@@ -107,3 +107,21 @@ def test_schema_report_scans_only_retyped_columns(spark):
     with pytest.raises(ExportSchemaError) as err:
         enforce_export_schemas(list(rows.values()))
     assert "shop_orders.order_id" in str(err.value) and "shop_orders.num_of_item" in str(err.value)
+
+
+def test_offset_timestamps_move_to_utc_in_any_session_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            df = spark.createDataFrame(
+                [("1", "2024-01-01 01:30:00+03:00"), ("2", "2024-01-01 01:30:00")], "order_id string, created_at string"
+            ).select(
+                "order_id", F.lit(None).cast("bigint").alias("user_id"), F.lit(None).cast("string").alias("status"),
+                "created_at", F.lit(None).cast("bigint").alias("num_of_item"),
+            )
+            rows = {r["order_id"]: r["created_at"] for r in conform(df, RAW_SCHEMAS["orders"]).collect()}
+            assert rows[1] == dt.datetime(2023, 12, 31, 22, 30)
+            assert rows[2] == dt.datetime(2024, 1, 1, 1, 30)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
