@@ -148,88 +148,109 @@ def recent_top_categories(spark: SparkSession, export_dir: str) -> DataFrame:
 # -- sales breakdowns -------------------------------------------------------------
 
 def sold_lines_without_product(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Sold products missing from the product dimension, with their lines and revenue."""
     return analytics.sold_lines_without_product(_mart(spark, export_dir))
 
 
 def daily_revenue_by_distribution_center(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Per day and distribution center: units, orders and revenue, with the center name."""
     return analytics.daily_revenue_by_distribution_center(_mart(spark, export_dir))
 
 
 def daily_revenue_by_traffic_source(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Per day and buyer acquisition channel: orders, buyers and revenue."""
     return analytics.daily_revenue_by_traffic_source(_mart(spark, export_dir))
 
 
 def monthly_revenue_by_country(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Per month and buyer country: orders, buyers and revenue."""
     return analytics.monthly_revenue_by_country(_mart(spark, export_dir))
 
 
 def daily_revenue_by_department(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Per day and product department: units, orders and revenue."""
     return analytics.daily_revenue_by_department(_mart(spark, export_dir))
 
 
 def monthly_category_revenue(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Per month and category: orders, units and revenue."""
     return analytics.monthly_category_revenue(_mart(spark, export_dir))
 
 
 def order_status_daily_counts(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Per order day and status: current orders."""
     return analytics.order_status_daily_counts(_mart(spark, export_dir))
 
 
 def item_status_mix_by_category(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Per category: items, returned and cancelled items, and the return rate."""
     return analytics.item_status_mix_by_category(_mart(spark, export_dir))
 
 
 def declared_vs_actual_item_count(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Orders whose declared item count differs from their items."""
     return analytics.declared_vs_actual_item_count(_mart(spark, export_dir))
 
 
 def top_products_by_revenue(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The ten products with the most sold-line revenue."""
     return analytics.top_products_by_revenue(_mart(spark, export_dir))
 
 
 def category_revenue_share(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Daily category rows with their share of the day's revenue."""
     return analytics.category_revenue_share(_mart(spark, export_dir))
 
 
 def running_revenue_to_date(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Daily revenue and orders with running totals."""
     return analytics.running_revenue_to_date(_mart(spark, export_dir))
 
 
 def daily_category_rollup(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Sold-line totals per day and category, per day, and in total."""
     return analytics.daily_category_rollup(_mart(spark, export_dir))
 
 
 def customer_lifetime_revenue(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Per buyer: orders, units, revenue, first and last order day, and profile."""
     return analytics.customer_lifetime_revenue(_mart(spark, export_dir))
 
 
 # -- data-quality checks ---------------------------------------------------------
 
 def check_fact_orders_not_empty(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Check that the order fact built from the exports has rows."""
     return quality.check_fact_orders_not_empty(_mart(spark, export_dir))
 
 
 def check_fact_order_items_not_empty(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Check that the item fact built from the exports has rows."""
     return quality.check_fact_order_items_not_empty(_mart(spark, export_dir))
 
 
 def check_daily_metrics_not_empty(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Check that the daily per-category metrics have rows."""
     return quality.check_daily_metrics_not_empty(_mart(spark, export_dir))
 
 
 def check_daily_summary_not_empty(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Check that the daily summary has rows."""
     return quality.check_daily_summary_not_empty(_mart(spark, export_dir))
 
 
 def check_order_date_not_null(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Check that every current order has an order date."""
     return quality.check_order_date_not_null(_mart(spark, export_dir))
 
 
 def check_fact_items_orphaned(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Check that every current item has its order in the order fact."""
     return quality.check_fact_items_orphaned(_mart(spark, export_dir))
 
 
 def check_fact_orders_pk_unique(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Check that no order id occurs twice in the order fact."""
     return quality.check_fact_orders_pk_unique(_mart(spark, export_dir))
 
 
@@ -356,18 +377,22 @@ def row_count_drift_monitor(spark: SparkSession, export_dir: str, run_id: str |
 # -- estimates --------------------------------------------------------------------
 
 def approx_daily_order_volume(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Estimated distinct orders with a sold line, per day."""
     return estimates.approx_daily_order_volume(_mart(spark, export_dir))
 
 
 def approx_daily_active_buyers(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Estimated distinct buyers with a sold line, per day."""
     return estimates.approx_daily_active_buyers(_mart(spark, export_dir))
 
 
 def approx_sale_price_quantiles(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of line revenue per category."""
     return estimates.approx_sale_price_quantiles(_mart(spark, export_dir))
 
 
 def approx_top_products(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Products holding at least one percent of all sold lines, with their share."""
     return estimates.approx_top_products(_mart(spark, export_dir))
 
 
