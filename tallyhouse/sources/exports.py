@@ -71,10 +71,18 @@ def export_path(export_dir: str, export: str, fmt: str = "parquet") -> str:
     return f"{export_dir.rstrip('/')}/{export}.{fmt}"
 
 
+# Spark maps a field equal to its NULL marker (by default the empty string) to
+# NULL, which would also turn quoted empty fields into NULL. A marker that no
+# field contains leaves only unquoted empty fields as NULL.
+_NO_NULL_MARKER = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, sep: str = ",", multiline: bool = True) -> DataFrame:
     """Read a CSV export with a header, every column as text.
 
-    Doubled quotes and quoted newlines are read as values. A row with the wrong
+    Doubled quotes and quoted newlines are read as values. An unquoted empty
+    field is NULL and a quoted empty field (``""``) is an empty string, so
+    blank and missing values stay apart as they were exported. A row with the wrong
     number of fields fails the job when the rows are written. ``multiline``
     keeps quoted newlines intact but stops Spark from splitting one file across
     tasks; turn it off for large files without quoted newlines, or export a
@@ -85,6 +93,7 @@ def read_csv(spark: SparkSession, path: str, sep: str = ",", multiline: bool = T
         .option("sep", sep)
         .option("quote", '"')
         .option("escape", '"')
+        .option("nullValue", _NO_NULL_MARKER)
         .option("multiLine", multiline)
         .option("mode", "FAILFAST")
         .option("inferSchema", False)
