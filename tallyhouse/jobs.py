@@ -41,11 +41,11 @@ def _mart(spark: SparkSession, export_dir: str) -> Mart:
     return build_mart(_exports(spark, export_dir))
 
 
-def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+def _stored(spark: SparkSession, name: str, df: DataFrame, bucket_by: str | None = None) -> DataFrame:
     """Replace mart table ``name`` with ``df`` and return the stored table."""
     wh = Warehouse(spark)
     wh.ensure_databases()
-    replace_table(df, wh.mart_name(name))
+    replace_table(df, wh.mart_name(name), bucket_by, wh.fact_buckets if bucket_by else None)
     return wh.mart(name)
 
 
@@ -75,14 +75,14 @@ def dim_distribution_centers(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def fact_orders(spark: SparkSession, export_dir: str) -> DataFrame:
     """Rebuild the order fact from the order export and store it."""
-    return _stored(spark, "fact_orders", models.fact_orders(_exports(spark, export_dir).typed("orders")))
+    return _stored(spark, "fact_orders", models.fact_orders(_exports(spark, export_dir).typed("orders")), "order_id")
 
 
 def fact_order_items(spark: SparkSession, export_dir: str) -> DataFrame:
     """Rebuild the item fact, keeping items whose latest version names an existing order."""
     exports = _exports(spark, export_dir)
     items = models.fact_order_items(exports.typed("order_items"), exports.typed("orders"))
-    return _stored(spark, "fact_order_items", items)
+    return _stored(spark, "fact_order_items", items, "order_id")
 
 
 def orphan_order_items(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -301,9 +301,9 @@ def publish_metric_views(spark: SparkSession, export_dir: str) -> DataFrame:
     wh.ensure_databases()
     exports = _exports(spark, export_dir)
     replace_table(models.dim_products(exports.typed("products")), wh.mart_name("dim_products"))
-    replace_table(models.fact_orders(exports.typed("orders")), wh.mart_name("fact_orders"))
+    replace_table(models.fact_orders(exports.typed("orders")), wh.mart_name("fact_orders"), "order_id", wh.fact_buckets)
     items = models.fact_order_items(exports.typed("order_items"), wh.mart("fact_orders"))
-    replace_table(items, wh.mart_name("fact_order_items"))
+    replace_table(items, wh.mart_name("fact_order_items"), "order_id", wh.fact_buckets)
     return warehouse.publish_metric_views(wh)
 
 

@@ -114,9 +114,11 @@ def transform_dimensions(warehouse: Warehouse) -> DataFrame:
 def transform_facts(warehouse: Warehouse) -> DataFrame:
     """Rebuild fact_orders, then fact_order_items checked against the new fact_orders."""
     warehouse.ensure_databases()
-    orders_rows = replace_table(models.fact_orders(staged(warehouse, "orders")), warehouse.mart_name("fact_orders"))
+    buckets = warehouse.fact_buckets
+    orders = models.fact_orders(staged(warehouse, "orders"))
+    orders_rows = replace_table(orders, warehouse.mart_name("fact_orders"), "order_id", buckets)
     items = models.fact_order_items(staged(warehouse, "order_items"), warehouse.mart("fact_orders"))
-    items_rows = replace_table(items, warehouse.mart_name("fact_order_items"))
+    items_rows = replace_table(items, warehouse.mart_name("fact_order_items"), "order_id", buckets)
     return counts_frame(warehouse.spark, [("fact_orders", orders_rows), ("fact_order_items", items_rows)])
 
 

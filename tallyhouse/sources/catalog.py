@@ -17,11 +17,18 @@ from pyspark.sql import functions as F
 
 @dataclass
 class Warehouse:
-    """Names the staging and mart databases of one warehouse."""
+    """Names the staging and mart databases of one warehouse.
+
+    ``fact_buckets`` is the number of buckets the two facts are stored in,
+    both bucketed by ``order_id``; joins of the stored facts (the published
+    views, the orphan check) then read matching buckets side by side instead
+    of shuffling both tables. Size it so one bucket is a few hundred MB.
+    """
 
     spark: SparkSession
     staging_db: str = "staging"
     mart_db: str = "mart"
+    fact_buckets: int = 16
 
     def ensure_databases(self) -> None:
         for db in (self.staging_db, self.mart_db):
@@ -40,16 +47,30 @@ class Warehouse:
         return self.spark.table(self.mart_name(name))
 
 
-def replace_table(df: DataFrame, qualified_name: str) -> int:
+def replace_table(
+    df: DataFrame, qualified_name: str, bucket_by: str | None = None, buckets: int | None = None
+) -> int:
     """Overwrite ``qualified_name`` with ``df`` and return the rows written.
 
     The rows are counted while they are written (an ``Observation``), so the
-    count costs no second pass. Never replace a table that ``df`` reads from:
-    the overwrite deletes the old files before the new ones are complete.
+    count costs no second pass. With ``bucket_by`` the table is stored in
+    ``buckets`` buckets of that column, each sorted by it; rows are first
+    hash-partitioned the same way, so every task writes one bucket file.
+    Never replace a table that ``df`` reads from: the overwrite deletes the
+    old files before the new ones are complete.
     """
     observation = Observation()
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode("overwrite").format("parquet").saveAsTable(qualified_name)
+    writer = observed.write.mode("overwrite").format("parquet")
+    if bucket_by is not None:
+        writer = (
+            observed.repartition(buckets, bucket_by)
+            .write.mode("overwrite")
+            .format("parquet")
+            .bucketBy(buckets, bucket_by)
+            .sortBy(bucket_by)
+        )
+    writer.saveAsTable(qualified_name)
     return int(observation.get["rows"])
 
 
