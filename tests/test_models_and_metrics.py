@@ -3,7 +3,7 @@
 import pytest
 
 from tallyhouse import jobs
-from tallyhouse.plans import analytics_sql, models_sql, operations_sql, quality_sql, sales_sql
+from tallyhouse.plans import analytics_sql, models_sql, operations_sql, quality_sql, sales_sql, warehouse_sql
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
@@ -48,6 +48,13 @@ CASES = {
     "partitioned_fact_export": (jobs.partitioned_fact_export, operations_sql.PARTITIONED_FACT_EXPORT_SQL, False),
     "daily_conversion_funnel": (jobs.daily_conversion_funnel, operations_sql.DAILY_CONVERSION_FUNNEL_SQL, False),
     "new_vs_returning_buyers": (jobs.new_vs_returning_buyers, analytics_sql.NEW_VS_RETURNING_BUYERS_SQL, False),
+    "stage_all_sources": (jobs.stage_all_sources, warehouse_sql.STAGE_ALL_SOURCES_SQL, False),
+    "stage_single_source": (jobs.stage_single_source, warehouse_sql.STAGE_SINGLE_SOURCE_SQL, False),
+    "transform_dimensions": (jobs.transform_dimensions, warehouse_sql.TRANSFORM_DIMENSIONS_SQL, False),
+    "transform_facts": (jobs.transform_facts, warehouse_sql.TRANSFORM_FACTS_SQL, False),
+    "publish_metric_views": (jobs.publish_metric_views, warehouse_sql.PUBLISH_METRIC_VIEWS_SQL, False),
+    "transform_all": (jobs.transform_all, warehouse_sql.TRANSFORM_ALL_SQL, False),
+    "full_refresh": (jobs.full_refresh, warehouse_sql.FULL_REFRESH_SQL, False),
     **{
         f"check_{name}": (getattr(jobs, f"check_{name}"), sql, False)
         for name, sql in quality_sql.CHECK_SQL.items()
