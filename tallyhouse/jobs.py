@@ -45,7 +45,8 @@ def _stored(spark: SparkSession, name: str, df: DataFrame, bucket_by: str | None
     """Replace mart table ``name`` with ``df`` and return the stored table."""
     wh = Warehouse(spark)
     wh.ensure_databases()
-    replace_table(df, wh.mart_name(name), bucket_by, wh.fact_buckets if bucket_by else None)
+    buckets = wh.fact_buckets if bucket_by else 0
+    replace_table(df, wh.mart_name(name), bucket_by if buckets else None, buckets or None)
     return wh.mart(name)
 
 
@@ -301,9 +302,11 @@ def publish_metric_views(spark: SparkSession, export_dir: str) -> DataFrame:
     wh.ensure_databases()
     exports = _exports(spark, export_dir)
     replace_table(models.dim_products(exports.typed("products")), wh.mart_name("dim_products"))
-    replace_table(models.fact_orders(exports.typed("orders")), wh.mart_name("fact_orders"), "order_id", wh.fact_buckets)
+    bucket_by = "order_id" if wh.fact_buckets else None
+    buckets = wh.fact_buckets or None
+    replace_table(models.fact_orders(exports.typed("orders")), wh.mart_name("fact_orders"), bucket_by, buckets)
     items = models.fact_order_items(exports.typed("order_items"), wh.mart("fact_orders"))
-    replace_table(items, wh.mart_name("fact_order_items"), "order_id", wh.fact_buckets)
+    replace_table(items, wh.mart_name("fact_order_items"), bucket_by, buckets)
     return warehouse.publish_metric_views(wh)
 
 

@@ -114,11 +114,12 @@ def transform_dimensions(warehouse: Warehouse) -> DataFrame:
 def transform_facts(warehouse: Warehouse) -> DataFrame:
     """Rebuild fact_orders, then fact_order_items checked against the new fact_orders."""
     warehouse.ensure_databases()
-    buckets = warehouse.fact_buckets
+    buckets = warehouse.fact_buckets or None
+    bucket_by = "order_id" if buckets else None
     orders = models.fact_orders(staged(warehouse, "orders"))
-    orders_rows = replace_table(orders, warehouse.mart_name("fact_orders"), "order_id", buckets)
+    orders_rows = replace_table(orders, warehouse.mart_name("fact_orders"), bucket_by, buckets)
     items = models.fact_order_items(staged(warehouse, "order_items"), warehouse.mart("fact_orders"))
-    items_rows = replace_table(items, warehouse.mart_name("fact_order_items"), "order_id", buckets)
+    items_rows = replace_table(items, warehouse.mart_name("fact_order_items"), bucket_by, buckets)
     return counts_frame(warehouse.spark, [("fact_orders", orders_rows), ("fact_order_items", items_rows)])
 
 

@@ -22,7 +22,9 @@ class Warehouse:
     ``fact_buckets`` is the number of buckets the two facts are stored in,
     both bucketed by ``order_id``; joins of the stored facts (the published
     views, the orphan check) then read matching buckets side by side instead
-    of shuffling both tables. Size it so one bucket is a few hundred MB.
+    of shuffling both tables. Size it so one bucket is a few hundred MB. Set
+    it to 0 when a single order can hold a large share of all items: bucketed
+    joins cannot be split at run time, shuffle joins can.
     """
 
     spark: SparkSession

@@ -128,3 +128,14 @@ def test_run_step_dispatch(spark):
         warehouse.run_step(wh, folder, "load_table")
     with pytest.raises(ValueError):
         warehouse.run_step(wh, folder, "checks")
+
+
+def test_unbucketed_facts_give_the_same_views(spark):
+    folder = data_dir("sf0.001")
+    bucketed = Warehouse(spark, staging_db="bk_staging", mart_db="bk_mart")
+    plain = Warehouse(spark, staging_db="plain_staging", mart_db="plain_mart", fact_buckets=0)
+    warehouse.full_refresh(bucketed, folder)
+    warehouse.full_refresh(plain, folder)
+    for view in ["daily_commerce_metrics", "daily_summary_metrics", "daily_top_category"]:
+        assert _rows(bucketed.mart(view)) == _rows(plain.mart(view))
+    assert "Bucket" in str(spark.sql(f"DESCRIBE TABLE EXTENDED {bucketed.mart_name('fact_orders')}").collect())
