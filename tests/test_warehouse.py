@@ -85,7 +85,7 @@ def test_daily_refresh_resumes_and_gates(spark, scratch_dir):
     run_id = uuid.uuid4().hex
     steps = refresh.refresh_steps(wh, folder)
     # A run stopped after staging: those steps are in the log and are not repeated.
-    log = refresh.StepLog(spark, refresh.shared_folder(spark, f"refresh-runs/{run_id}"))
+    log = refresh.StepLog(spark, refresh.run_log_folder(wh, folder, run_id))
     for name, step in steps[:8]:
         step()
         log.record(name)
@@ -139,3 +139,21 @@ def test_unbucketed_facts_give_the_same_views(spark):
     for view in ["daily_commerce_metrics", "daily_summary_metrics", "daily_top_category"]:
         assert _rows(bucketed.mart(view)) == _rows(plain.mart(view))
     assert "Bucket" in str(spark.sql(f"DESCRIBE TABLE EXTENDED {bucketed.mart_name('fact_orders')}").collect())
+
+
+def test_finished_steps_rerun_when_their_tables_are_gone(spark):
+    import uuid
+
+    from tallyhouse.plans import refresh
+    from tallyhouse.plans.quality import QualityCheckError
+
+    folder = data_dir("sf0.001")
+    wh = Warehouse(spark, staging_db="gone_staging", mart_db="gone_mart")
+    run_id = uuid.uuid4().hex
+    log = refresh.StepLog(spark, refresh.run_log_folder(wh, folder, run_id))
+    for name, _ in refresh.refresh_steps(wh, folder):
+        log.record(name)
+    with pytest.raises(QualityCheckError):
+        refresh.daily_refresh_with_quality_gate(wh, folder, run_id, retry_delay_seconds=0)
+    assert spark.catalog.tableExists(wh.mart_name("daily_top_category"))
+    assert spark.catalog.tableExists(wh.staging_name("events"))
