@@ -13,6 +13,7 @@ Jobs that write use the session catalog: staging and mart databases under
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -415,8 +416,9 @@ def stage_single_source(spark: SparkSession, export_dir: str, name: str = "order
 def daily_refresh_with_quality_gate(spark: SparkSession, export_dir: str, run_id: str | None = None) -> DataFrame:
     """The scheduled run: refresh everything, then fail if a quality check fails.
 
-    ``run_id`` names the run for resuming (default: today's UTC date, so a
-    restart on the same day resumes that day's run).
+    A scheduler passes its logical run date as ``run_id``; restarting with the
+    same id resumes at the first unfinished step. Without one, every call is a
+    new run that executes all steps.
     """
-    run = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d")
+    run = run_id or f"adhoc-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     return refresh.daily_refresh_with_quality_gate(Warehouse(spark), export_dir, run, retry_delay_seconds=120.0)
