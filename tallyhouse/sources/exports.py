@@ -101,11 +101,17 @@ def read_csv(spark: SparkSession, path: str, sep: str = ",", multiline: bool = T
     )
 
 
-def read_export(spark: SparkSession, export_dir: str, export: str, fmt: str = "parquet") -> DataFrame:
-    """Read one export by its name from ``export_dir``; a missing export raises ``AnalysisException``."""
+def read_export(
+    spark: SparkSession, export_dir: str, export: str, fmt: str = "parquet", csv_multiline: bool = True
+) -> DataFrame:
+    """Read one export by its name from ``export_dir``; a missing export raises ``AnalysisException``.
+
+    CSV exports without quoted newlines read faster with ``csv_multiline=False``,
+    which lets Spark split each file across tasks.
+    """
     path = export_path(export_dir, export, fmt)
     if fmt == "csv":
-        return read_csv(spark, path)
+        return read_csv(spark, path, multiline=csv_multiline)
     return spark.read.format(fmt).load(path)
 
 
@@ -170,13 +176,16 @@ class Exports:
     spark: SparkSession
     export_dir: str
     fmt: str = "parquet"
+    csv_multiline: bool = True
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def raw(self, name: str) -> DataFrame:
         if name not in EXPORT_OF_STAGING:
             raise ValueError(f"unknown table name: {name!r}")
         if name not in self._cache:
-            self._cache[name] = read_export(self.spark, self.export_dir, EXPORT_OF_STAGING[name], self.fmt)
+            self._cache[name] = read_export(
+                self.spark, self.export_dir, EXPORT_OF_STAGING[name], self.fmt, self.csv_multiline
+            )
         return self._cache[name]
 
     def typed(self, name: str) -> DataFrame:
