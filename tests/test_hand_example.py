@@ -149,3 +149,13 @@ def test_broken_marts_fail_their_checks(spark, mart):
     assert failed == [
         "fact_orders_not_empty", "daily_metrics_not_empty", "daily_summary_not_empty", "fact_items_orphaned",
     ]
+
+
+def test_gate_passes_and_returns_the_report_when_all_checks_pass(spark, mart):
+    from pyspark.sql import functions as F
+
+    dated = mart.replace(fact_orders=mart.fact_orders.where(F.col("order_date").isNotNull()))
+    dated = dated.replace(fact_order_items=dated.fact_order_items.join(dated.fact_orders.select("order_id"), "order_id", "left_semi"))
+    report = quality.quality_gate(spark, dated).collect()
+    assert [r["check_name"] for r in report] == quality.CHECK_NAMES
+    assert all(r["ok"] for r in report)
