@@ -160,7 +160,13 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
         raise AnalysisException(f"missing columns: {', '.join(missing)}")
-    return df.select(*[_strict_cast(df, f.name, f.dataType).alias(f.name) for f in schema.fields])
+    types = {f.name: f.dataType for f in df.schema.fields}
+    return df.select(
+        *[
+            f.name if types[f.name] == f.dataType else _strict_cast(df, f.name, f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 
