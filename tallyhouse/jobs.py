@@ -329,6 +329,11 @@ def daily_conversion_funnel(spark: SparkSession, export_dir: str) -> DataFrame:
     return web.daily_conversion_funnel(_exports(spark, export_dir).raw("events"))
 
 
+def monthly_top_categories(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Per calendar month: the category with the highest sold-line revenue."""
+    return analytics.monthly_top_categories(_mart(spark, export_dir))
+
+
 def new_vs_returning_buyers(spark: SparkSession, export_dir: str) -> DataFrame:
     """Per order day: buyers, first-time buyers and returning buyers."""
     return analytics.new_vs_returning_buyers(_mart(spark, export_dir))

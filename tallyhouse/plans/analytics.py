@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import money_sum, sum_money
-from tallyhouse.operators import join_dimension
+from tallyhouse.operators import first_per_group, join_dimension
 from tallyhouse.plans.models import Mart
 from tallyhouse.plans.sales import (
     daily_commerce_metrics,
@@ -241,3 +241,19 @@ def new_vs_returning_buyers(mart: Mart) -> DataFrame:
         F.count_if("is_new").alias("new_buyers"),
         F.count_if(~F.col("is_new")).alias("returning_buyers"),
     )
+
+
+def monthly_top_categories(mart: Mart) -> DataFrame:
+    """Per calendar month, the category with the highest sold-line revenue.
+
+    Ties go to the smallest category in code-point order, NULL (missing
+    products) last; months are ranked on exact revenue.
+    """
+    per_order = order_category_totals(mart).withColumn("month", F.trunc("order_date", "month"))
+    totals = per_order.groupBy("month", "category").agg(
+        F.sum("units").alias("units_sold"), F.sum("revenue").alias("exact_revenue")
+    )
+    top = first_per_group(
+        totals, "month", [F.col("exact_revenue").desc_nulls_last(), F.col("category").asc_nulls_last()]
+    )
+    return top.select("month", "category", "units_sold", F.col("exact_revenue").cast("double").alias("revenue"))

@@ -112,3 +112,15 @@ SELECT d.order_date, COUNT(*) AS buyers,
        COUNT(*) FILTER (WHERE d.order_date <> f.first_day) AS returning_buyers
 FROM buyer_days d JOIN firsts f ON f.user_id = d.user_id
 GROUP BY d.order_date"""
+
+MONTHLY_TOP_CATEGORIES_SQL = SALES_LINES_CTES + """,
+monthly AS (
+    SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, category, COUNT(*) AS units_sold,
+           SUM(CAST(line_revenue AS DECIMAL(18,6))) AS revenue
+    FROM dated_lines GROUP BY 1, 2
+)
+SELECT month, category, units_sold, CAST(revenue AS DOUBLE) AS revenue
+FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY month ORDER BY revenue DESC, category ASC NULLS LAST) AS rn
+    FROM monthly
+) WHERE rn = 1"""
