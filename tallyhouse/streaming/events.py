@@ -2,9 +2,11 @@
 
 Events arrive up to two weeks late and some are delivered twice. Each
 micro-batch appends the events not seen before (by id) as its own folder of
-distinct events (written once per batch, replaced if the batch is replayed),
-then recounts only the (day, event type) groups the batch touched, so a late
-event still counts on its own day and a repeated delivery counts once. Distinct session and user counts cannot be updated by addition,
+distinct events, partitioned by event date (written once per batch, replaced
+if the batch is replayed), then recounts only the (day, event type) groups the
+batch touched, so a late event still counts on its own day and a repeated
+delivery counts once. A repeated delivery carries the same creation time, so
+both steps read only the stored events of the batch's days. Distinct session and user counts cannot be updated by addition,
 which is why the touched groups are recounted from the distinct events.
 """
 
@@ -64,25 +66,36 @@ class EventCountStream:
     def result(self) -> DataFrame:
         return self.counts.read()
 
-    def _seen(self, through_batch: int) -> DataFrame:
-        """Distinct events appended by batches up to ``through_batch``."""
-        schema = T.StructType([*EVENT_SCHEMA.fields, T.StructField("batch", T.LongType())])
+    def _seen(self, through_batch: int, dates: list) -> DataFrame:
+        """Distinct events of ``dates`` appended by batches up to ``through_batch``.
+
+        Events are stored per batch and event date, so only the folders of
+        those dates are read.
+        """
+        schema = T.StructType(
+            [*EVENT_SCHEMA.fields, T.StructField("batch", T.LongType()), T.StructField("event_date", T.DateType())]
+        )
         try:
             stored = self.spark.read.schema(schema).parquet(f"{self.location}/events")
         except AnalysisException:
-            return self.spark.createDataFrame([], EVENT_SCHEMA)
-        return stored.where(F.col("batch") <= through_batch).drop("batch")
+            return self.spark.createDataFrame([], schema).drop("batch")
+        return stored.where((F.col("batch") <= through_batch) & F.col("event_date").isin(dates)).drop("batch")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= self.counts.last_committed():
             return
-        seen = self._seen(batch_id - 1)
-        arrived = web.distinct_events(batch).join(seen.select("id"), on="id", how="left_anti")
-        arrived.write.mode("overwrite").parquet(f"{self.location}/events/batch={batch_id}")
-        arrived = self.spark.read.schema(EVENT_SCHEMA).parquet(f"{self.location}/events/batch={batch_id}")
-        touched = arrived.select(F.col("created_at").cast("date").alias("event_date"), "event_type").distinct()
-        events = self._seen(batch_id).withColumn("event_date", F.col("created_at").cast("date"))
-        recounted = web.daily_event_counts(events.join(touched, on=GROUP, how="left_semi"))
+        incoming = web.distinct_events(batch).withColumn("event_date", F.col("created_at").cast("date"))
+        # The days of one micro-batch are bounded by how late events arrive:
+        # a short list of dates that prunes the stored event folders.
+        dates = [row["event_date"] for row in incoming.select("event_date").distinct().collect()]
+        seen = self._seen(batch_id - 1, dates)
+        arrived = incoming.join(seen.select("id"), on="id", how="left_anti")
+        folder = f"{self.location}/events/batch={batch_id}"
+        arrived.write.mode("overwrite").partitionBy("event_date").parquet(folder)
+        written = self.spark.read.schema("event_type string, event_date date").parquet(folder)
+        touched = written.select("event_date", "event_type").distinct()
+        events = self._seen(batch_id, dates).join(touched, on=GROUP, how="left_semi")
+        recounted = web.daily_event_counts(events.drop("event_date"))
         kept = self.result().join(touched, on=GROUP, how="left_anti")
         self.counts.commit(kept.unionByName(recounted.select(*kept.columns)), batch_id)
 

@@ -96,15 +96,17 @@ def test_event_stream_counts_late_and_repeated_events_once(spark):
     files = [
         [event(1, 5, "s1", 1, "home"), event(2, None, "s2", 1, "home")],
         [event(3, 5, "s1", 1, "product"), event(1, 5, "s1", 1, "home")],
+        # Only repeats: nothing new arrives.
+        [event(2, None, "s2", 1, "home"), event(1, 5, "s1", 1, "home")],
         [event(4, 6, "s3", 1, "home"), event(5, None, "s4", 3, "cart")],
     ]
     feed = os.path.join(root, "in")
     checkpoint, state = os.path.join(root, "checkpoint"), os.path.join(root, "state")
-    for i, rows in enumerate(files[:2]):
+    for i, rows in enumerate(files[:3]):
         _write(spark, rows, schema, feed, i)
     job = event_stream.EventCountStream(spark, state)
     job.start(event_stream.read_event_stream(spark, feed + "/*"), checkpoint).awaitTermination()
-    _write(spark, files[2], schema, feed, 2)
+    _write(spark, files[3], schema, feed, 3)
     job = event_stream.EventCountStream(spark, state)
     job.start(event_stream.read_event_stream(spark, feed + "/*"), checkpoint).awaitTermination()
     everything = spark.createDataFrame([r for f in files for r in f], schema)
