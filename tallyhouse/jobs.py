@@ -329,6 +329,11 @@ def daily_conversion_funnel(spark: SparkSession, export_dir: str) -> DataFrame:
     return web.daily_conversion_funnel(_exports(spark, export_dir).raw("events"))
 
 
+def buyer_repeat_rate(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Per signup month: buyers, buyers on two or more order days, and the repeat rate."""
+    return analytics.buyer_repeat_rate(_mart(spark, export_dir))
+
+
 def monthly_top_categories(spark: SparkSession, export_dir: str) -> DataFrame:
     """Per calendar month: the category with the highest sold-line revenue."""
     return analytics.monthly_top_categories(_mart(spark, export_dir))

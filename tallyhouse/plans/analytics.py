@@ -257,3 +257,23 @@ def monthly_top_categories(mart: Mart) -> DataFrame:
         totals, "month", [F.col("exact_revenue").desc_nulls_last(), F.col("category").asc_nulls_last()]
     )
     return top.select("month", "category", "units_sold", F.col("exact_revenue").cast("double").alias("revenue"))
+
+
+def buyer_repeat_rate(mart: Mart) -> DataFrame:
+    """Per signup month: buyers with a dated sold line, those buying on two or more days, and the rate.
+
+    The signup month is the month of the buyer's ``created_at_utc`` in the user
+    dimension; buyers missing from it, or without a signup time, fall in the
+    NULL month. NULL buyers are not counted.
+    """
+    buyer_days = (
+        dated(sold_lines(mart)).where(F.col("user_id").isNotNull()).select("user_id", "order_date").distinct()
+    )
+    per_buyer = buyer_days.groupBy("user_id").agg(F.count(F.lit(1)).alias("days"))
+    signups = mart.dim_users.select("user_id", F.trunc("created_at_utc", "month").alias("signup_month"))
+    joined = per_buyer.join(signups, on="user_id", how="left")
+    return joined.groupBy("signup_month").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count_if(F.col("days") >= 2).alias("repeat_buyers"),
+        (F.count_if(F.col("days") >= 2) / F.count(F.lit(1))).cast("double").alias("repeat_rate"),
+    )

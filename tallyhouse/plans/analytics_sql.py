@@ -124,3 +124,13 @@ FROM (
     SELECT *, ROW_NUMBER() OVER (PARTITION BY month ORDER BY revenue DESC, category ASC NULLS LAST) AS rn
     FROM monthly
 ) WHERE rn = 1"""
+
+BUYER_REPEAT_RATE_SQL = SALES_LINES_CTES + """,
+per_buyer AS (
+    SELECT user_id, COUNT(DISTINCT order_date) AS days FROM dated_lines WHERE user_id IS NOT NULL GROUP BY user_id
+)
+SELECT CAST(date_trunc('month', u.created_at_utc) AS DATE) AS signup_month, COUNT(*) AS buyers,
+       COUNT(*) FILTER (WHERE b.days >= 2) AS repeat_buyers,
+       CAST(COUNT(*) FILTER (WHERE b.days >= 2) AS DOUBLE) / COUNT(*) AS repeat_rate
+FROM per_buyer b LEFT JOIN dim_users u ON u.user_id = b.user_id
+GROUP BY 1"""

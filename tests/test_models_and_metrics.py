@@ -49,6 +49,7 @@ CASES = {
     "daily_conversion_funnel": (jobs.daily_conversion_funnel, operations_sql.DAILY_CONVERSION_FUNNEL_SQL, False),
     "new_vs_returning_buyers": (jobs.new_vs_returning_buyers, analytics_sql.NEW_VS_RETURNING_BUYERS_SQL, False),
     "monthly_top_categories": (jobs.monthly_top_categories, analytics_sql.MONTHLY_TOP_CATEGORIES_SQL, False),
+    "buyer_repeat_rate": (jobs.buyer_repeat_rate, analytics_sql.BUYER_REPEAT_RATE_SQL, False),
     "stage_all_sources": (jobs.stage_all_sources, warehouse_sql.STAGE_ALL_SOURCES_SQL, False),
     "stage_single_source": (jobs.stage_single_source, warehouse_sql.STAGE_SINGLE_SOURCE_SQL, False),
     "transform_dimensions": (jobs.transform_dimensions, warehouse_sql.TRANSFORM_DIMENSIONS_SQL, False),
