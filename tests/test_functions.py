@@ -125,3 +125,17 @@ def test_offset_timestamps_move_to_utc_in_any_session_zone(spark):
             assert rows[2] == dt.datetime(2024, 1, 1, 1, 30)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_headings_survive_parquet_and_unknown_exports_are_rejected(spark, scratch_dir):
+    from tallyhouse.plans import reports
+    from tallyhouse.sources.exports import Exports
+
+    df = spark.createDataFrame([(dt.date(2024, 1, 1), "Tops", 3, 9.5)],
+                               "order_date date, category string, units_sold bigint, category_revenue double")
+    labelled = reports.with_headings(df, reports.RECENT_CATEGORY_SALES_HEADINGS)
+    path = os.path.join(scratch_dir, "labelled")
+    labelled.write.mode("overwrite").parquet(path)
+    assert spark.read.parquet(path).columns == ["order_date", "Kategori", "Satılan Ürün Adedi", "Kategori Cirosu ($)"]
+    with pytest.raises(ValueError):
+        Exports(spark, scratch_dir).raw("customers")
