@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import host_rules, mixing, packing
+from tallyhouse.llm import host_rules, mixing, packing, url_filter
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,3 +38,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def tokenizer_path(name: str) -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's URL, taken apart and judged."""
+    return url_filter.judge(_table(spark, folder, "pages"))
