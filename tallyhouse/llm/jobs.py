@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import host_rules, mixing, packing, url_filter
+from tallyhouse.llm import host_rules, mixing, packing, personal_data, url_filter
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,3 +43,14 @@ def tokenizer_path(name: str) -> str:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's URL, taken apart and judged."""
     return url_filter.judge(_table(spark, folder, "pages"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its identifiers: counts and a digest of the checked kinds, and all spans."""
+    found = personal_data.find(_table(spark, folder, "documents"))
+    number = lambda k: F.size(F.filter("checked", lambda s: s["kind"] == k)).cast("long")
+    return found.select(
+        "row.doc_id", *(number(i).alias(f"n_{kind}") for i, kind in enumerate(personal_data.KINDS)),
+        F.sha2(personal_data.listed(F.col("checked")), 256).alias("base_sha256"),
+        personal_data.listed(F.col("spans")).alias("spans"),
+    )
