@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import host_rules, mixing, packing, personal_data, url_filter
+from tallyhouse.llm import host_rules, mixing, near_duplicates, packing, personal_data, url_filter
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +54,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(personal_data.listed(F.col("checked")), 256).alias("base_sha256"),
         personal_data.listed(F.col("spans")).alias("spans"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group of near duplicates it belongs to."""
+    return near_duplicates.find(_table(spark, folder, "documents"))
