@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import host_rules, mixing, near_duplicates, packing, personal_data, toxicity, url_filter
+from tallyhouse.llm import host_rules, mixing, near_duplicates, packing, personal_data, toxicity, url_filter, vectors, weak_quality
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +69,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score(documents, toxicity.train(labelled)).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality, learned from heuristics that vote."""
+    return weak_quality.score(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth one."""
+    return vectors.search(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)

@@ -40,6 +40,12 @@ def word_count(text: Column) -> Column:
     return F.size(words_of(text)).cast("long")
 
 
+def sampled(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """About ``most`` rows, chosen by a hash of ``key``; all where there are no more. Never over a tenth more."""
+    share = most / max(rows.count(), most)
+    return rows.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30)) + 1).limit(most + most // 10)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once below ``spark.checkpoint.dir`` and return it read back.
 

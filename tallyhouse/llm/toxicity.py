@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.shared import sampled
+
 #: Lengths of the n-grams, hashed into so many vectors of so many dimensions.
 NGRAMS, BUCKETS, DIMENSIONS = (3, 4, 5), 1 << 17, 8
 
@@ -115,9 +117,8 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic", key: st
     Rows with a NULL label or text are passed over. Without documents of both labels the
     model finds nothing toxic.
     """
-    usable = labelled.where(F.col(label).isin(0, 1) & F.col(text).isNotNull() & (F.length(text) <= settings.most_chars))
-    half = lambda value: usable.where(F.col(label) == value).orderBy(F.xxhash64(key), key).select(label, text).limit(settings.most_documents // 2)
-    sample = half(0).unionByName(half(1)).toArrow()
+    half = lambda value: sampled(labelled.where(F.col(label) == value), key, settings.most_documents // 2)
+    sample = half(0).unionByName(half(1)).where(F.length(text) <= settings.most_chars).select(label, text).toArrow()
     toxic = sample.column(0).to_numpy().astype(int)
     number: dict[str, int] = {}
     documents = [
