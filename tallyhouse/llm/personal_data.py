@@ -30,11 +30,11 @@ IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?+[0-9]){13,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
-#: A word with a digit or an at sign.
-LIKELY = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
+#: A word with a digit or an at sign, from there on.
+LIKELY = r"[0-9@][^\x20\x09-\x0D]*+"
 
-#: The last word of a text that ends in white space, looked for in so many last characters.
-LAST_WORD, CONTEXT_CHARS = r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]+$", 48
+#: The last whole word of a text, what follows it without a blank, and how far back they are looked for.
+LAST_WORD, REST, CONTEXT_CHARS = r"([^\x20\x09-\x0D]++)[\x20\x09-\x0D]++[^\x20\x09-\x0D]*+$", r"[^\x20\x09-\x0D]*+$", 48
 
 
 #: Matches placed in a text at a time.
@@ -51,15 +51,22 @@ class Bootstrap:
     least: float = 0.8
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """All matches with ``start`` and ``end`` in code points, the ``match`` and the word ``before`` it."""
+def _matches(text: Column, pattern: str, whole_words: bool = False) -> Column:
+    """All matches with ``start`` and ``end`` in code points, the ``match`` and the word ``before`` it.
+
+    With ``whole_words`` a match begins where its word does.
+    """
     none = F.array().cast("array<struct<start:int,end:int,match:string,before:string>>")
 
     def step(state: Column, x: Column) -> Column:
         start = state["at"] + F.length(x["gap"])
         end = start + F.length(x["match"])
-        word = F.lower(F.regexp_extract(F.right(x["gap"], F.lit(CONTEXT_CHARS)), LAST_WORD, 1))
-        item = F.struct(start.alias("start"), end.alias("end"), x["match"].alias("match"), word.alias("before"))
+        near = F.right(x["gap"], F.lit(CONTEXT_CHARS))
+        rest = F.regexp_extract(near, REST, 0) if whole_words else F.lit("")
+        item = F.struct(
+            (start - F.length(rest)).alias("start"), end.alias("end"), F.concat(rest, x["match"]).alias("match"),
+            F.lower(F.regexp_extract(near, LAST_WORD, 1)).alias("before"),
+        )
         return F.struct(end.alias("at"), F.concat(state["all"], F.array(item)).alias("all"))
 
     def moved(items: Column, by: Column) -> Column:
@@ -171,7 +178,7 @@ def find(
         docs.select(
             F.struct(*carry).alias("row"), F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("content"),
             _seeds(content).alias("seeds"),
-            F.when(content.rlike("[0-9@]"), _matches(content, LIKELY)).alias("likely"),
+            F.when(content.rlike("[0-9@]"), _matches(content, LIKELY, whole_words=True)).alias("likely"),
         ),
         "identifiers",
     )

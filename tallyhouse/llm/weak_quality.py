@@ -55,9 +55,8 @@ def votes(text: Column) -> Column:
         return F.array(
             vote(count(r"[#*$%&|<>]"), 0.02, 0.15),
             vote(count("!"), 0.05, 0.25),
-            # Short words in small letters, and words of letters with at most a stop or comma.
+            # Short words in small letters, which any prose has.
             vote(-count(r"(?<![^\s])\p{Ll}{1,3}+(?![^\s])"), -0.1, -0.03),
-            vote(-count(r"(?<![^\s])\p{L}++[.,]?+(?![^\s])"), -0.9, -0.6),
             # A document of n words tends to have about the square root of n different ones at least.
             vote(F.sqrt(n) / F.size(F.array_distinct(words)), 0.5, 1.0),
             vote(F.size(F.filter(words, lambda w, i: w == F.get(words, i - 1))) / n, 0.05, 0.3),
@@ -89,10 +88,19 @@ def chances(combinations: np.ndarray, counts: np.ndarray, rounds: int) -> np.nda
 class Shapes(dict):
     """The feature of each word: its letters, digits and signs, runs shortened, hashed."""
 
+    @staticmethod
+    def _letters(run: str) -> str:
+        return "a" if run.islower() else "A" if run.isupper() and len(run) > 1 else "Aa"
+
     def __missing__(self, word: str) -> int:
-        shape = re.sub(r"\d+", "0", word[:64])
-        shape = re.sub(r"[^\W\d_]+", lambda m: "a" if m[0].islower() else "A" if m[0].isupper() and len(m[0]) > 1 else "Aa", shape)
-        shape = re.sub(r"(\W)\1+", r"\1\1", shape)
+        if word.isalpha():
+            shape = self._letters(word)
+        elif word[-1] in ".," and word[:-1].isalpha():
+            shape = self._letters(word[:-1]) + word[-1]
+        else:
+            shape = re.sub(r"\d+", "0", word[:64])
+            shape = re.sub(r"[^\W\d_]+", lambda m: self._letters(m[0]), shape)
+            shape = re.sub(r"(\W)\1+", r"\1\1", shape)
         feature = zlib.crc32(shape.encode("utf-8", "replace")) % (FEATURES - 1)
         if len(self) < CACHED_WORDS:
             self[word] = feature
