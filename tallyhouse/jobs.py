@@ -263,8 +263,24 @@ def quality_report(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, export_dir: str) -> DataFrame:
-    """All seven checks; raises naming every failing check, else returns the report."""
-    return quality.quality_gate(spark, _mart(spark, export_dir))
+    """All seven checks on the stored mart; raises naming every failing check, else returns the report.
+
+    The mart is only built, by a full refresh, where none is stored from these exports.
+    """
+    wh = Warehouse(spark)
+    if warehouse.refreshed_from(wh, export_dir):
+        warehouse.reopen_stored(wh)
+    else:
+        warehouse.full_refresh(wh, export_dir)
+    return quality.quality_gate(spark, warehouse.stored_mart(wh))
+
+
+def reopen_stored_warehouse(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Make what an earlier session stored available by name; stores it first where nothing is."""
+    wh = Warehouse(spark)
+    if warehouse.refreshed_from(wh, export_dir):
+        return warehouse.reopen_stored(wh)
+    return warehouse.full_refresh(wh, export_dir)
 
 
 # -- warehouse refresh ---------------------------------------------------------------
@@ -275,26 +291,23 @@ def stage_all_sources(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def transform_dimensions(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Rebuild the dimensions from staging (staging the three exports they read first)."""
+    """Rebuild the dimensions from staging (staging the exports they read where they are not)."""
     wh = Warehouse(spark)
-    for name in ("users", "products", "distribution_centers"):
-        warehouse.stage_one(wh, export_dir, name)
+    warehouse.stage_absent(wh, export_dir, ["users", "products", "distribution_centers"])
     return warehouse.transform_dimensions(wh)
 
 
 def transform_facts(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Rebuild the facts from staging (staging the two exports they read first)."""
+    """Rebuild the facts from staging (staging the exports they read where they are not)."""
     wh = Warehouse(spark)
-    for name in ("orders", "order_items"):
-        warehouse.stage_one(wh, export_dir, name)
+    warehouse.stage_absent(wh, export_dir, ["orders", "order_items"])
     return warehouse.transform_facts(wh)
 
 
 def transform_all(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Dimensions, facts and views over staging (staging the five model exports first)."""
+    """Dimensions, facts and views over staging (staging the exports they read where they are not)."""
     wh = Warehouse(spark)
-    for name in ("users", "products", "distribution_centers", "orders", "order_items"):
-        warehouse.stage_one(wh, export_dir, name)
+    warehouse.stage_absent(wh, export_dir, ["users", "products", "distribution_centers", "orders", "order_items"])
     return warehouse.transform_all(wh)
 
 

@@ -1,18 +1,13 @@
 """Joins used by the models and checks.
 
-Dimension lookups broadcast the dimension only when a row bound proves it is
-small; beyond that bound the join stays a shuffle join and adaptive execution
-splits skewed partitions (a best-selling product can carry a large share of all
-order lines).
+Dimension lookups carry no hint: adaptive execution broadcasts a side it has measured
+to be small and splits skewed partitions otherwise (a best-selling product can carry a
+large share of all order lines).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest dimension, in rows, that is shipped whole to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def keep_with_parent(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
@@ -25,22 +20,6 @@ def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return child.join(parent.select(key), on=key, how="left_anti")
 
 
-def join_dimension(
-    fact: DataFrame,
-    dimension: DataFrame,
-    key: str,
-    how: str = "left",
-    row_bound: int | None = None,
-    row_limit: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Look up ``dimension`` attributes for each ``fact`` row by an equal ``key``.
-
-    ``row_bound`` is an upper bound on the dimension's rows, such as the row
-    count of the export it was deduplicated from. Only a bound at or below
-    ``row_limit`` makes the dimension a broadcast; without one Spark chooses,
-    and adaptive execution still converts the join at run time when the
-    measured shuffle output is small.
-    """
-    if row_bound is not None and row_bound <= row_limit:
-        dimension = F.broadcast(dimension)
+def join_dimension(fact: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Look up ``dimension`` attributes for each ``fact`` row by an equal ``key``."""
     return fact.join(dimension, on=key, how=how)

@@ -1,11 +1,4 @@
-"""Approximate distinct counts with an exact fallback for small groups.
-
-A HyperLogLog++ sketch with 1% relative standard deviation is far inside a
-5% tolerance for large groups, but in a group of a few dozen values a single
-register collision already moves the estimate by more than 5%. Groups whose
-estimate is below ``exact_below`` are therefore recounted exactly; those
-groups are small by definition, so the extra pass moves little data.
-"""
+"""Approximate distinct counts by one mergeable sketch per group."""
 
 from __future__ import annotations
 
@@ -14,31 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SKETCH_RSD = 0.01
-EXACT_BELOW = 1000
+# Base-two logarithm of the sketch size; 14 gives a standard error under 1%.
+SKETCH_LOG_SIZE = 14
 
 
 def approx_distinct_per_group(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    alias: str,
-    rsd: float = SKETCH_RSD,
-    exact_below: int = EXACT_BELOW,
+    df: DataFrame, keys: Sequence[str], value: str, alias: str, log_size: int = SKETCH_LOG_SIZE
 ) -> DataFrame:
-    """Per group of ``keys``: estimated distinct non-NULL ``value`` count as DOUBLE."""
-    keys = list(keys)
-    estimates = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("__estimate"))
-    small = estimates.where(F.col("__estimate") < exact_below).select(*keys)
-    exact = (
-        df.join(small, on=keys, how="left_semi")
-        .groupBy(*keys)
-        .agg(F.count_distinct(value).alias("__exact"))
-    )
-    # Group keys may be NULL; join them null-safely.
-    condition = [estimates[k].eqNullSafe(exact[k]) for k in keys]
-    joined = estimates.join(exact, on=condition, how="left")
-    return joined.select(
-        *[estimates[k] for k in keys],
-        F.coalesce(F.col("__exact"), F.col("__estimate")).cast("double").alias(alias),
-    )
+    """Per group of ``keys``: estimated distinct non-NULL ``value`` count as DOUBLE, 0 where there is none."""
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(value, F.lit(log_size)))
+    return df.groupBy(*keys).agg(F.coalesce(estimate, F.lit(0)).cast("double").alias(alias))

@@ -59,7 +59,7 @@ def daily_revenue_by_distribution_center(mart: Mart) -> DataFrame:
         money_sum("line_revenue").alias("revenue"),
     )
     centers = mart.dim_distribution_centers.select("distribution_center_id", "center_name")
-    named = join_dimension(totals, centers, "distribution_center_id", "left", row_bound=mart.center_rows)
+    named = join_dimension(totals, centers, "distribution_center_id", "left")
     return named.select(
         "order_date", "distribution_center_id", "center_name", "units_sold", "order_volume", "revenue"
     )
@@ -150,7 +150,7 @@ def top_products_by_revenue(mart: Mart, n: int = 10) -> DataFrame:
     order = [F.col("exact_revenue").desc_nulls_last(), F.col("product_id").asc_nulls_last()]
     top = totals.orderBy(*order).limit(n)
     names = mart.dim_products.select("product_id", "product_name")
-    named = join_dimension(top, names, "product_id", "left", row_bound=mart.product_rows)
+    named = join_dimension(top, names, "product_id", "left")
     # At most n rows remain, so one ordered window over them is cheap.
     ranked = named.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select(

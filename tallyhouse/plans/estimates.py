@@ -1,8 +1,7 @@
 """Approximate sales figures for dashboards that accept a small, bounded error.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``) with a
-1% relative standard deviation, well inside a 5% tolerance, and recount the
-small groups exactly (see ``tallyhouse.operators.sketches``); quantiles use the
+Distinct counts use HyperLogLog sketches with a standard error under 1%, well inside
+a 5% tolerance (see ``tallyhouse.operators.sketches``); quantiles use the
 Greenwald-Khanna summary of ``percentile_approx``, whose rank error is
 1/accuracy of the group size. Both are mergeable sketches: each task builds a
 partial sketch and only the sketches are shuffled, so the cost does not grow
@@ -18,7 +17,6 @@ from tallyhouse.operators.sketches import approx_distinct_per_group
 from tallyhouse.plans.models import Mart
 from tallyhouse.plans.sales import dated, sales_lines, sold_lines
 
-DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 QUANTILES = [0.5, 0.9, 0.99]
 
@@ -26,13 +24,13 @@ QUANTILES = [0.5, 0.9, 0.99]
 def approx_daily_order_volume(mart: Mart) -> DataFrame:
     """Per order day with a sold line: estimated distinct orders."""
     lines = dated(sold_lines(mart))
-    return approx_distinct_per_group(lines, ["order_date"], "order_id", "approx_order_volume", DISTINCT_RSD)
+    return approx_distinct_per_group(lines, ["order_date"], "order_id", "approx_order_volume")
 
 
 def approx_daily_active_buyers(mart: Mart) -> DataFrame:
     """Per order day with a sold line: estimated distinct non-NULL buyers (0 when none)."""
     lines = dated(sold_lines(mart))
-    return approx_distinct_per_group(lines, ["order_date"], "user_id", "approx_buyers", DISTINCT_RSD)
+    return approx_distinct_per_group(lines, ["order_date"], "user_id", "approx_buyers")
 
 
 def approx_sale_price_quantiles(mart: Mart) -> DataFrame:
@@ -53,15 +51,11 @@ def approx_sale_price_quantiles(mart: Mart) -> DataFrame:
 def approx_top_products(mart: Mart, min_share: float = 0.01) -> DataFrame:
     """Products holding at least ``min_share`` of all sold lines, with their share.
 
-    Lines are counted per product with map-side pre-aggregation; the total is
-    one number fetched first, then the per-product counts are filtered against
-    it. The shares are exact, which is within any tolerance asked of an
-    estimate, and no product below ``min_share`` is reported.
+    Lines are counted per product with map-side pre-aggregation, and the total is
+    the sum of these counts. The shares are exact, which is within any tolerance asked
+    of an estimate.
     """
-    lines = sold_lines(mart)
-    total = lines.count()
-    per_product = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines"))
-    if total == 0:
-        return per_product.select("product_id", F.lit(0.0).alias("approx_share")).limit(0)
-    share = F.col("lines").cast("double") / F.lit(float(total))
-    return per_product.where(share >= min_share).select("product_id", share.alias("approx_share"))
+    per_product = sold_lines(mart).groupBy("product_id").agg(F.count(F.lit(1)).alias("lines"))
+    total = per_product.agg(F.sum("lines").cast("double").alias("all_lines"))
+    share = F.col("lines") / F.col("all_lines")
+    return per_product.join(total, share >= min_share).select("product_id", share.alias("approx_share"))

@@ -171,14 +171,11 @@ class Mart:
 
     Each table may be given as a DataFrame or as a function that builds one;
     a function runs on first use only, so a query that reads two tables does
-    not plan the other three. ``product_rows`` and ``center_rows`` are upper
-    bounds on the rows of the two small dimensions; joins use them to decide
-    whether a broadcast is safe.
+    not plan the other three.
     """
 
     def __init__(self, dim_users=None, dim_products=None, dim_distribution_centers=None,
-                 fact_orders=None, fact_order_items=None,
-                 product_rows: int | None = None, center_rows: int | None = None):
+                 fact_orders=None, fact_order_items=None):
         self._tables = {
             "dim_users": dim_users,
             "dim_products": dim_products,
@@ -186,8 +183,6 @@ class Mart:
             "fact_orders": fact_orders,
             "fact_order_items": fact_order_items,
         }
-        self.product_rows = product_rows
-        self.center_rows = center_rows
 
     def _table(self, name: str) -> DataFrame:
         table = self._tables[name]
@@ -203,27 +198,19 @@ class Mart:
     fact_order_items = property(lambda self: self._table("fact_order_items"))
 
     def replace(self, **changes) -> "Mart":
-        """A copy with some tables (or bounds) replaced."""
-        parts = {**self._tables, "product_rows": self.product_rows, "center_rows": self.center_rows}
+        """A copy with some tables replaced."""
+        parts = dict(self._tables)
         parts.update(changes)
         return Mart(**parts)
 
 
-def build_mart(exports, measure_dimensions: bool = False) -> Mart:
-    """Build all five models from an ``Exports`` folder without writing anything.
-
-    With ``measure_dimensions`` the product and center exports are counted
-    first (an extra job each) and the counts bound the dimension sizes for
-    broadcast decisions; without it adaptive execution decides at run time
-    from the measured size of each join side.
-    """
+def build_mart(exports) -> Mart:
+    """Build all five models from an ``Exports`` folder without writing anything."""
     mart = Mart(
         dim_users=lambda: dim_users(exports.typed("users")),
         dim_products=lambda: dim_products(exports.typed("products")),
         dim_distribution_centers=lambda: dim_distribution_centers(exports.typed("distribution_centers")),
         fact_orders=lambda: fact_orders(exports.typed("orders")),
         fact_order_items=lambda: fact_order_items(exports.typed("order_items"), mart.fact_orders),
-        product_rows=exports.row_count("products") if measure_dimensions else None,
-        center_rows=exports.row_count("distribution_centers") if measure_dimensions else None,
     )
     return mart

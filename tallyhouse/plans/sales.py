@@ -61,7 +61,7 @@ def sold_lines(mart: Mart) -> DataFrame:
 def with_product(lines: DataFrame, mart: Mart, *attributes: str) -> DataFrame:
     """Add product attributes by ``product_id``; NULL when the product is missing."""
     products = mart.dim_products.select("product_id", *attributes)
-    return join_dimension(lines, products, "product_id", "left", row_bound=mart.product_rows)
+    return join_dimension(lines, products, "product_id", "left")
 
 
 def sales_lines(mart: Mart) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.plans import models
 from tallyhouse.plans.models import Mart
 from tallyhouse.plans.views import VIEW_NAMES, view_sql
-from tallyhouse.sources.catalog import Warehouse, counts_frame, publish_view, replace_table
+from tallyhouse.sources.catalog import Warehouse, counts_frame, publish_view, record_source, reopen, replace_table, source_of
 from tallyhouse.sources.exports import EXPORT_OF_STAGING, RAW_SCHEMAS, conform, missing_exports, read_export
 
 STAGING_NAMES = list(EXPORT_OF_STAGING)
@@ -41,6 +41,8 @@ def _run_concurrently(tasks: list[tuple[str, Callable[[], int]]]) -> list[tuple[
     with ThreadPoolExecutor(max_workers=min(MAX_CONCURRENT_WRITES, len(tasks))) as pool:
         futures = [(name, pool.submit(task)) for name, task in tasks]
         return [(name, future.result()) for name, future in futures]
+# Under this name the mart notes which exports the last full refresh read.
+REFRESHED = "full_refresh"
 DIMENSIONS = ["dim_users", "dim_products", "dim_distribution_centers"]
 FACTS = ["fact_orders", "fact_order_items"]
 
@@ -55,7 +57,9 @@ def stage_one(warehouse: Warehouse, export_dir: str, name: str, fmt: str = "parq
         raise FileNotFoundError(f"missing export: {export}")
     warehouse.ensure_databases()
     raw = read_export(warehouse.spark, export_dir, export, fmt)
-    return replace_table(raw, warehouse.staging_name(name))
+    rows = replace_table(raw, warehouse.staging_name(name))
+    record_source(warehouse.spark, warehouse.staging_name(name), export_dir)
+    return rows
 
 
 def stage_single_source(warehouse: Warehouse, export_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -85,17 +89,13 @@ def staged(warehouse: Warehouse, name: str) -> DataFrame:
 
 
 def stored_mart(warehouse: Warehouse) -> Mart:
-    """The five stored mart tables; dimension row bounds come from file footers."""
-    products = warehouse.mart("dim_products")
-    centers = warehouse.mart("dim_distribution_centers")
+    """The five stored mart tables."""
     return Mart(
         dim_users=warehouse.mart("dim_users"),
-        dim_products=products,
-        dim_distribution_centers=centers,
+        dim_products=warehouse.mart("dim_products"),
+        dim_distribution_centers=warehouse.mart("dim_distribution_centers"),
         fact_orders=warehouse.mart("fact_orders"),
         fact_order_items=warehouse.mart("fact_order_items"),
-        product_rows=products.count(),
-        center_rows=centers.count(),
     )
 
 
@@ -132,6 +132,29 @@ def publish_metric_views(warehouse: Warehouse) -> DataFrame:
     return counts_frame(warehouse.spark, _run_concurrently(tasks))
 
 
+def stage_absent(warehouse: Warehouse, export_dir: str, names: list[str]) -> None:
+    """Stage those of ``names`` that are not yet staged from ``export_dir``, by this session or an earlier one."""
+    warehouse.ensure_databases()
+    for name in names:
+        table = warehouse.staging_name(name)
+        if source_of(warehouse.spark, table) != export_dir or not reopen(warehouse.spark, table):
+            stage_one(warehouse, export_dir, name)
+
+
+def reopen_stored(warehouse: Warehouse) -> DataFrame:
+    """Make the tables and views an earlier session stored available by name; their rows now.
+
+    Reads no export and writes no table. Raises ``FileNotFoundError`` naming what is not stored.
+    """
+    warehouse.ensure_databases()
+    staging = [(n, warehouse.staging_name(n)) for n in STAGING_NAMES]
+    mart = [(n, warehouse.mart_name(n)) for n in [*DIMENSIONS, *FACTS]]
+    if absent := [name for name, table in [*staging, *mart] if not reopen(warehouse.spark, table)]:
+        raise FileNotFoundError(f"not stored: {', '.join(absent)}")
+    counts = [(name, warehouse.spark.table(table).count()) for name, table in [*staging, *mart]]
+    return _concat([counts_frame(warehouse.spark, counts), publish_metric_views(warehouse)])
+
+
 def transform_all(warehouse: Warehouse) -> DataFrame:
     """Dimensions, facts and views on the current staging tables; no export is read."""
     parts = [transform_dimensions(warehouse), transform_facts(warehouse), publish_metric_views(warehouse)]
@@ -141,9 +164,16 @@ def transform_all(warehouse: Warehouse) -> DataFrame:
 def full_refresh(warehouse: Warehouse, export_dir: str, fmt: str = "parquet") -> DataFrame:
     """Validate and stage all exports, rebuild the mart and publish the views (15 rows)."""
     parts = [stage_all_sources(warehouse, export_dir, fmt), transform_all(warehouse)]
+    record_source(warehouse.spark, warehouse.mart_name(REFRESHED), export_dir)
     return _concat(parts)
 
 
+def refreshed_from(warehouse: Warehouse, export_dir: str) -> bool:
+    """Whether the last full refresh of the stored mart took its data from ``export_dir``."""
+    warehouse.ensure_databases()
+    return source_of(warehouse.spark, warehouse.mart_name(REFRESHED)) == export_dir
+
+
 def _concat(parts: list[DataFrame]) -> DataFrame:
     result = parts[0]
     for part in parts[1:]:

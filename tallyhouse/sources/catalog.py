@@ -1,7 +1,8 @@
 """Warehouse tables and views in the Spark session catalog.
 
-Staging and mart tables are managed Parquet tables under the session's
-warehouse location (``spark.sql.warehouse.dir``), one database per layer.
+Staging and mart tables are Parquet tables under the session's warehouse location
+(``spark.sql.warehouse.dir``), one database per layer. Each has a folder of its own that
+outlives the session: a later session can replace it, or ``reopen`` it by name.
 A table is replaced with an overwrite, which is idempotent: rerunning a step
 on unchanged input leaves the same table. Views are stored as SQL text over
 the stored tables, so every read reflects the tables as they are then.
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,18 +21,17 @@ from pyspark.sql import functions as F
 class Warehouse:
     """Names the staging and mart databases of one warehouse.
 
-    ``fact_buckets`` is the number of buckets the two facts are stored in,
-    both bucketed by ``order_id``; joins of the stored facts (the published
-    views, the orphan check) then read matching buckets side by side instead
-    of shuffling both tables. Size it so one bucket is a few hundred MB. Set
-    it to 0 when a single order can hold a large share of all items: bucketed
-    joins cannot be split at run time, shuffle joins can.
+    ``fact_buckets`` is the number of buckets the two facts are stored in, both
+    bucketed by ``order_id``; joins of the stored facts then read matching buckets side
+    by side instead of shuffling both tables. By default they are not bucketed: as many
+    tasks write as the data needs, and a join can be split where one order holds a large
+    share of all items.
     """
 
     spark: SparkSession
     staging_db: str = "staging"
     mart_db: str = "mart"
-    fact_buckets: int = 16
+    fact_buckets: int = 0
 
     def ensure_databases(self) -> None:
         for db in (self.staging_db, self.mart_db):
@@ -72,10 +73,50 @@ def replace_table(
             .bucketBy(buckets, bucket_by)
             .sortBy(bucket_by)
         )
-    writer.saveAsTable(qualified_name)
+    writer.option("path", table_folder(df.sparkSession, qualified_name)).saveAsTable(qualified_name)
     return int(observation.get["rows"])
 
 
+def table_folder(spark: SparkSession, qualified_name: str) -> str:
+    """Where a table's files lie: a folder of its name in its database's folder."""
+    database, name = qualified_name.replace("`", "").split(".")
+    return f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{name}"
+
+
+def reopen(spark: SparkSession, qualified_name: str) -> bool:
+    """Make a table that an earlier session stored available by name; False if there is none."""
+    if spark.catalog.tableExists(qualified_name):
+        return True
+    folder = table_folder(spark, qualified_name)
+    try:
+        spark.read.parquet(folder)
+    except AnalysisException:
+        return False
+    spark.catalog.createTable(qualified_name, path=folder, source="parquet")
+    if any(column.isPartition for column in spark.catalog.listColumns(qualified_name)):
+        spark.catalog.recoverPartitions(qualified_name)
+    return True
+
+
+def record_source(spark: SparkSession, qualified_name: str, export_dir: str) -> None:
+    """Note beside a database's tables which folder of exports ``qualified_name`` was built from."""
+    note = spark.createDataFrame([(export_dir,)], "export_dir string").coalesce(1)
+    note.write.mode("overwrite").parquet(_source_folder(spark, qualified_name))
+
+
+def source_of(spark: SparkSession, qualified_name: str) -> str | None:
+    """The folder of exports that a stored table was built from, if it is known."""
+    try:
+        return spark.read.parquet(_source_folder(spark, qualified_name)).first()["export_dir"]
+    except AnalysisException:
+        return None
+
+
+def _source_folder(spark: SparkSession, qualified_name: str) -> str:
+    database, _, name = table_folder(spark, qualified_name).rpartition("/")
+    return f"{database}/_sources/{name}"
+
+
 def publish_view(spark: SparkSession, qualified_name: str, select_sql: str) -> None:
     """Define or replace a view named ``qualified_name`` as the query ``select_sql``."""
     spark.sql(f"CREATE OR REPLACE VIEW {qualified_name} AS {select_sql}")

@@ -8,19 +8,17 @@ merged by
 
 1. computing the new winners of every range the batch touches (the range's
    current rows ranked together with the batch rows),
-2. writing them to a staging folder of that batch, and
-3. replacing exactly those ranges in the state with a dynamic partition
-   overwrite, then recording the batch in the commit log.
+2. writing them to a new folder of that batch, and
+3. recording in the commit log that these ranges now lie there.
 
 Work per batch is proportional to the touched ranges, not to the whole state.
-Every step is repeatable: a batch replayed after a failure ranks the same rows
-again (rows already merged win or lose exactly as before), so the state ends
-the same.
+Nothing that readers use is ever overwritten: a batch that stops half-way has
+committed nothing, and applying it again starts from the same rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -51,56 +49,60 @@ class KeyedState:
         self.schema = schema
         self.key, self.ts, self.tiebreak = key, ts, list(tiebreak)
         self.bucket_width = bucket_width
-        self._last: int | None = None
-
-    @property
-    def _data(self) -> str:
-        return f"{self.location}/data"
+        self._last = -1
+        self._current: dict[int | None, int] | None = None
 
     def _bucket(self, df: DataFrame) -> DataFrame:
         return df.withColumn(BUCKET, F.floor(F.col(self.key) / F.lit(self.bucket_width)).cast("bigint"))
 
-    def last_committed(self) -> int:
-        """The last merged batch, or -1; read from the commit log once, then tracked."""
-        if self._last is None:
+    def _commits(self) -> dict[int | None, int]:
+        """Per key range, the batch that last wrote it; read from the commit log once, then tracked."""
+        if self._current is None:
             try:
-                latest = self.spark.read.parquet(f"{self.location}/_commits").agg(F.max("batch")).first()[0]
+                log = self.spark.read.parquet(f"{self.location}/_commits")
+                rows = log.groupBy(BUCKET).agg(F.max("batch").alias("batch")).collect()
             except AnalysisException:
-                latest = None
-            self._last = -1 if latest is None else int(latest)
+                rows = []
+            self._current = {row[BUCKET]: row["batch"] for row in rows}
+            self._last = max(self._current.values(), default=-1)
+        return self._current
+
+    def last_committed(self) -> int:
+        """The last merged batch, or -1."""
+        self._commits()
         return self._last
 
-    def _stored(self) -> DataFrame:
-        bucketed = T.StructType([*self.schema.fields, T.StructField(BUCKET, T.LongType())])
-        if self.last_committed() < 0:
-            return self.spark.createDataFrame([], bucketed)
-        return self.spark.read.schema(bucketed).parquet(self._data)
+    def _folder(self, bucket: int | None, batch: int) -> str:
+        value = "__HIVE_DEFAULT_PARTITION__" if bucket is None else bucket
+        return f"{self.location}/data/batch={batch:08d}/{BUCKET}={value}"
+
+    def _stored(self, buckets: Iterable[int | None]) -> DataFrame:
+        """The current rows of the given key ranges; only their folders are read."""
+        current = self._commits()
+        folders = [self._folder(bucket, current[bucket]) for bucket in buckets if bucket in current]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def read(self) -> DataFrame:
         """The current winning row of every key."""
-        return self._stored().drop(BUCKET)
+        return self._stored(self._commits())
 
     def apply(self, batch: DataFrame, batch_id: int) -> bool:
         """Merge ``batch`` as number ``batch_id``; a batch already merged is skipped."""
         if batch_id <= self.last_committed():
             return False
-        incoming = self._bucket(batch.select(*self.schema.fieldNames()))
-        touched = incoming.select(BUCKET).distinct()
-        stored = self._stored()
-        current = stored.join(touched, stored[BUCKET].eqNullSafe(touched[BUCKET]), "left_semi")
-        winners = keep_latest(current.unionByName(incoming), self.key, self.ts, self.tiebreak)
-        staging = f"{self.location}/staging/batch={batch_id:08d}"
-        winners.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-        staged = self.spark.read.schema(self._stored().schema).parquet(staging)
-        (
-            staged.select(*self.schema.fieldNames(), BUCKET)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self._data)
-        )
-        self.spark.createDataFrame([(batch_id,)], "batch bigint").write.mode("append").parquet(
-            f"{self.location}/_commits"
+        incoming = batch.select(*self.schema.fieldNames())
+        # One value per key range of the batch, a few dozen bytes each.
+        touched = [row[BUCKET] for row in self._bucket(incoming).select(BUCKET).distinct().collect()]
+        winners = keep_latest(self._stored(touched).unionByName(incoming), self.key, self.ts, self.tiebreak)
+        self._bucket(winners).write.mode("overwrite").partitionBy(BUCKET).parquet(
+            f"{self.location}/data/batch={batch_id:08d}"
         )
+        if touched:
+            entries = [(bucket, batch_id) for bucket in touched]
+            log = self.spark.createDataFrame(entries, f"{BUCKET} bigint, batch bigint")
+            log.coalesce(1).write.mode("append").parquet(f"{self.location}/_commits")
+        self._current |= dict.fromkeys(touched, batch_id)
         self._last = batch_id
         return True

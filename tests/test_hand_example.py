@@ -71,8 +71,6 @@ def mart(spark):
         dim_distribution_centers=models.dim_distribution_centers(_frame(spark, "distribution_centers", [])),
         fact_orders=fact_orders,
         fact_order_items=models.fact_order_items(items, fact_orders),
-        product_rows=3,
-        center_rows=0,
     )
 
 

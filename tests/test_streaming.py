@@ -117,11 +117,29 @@ def test_replaying_a_batch_after_a_lost_commit_record_changes_nothing(spark):
     location = os.path.join(tempfile.mkdtemp(prefix="run-"), "state")
     schema = RAW_SCHEMAS["orders"]
     state = KeyedState(spark, location, schema, "order_id", "created_at", models.ORDER_TIEBREAK, bucket_width=2)
+    replay = KeyedState(spark, location, schema, "order_id", "created_at", models.ORDER_TIEBREAK, bucket_width=2)
     for batch_id, rows in enumerate(ORDER_FILES):
+        if batch_id == 2:
+            # As if the job stopped after writing batch 2 but before recording it.
+            assert replay.last_committed() == 1
         state.apply(spark.createDataFrame(rows, schema), batch_id)
     before = _sorted(state.read())
-    # As if the job stopped after writing batch 2 but before recording it.
-    replay = KeyedState(spark, location, schema, "order_id", "created_at", models.ORDER_TIEBREAK, bucket_width=2)
-    replay._last = 1
     assert replay.apply(spark.createDataFrame(ORDER_FILES[2], schema), 2)
     assert _sorted(replay.read()) == before
+
+
+def test_a_batch_that_stopped_before_its_commit_loses_no_row(spark):
+    location = os.path.join(tempfile.mkdtemp(prefix="run-"), "state")
+    schema = RAW_SCHEMAS["orders"]
+    new = lambda: KeyedState(spark, location, schema, "order_id", "created_at", models.ORDER_TIEBREAK, bucket_width=2)
+    state = new()
+    state.apply(spark.createDataFrame(ORDER_FILES[0], schema), 0)
+    before = _sorted(state.read())
+    # A stopped job can leave any part of its batch's folder behind.
+    spark.createDataFrame(ORDER_FILES[1][:1], schema).write.parquet(f"{location}/data/batch=00000001/bucket=0")
+    assert _sorted(new().read()) == before
+    again, whole = new(), KeyedState(spark, location + "-whole", schema, "order_id", "created_at", models.ORDER_TIEBREAK, bucket_width=2)
+    again.apply(spark.createDataFrame(ORDER_FILES[1], schema), 1)
+    for i in (0, 1):
+        whole.apply(spark.createDataFrame(ORDER_FILES[i], schema), i)
+    assert _sorted(again.read()) == _sorted(whole.read())
