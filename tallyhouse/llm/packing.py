@@ -72,9 +72,13 @@ class WordIds(dict):
             self._older = dict(self)
             self.clear()
         new = {w: _parts(w) for w in set().union(*split) if len(w) <= CACHED_CHARS and w not in self and w not in self._older}
-        stems = [w for w in set().union(*new.values()) if w not in self]
-        if stems:
-            found = self._encode(stems, is_pretokenized=True, add_special_tokens=False)
+        unknown = {w for w in set().union(*new.values()) if w not in self}
+        plain = [w for w in unknown if w.isalpha()]
+        # Words of letters alone stay whole in a running text, which is the fastest to tokenize.
+        for stems, text in ((plain, " ".join(plain)), (list(unknown.difference(plain)), None)):
+            if not stems:
+                continue
+            found = self._encode(stems if text is None else text, is_pretokenized=text is None, add_special_tokens=False)
             ids = np.array(found.ids, "<u4")
             ends = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(stems) + 1))
             self.update((w, ids[a:b].tobytes()) for w, a, b in zip(stems, ends, ends[1:]))
@@ -170,11 +174,11 @@ class OpenSequences:
             space, sequence = self.tokens, self.made
             self.made += 1
         if left := space - length:
-            if self.open >= self.most:
-                self._take((self.spaces & -self.spaces).bit_length() - 1)
             self.by_space[left].append(sequence)
             self.spaces |= 1 << left
             self.open += 1
+            if self.open > self.most:
+                self._take((self.spaces & -self.spaces).bit_length() - 1)
         return sequence, self.tokens - space
 
 

@@ -58,7 +58,7 @@ def votes(text: Column) -> Column:
             # Short words in small letters, which any prose has.
             vote(-count(r"(?<![^\s])\p{Ll}{1,3}+(?![^\s])"), -0.1, -0.03),
             # A document of n words tends to have about the square root of n different ones at least.
-            vote(F.sqrt(n) / F.size(F.array_distinct(words)), 0.5, 1.0),
+            vote(F.sqrt(n) / F.greatest(F.size(F.array_distinct(words)), F.lit(1)), 0.5, 1.0),
             vote(F.size(F.filter(words, lambda w, i: w == F.get(words, i - 1))) / n, 0.05, 0.3),
         )
 
