@@ -30,7 +30,7 @@ def test_deduplication_limits_ranks_before_the_shuffle(spark, capsys):
 
 
 def test_views_join_bucketed_facts_without_a_shuffle(spark, capsys):
-    wh = Warehouse(spark, staging_db="plan_staging", mart_db="plan_mart")
+    wh = Warehouse(spark, staging_db="plan_staging", mart_db="plan_mart", fact_buckets=4)
     warehouse.full_refresh(wh, data_dir("sf0.001"))
     plan = _plan(wh.mart("daily_summary_metrics"), capsys)
     assert "Bucketed: true" in plan
