@@ -285,9 +285,11 @@ def reopen_stored_warehouse(spark: SparkSession, export_dir: str) -> DataFrame:
 
 # -- warehouse refresh ---------------------------------------------------------------
 
-def stage_all_sources(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Validate and stage all seven exports; rows staged per table."""
-    return warehouse.stage_all_sources(Warehouse(spark), export_dir)
+def stage_all_sources(
+    spark: SparkSession, export_dir: str, fmt: str = "parquet", csv_multiline: bool = True
+) -> DataFrame:
+    """Validate and stage all seven exports (``fmt`` parquet or csv); rows staged per table."""
+    return warehouse.stage_all_sources(Warehouse(spark), export_dir, fmt, csv_multiline)
 
 
 def transform_dimensions(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -325,9 +327,15 @@ def publish_metric_views(spark: SparkSession, export_dir: str) -> DataFrame:
     return warehouse.publish_metric_views(wh)
 
 
-def full_refresh(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Validate, stage, rebuild and publish everything; fifteen (table_name, row_count) rows."""
-    return warehouse.full_refresh(Warehouse(spark), export_dir)
+def full_refresh(
+    spark: SparkSession, export_dir: str, fmt: str = "parquet", csv_multiline: bool = True
+) -> DataFrame:
+    """Validate, stage, rebuild and publish everything; fifteen (table_name, row_count) rows.
+
+    ``fmt`` is parquet or csv. Turn ``csv_multiline`` off for large CSV files without line
+    ends in quoted fields, so that each is read by many tasks.
+    """
+    return warehouse.full_refresh(Warehouse(spark), export_dir, fmt, csv_multiline)
 
 
 # -- web events, inventory and export monitoring ----------------------------------------

@@ -17,6 +17,7 @@ from tallyhouse.functions import money_sum, sum_money
 from tallyhouse.operators import first_per_group, join_dimension
 from tallyhouse.plans.models import Mart
 from tallyhouse.plans.sales import (
+    category_totals,
     daily_commerce_metrics,
     day_totals,
     dated,
@@ -105,7 +106,7 @@ def monthly_category_revenue(mart: Mart) -> DataFrame:
     """Per calendar month and category: orders, units and revenue."""
     per_order = order_category_totals(mart).withColumn("month", F.trunc("order_date", "month"))
     return per_order.groupBy("month", "category").agg(
-        F.count_distinct("order_id").alias("order_volume"),
+        F.count(F.lit(1)).alias("order_volume"),
         F.sum("units").alias("units_sold"),
         F.sum("revenue").cast("double").alias("revenue"),
     )
@@ -187,13 +188,15 @@ def running_revenue_to_date(mart: Mart) -> DataFrame:
 
 
 def daily_category_rollup(mart: Mart) -> DataFrame:
-    """Sold-line totals per day and category, per day, and in total, tagged by level."""
-    per_order = order_category_totals(mart)
-    rolled = per_order.rollup("order_date", "category").agg(
+    """Sold-line totals per day and category, per day, and in total, tagged by level.
+
+    Only the category rows of each day are rolled up, not the orders.
+    """
+    rolled = category_totals(order_category_totals(mart)).rollup("order_date", "category").agg(
         F.grouping_id().alias("gid"),
-        F.count_distinct("order_id").alias("order_volume"),
-        F.sum("units").alias("units_sold"),
-        F.sum("revenue").cast("double").alias("revenue"),
+        F.when(F.grouping_id() == 0, F.sum("category_order_volume")).otherwise(F.sum("day_orders")).alias("order_volume"),
+        F.sum("units_sold").alias("units_sold"),
+        F.sum("category_revenue").cast("double").alias("revenue"),
     )
     level = (
         F.when(F.col("gid") == 0, F.lit("day_category"))

@@ -172,16 +172,21 @@ class Mart:
     Each table may be given as a DataFrame or as a function that builds one;
     a function runs on first use only, so a query that reads two tables does
     not plan the other three.
+
+    ``current_items`` are the item fact's rows before the check that their order
+    exists. Where the fact is built rather than read, a join with the orders
+    starts from them, as it drops items without an order anyway.
     """
 
     def __init__(self, dim_users=None, dim_products=None, dim_distribution_centers=None,
-                 fact_orders=None, fact_order_items=None):
+                 fact_orders=None, fact_order_items=None, current_items=None):
         self._tables = {
             "dim_users": dim_users,
             "dim_products": dim_products,
             "dim_distribution_centers": dim_distribution_centers,
             "fact_orders": fact_orders,
             "fact_order_items": fact_order_items,
+            "current_items": current_items,
         }
 
     def _table(self, name: str) -> DataFrame:
@@ -197,9 +202,16 @@ class Mart:
     fact_orders = property(lambda self: self._table("fact_orders"))
     fact_order_items = property(lambda self: self._table("fact_order_items"))
 
+    @property
+    def items_to_join(self) -> DataFrame:
+        """The items for an inner join with the orders."""
+        return self.fact_order_items if self._tables["current_items"] is None else self._table("current_items")
+
     def replace(self, **changes) -> "Mart":
         """A copy with some tables replaced."""
         parts = dict(self._tables)
+        if "fact_order_items" in changes:
+            parts["current_items"] = None
         parts.update(changes)
         return Mart(**parts)
 
@@ -212,5 +224,6 @@ def build_mart(exports) -> Mart:
         dim_distribution_centers=lambda: dim_distribution_centers(exports.typed("distribution_centers")),
         fact_orders=lambda: fact_orders(exports.typed("orders")),
         fact_order_items=lambda: fact_order_items(exports.typed("order_items"), mart.fact_orders),
+        current_items=lambda: clean_items(latest_items(exports.typed("order_items"))),
     )
     return mart

@@ -17,13 +17,15 @@ The three daily metrics leave out lines whose order has no date:
 All metrics start from one pre-aggregate at the grain (day, category, order).
 Its grouping keys contain ``order_id``, the key the lines were joined on, so it
 needs no shuffle of its own; every later aggregate moves only partial sums.
+Day totals are added up from the category rows: each order is marked in one of
+its categories, so that the marks of a day count its orders.
 Revenue is summed as exact decimals, so totals and top-category ties do not
 depend on partitioning.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import sum_money
@@ -51,7 +53,7 @@ def sold_order_items(fact_order_items: DataFrame) -> DataFrame:
 
 def sold_lines(mart: Mart) -> DataFrame:
     """Sold items joined to their active order: the order's buyer and date, the item's product and revenue."""
-    items = sold_order_items(mart.fact_order_items).select(
+    items = sold_order_items(mart.items_to_join).select(
         "order_item_id", "order_id", "product_id", "line_revenue"
     )
     orders = active_orders(mart.fact_orders).select("order_id", "user_id", "order_date")
@@ -99,16 +101,22 @@ def order_totals(mart: Mart) -> DataFrame:
 
 
 def category_totals(per_order: DataFrame) -> DataFrame:
-    """Per (order_date, category): distinct orders, units and exact revenue."""
-    return per_order.groupBy("order_date", "category").agg(
+    """Per (order_date, category): distinct orders, units and exact revenue.
+
+    ``day_orders`` counts each order in the first of its categories only, so its
+    sum over a day is the day's number of distinct orders.
+    """
+    place = F.row_number().over(Window.partitionBy("order_date", "order_id").orderBy("category"))
+    return per_order.withColumn("place", place).groupBy("order_date", "category").agg(
         F.count(F.lit(1)).alias("category_order_volume"),
+        F.count_if(F.col("place") == 1).alias("day_orders"),
         F.sum("units").alias("units_sold"),
         F.sum("revenue").alias("category_revenue"),
     )
 
 
 def day_totals(per_order: DataFrame) -> DataFrame:
-    """Per order_date: distinct orders and exact revenue, from either pre-aggregate."""
+    """Per order_date: distinct orders and exact revenue."""
     return per_order.groupBy("order_date").agg(
         F.count_distinct("order_id").alias("daily_order_volume"),
         F.sum("revenue").alias("daily_revenue"),
@@ -120,16 +128,15 @@ def daily_commerce_metrics(mart: Mart) -> DataFrame:
 
     Sorted by order_date, then category revenue descending (category breaks ties).
     """
-    per_order = order_category_totals(mart)
-    metrics = category_totals(per_order).join(day_totals(per_order), on="order_date", how="inner")
-    return metrics.select(
+    day = Window.partitionBy("order_date")
+    return category_totals(order_category_totals(mart)).select(
         "order_date",
         "category",
         "category_order_volume",
         "units_sold",
         F.col("category_revenue").cast("double").alias("category_revenue"),
-        "daily_order_volume",
-        F.col("daily_revenue").cast("double").alias("daily_revenue"),
+        F.sum("day_orders").over(day).alias("daily_order_volume"),
+        F.sum("category_revenue").over(day).cast("double").alias("daily_revenue"),
     ).orderBy(
         F.col("order_date").asc_nulls_last(),
         F.col("category_revenue").desc_nulls_last(),

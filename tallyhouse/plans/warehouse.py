@@ -41,13 +41,17 @@ def _run_concurrently(tasks: list[tuple[str, Callable[[], int]]]) -> list[tuple[
     with ThreadPoolExecutor(max_workers=min(MAX_CONCURRENT_WRITES, len(tasks))) as pool:
         futures = [(name, pool.submit(task)) for name, task in tasks]
         return [(name, future.result()) for name, future in futures]
+
+
 # Under this name the mart notes which exports the last full refresh read.
 REFRESHED = "full_refresh"
 DIMENSIONS = ["dim_users", "dim_products", "dim_distribution_centers"]
 FACTS = ["fact_orders", "fact_order_items"]
 
 
-def stage_one(warehouse: Warehouse, export_dir: str, name: str, fmt: str = "parquet") -> int:
+def stage_one(
+    warehouse: Warehouse, export_dir: str, name: str, fmt: str = "parquet", csv_multiline: bool = True
+) -> int:
     """Replace staging table ``name`` with every row and column of its export."""
     if name not in EXPORT_OF_STAGING:
         raise ValueError(f"unknown table name: {name!r}; expected one of {', '.join(STAGING_NAMES)}")
@@ -56,7 +60,7 @@ def stage_one(warehouse: Warehouse, export_dir: str, name: str, fmt: str = "parq
     if missing:
         raise FileNotFoundError(f"missing export: {export}")
     warehouse.ensure_databases()
-    raw = read_export(warehouse.spark, export_dir, export, fmt)
+    raw = read_export(warehouse.spark, export_dir, export, fmt, csv_multiline)
     rows = replace_table(raw, warehouse.staging_name(name))
     record_source(warehouse.spark, warehouse.staging_name(name), export_dir)
     return rows
@@ -75,11 +79,15 @@ def validate_inputs(spark: SparkSession, export_dir: str, fmt: str = "parquet")
         raise FileNotFoundError(f"missing exports: {', '.join(missing)}")
 
 
-def stage_all_sources(warehouse: Warehouse, export_dir: str, fmt: str = "parquet") -> DataFrame:
+def stage_all_sources(
+    warehouse: Warehouse, export_dir: str, fmt: str = "parquet", csv_multiline: bool = True
+) -> DataFrame:
     """Validate all seven exports, then stage each one; rows staged per table."""
     validate_inputs(warehouse.spark, export_dir, fmt)
     warehouse.ensure_databases()
-    tasks = [(name, lambda name=name: stage_one(warehouse, export_dir, name, fmt)) for name in STAGING_NAMES]
+    tasks = [
+        (name, lambda name=name: stage_one(warehouse, export_dir, name, fmt, csv_multiline)) for name in STAGING_NAMES
+    ]
     return counts_frame(warehouse.spark, _run_concurrently(tasks))
 
 
@@ -161,9 +169,11 @@ def transform_all(warehouse: Warehouse) -> DataFrame:
     return _concat(parts)
 
 
-def full_refresh(warehouse: Warehouse, export_dir: str, fmt: str = "parquet") -> DataFrame:
+def full_refresh(
+    warehouse: Warehouse, export_dir: str, fmt: str = "parquet", csv_multiline: bool = True
+) -> DataFrame:
     """Validate and stage all exports, rebuild the mart and publish the views (15 rows)."""
-    parts = [stage_all_sources(warehouse, export_dir, fmt), transform_all(warehouse)]
+    parts = [stage_all_sources(warehouse, export_dir, fmt, csv_multiline), transform_all(warehouse)]
     record_source(warehouse.spark, warehouse.mart_name(REFRESHED), export_dir)
     return _concat(parts)
 

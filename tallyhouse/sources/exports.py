@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -131,23 +131,35 @@ def missing_exports(
     return missing
 
 
-def _strict_cast(df: DataFrame, name: str, target: T.DataType):
+def converted(df: DataFrame, name: str, target: T.DataType, strict: bool = True) -> Column:
+    """Column ``name`` of ``df`` as ``target``.
+
+    A value that does not convert, or a whole number with more digits than a
+    DOUBLE can hold, fails the job; without ``strict`` it becomes NULL.
+    """
     source = df.schema[name].dataType
     col = F.col(name)
+    cast = (lambda c, to: c.cast(to)) if strict else (lambda c, to: c.try_cast(to))
     if source == target:
         return col
     if isinstance(target, T.TimestampNTZType) and isinstance(source, T.StringType):
         # Text with a UTC offset is moved to UTC; text without one is taken as is.
         session_zone = df.sparkSession.conf.get("spark.sql.session.timeZone")
-        as_utc = F.to_utc_timestamp(col.cast("timestamp"), session_zone).cast("timestamp_ntz")
+        as_utc = F.to_utc_timestamp(cast(col, "timestamp"), session_zone).cast("timestamp_ntz")
         has_offset = col.rlike(r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$")
-        return F.when(has_offset, as_utc).otherwise(col.cast("timestamp_ntz"))
+        return F.when(has_offset, as_utc).otherwise(cast(col, "timestamp_ntz"))
     if isinstance(target, T.IntegralType) and isinstance(source, (T.FloatType, T.DoubleType)):
         # A fractional value rounds half to even rather than truncating.
-        return F.bround(col, 0).cast(target)
+        return cast(F.bround(col, 0), target)
     if isinstance(target, T.IntegralType) and isinstance(source, T.StringType):
-        return F.round(col.cast("decimal(38,9)"), 0).cast(target)
-    return col.cast(target)
+        return cast(F.round(cast(col, "decimal(38,9)"), 0), target)
+    if isinstance(target, T.DoubleType) and isinstance(source, T.LongType):
+        as_double = col.cast(target)
+        refused = F.raise_error(F.concat(F.lit(f"{name} has more digits than a DOUBLE holds: "), col.cast("string")))
+        return F.when(as_double.try_cast(source).eqNullSafe(col), as_double).otherwise(
+            refused.cast(target) if strict else F.lit(None)
+        )
+    return cast(col, target)
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -163,7 +175,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     types = {f.name: f.dataType for f in df.schema.fields}
     return df.select(
         *[
-            f.name if types[f.name] == f.dataType else _strict_cast(df, f.name, f.dataType).alias(f.name)
+            f.name if types[f.name] == f.dataType else converted(df, f.name, f.dataType).alias(f.name)
             for f in schema.fields
         ]
     )

@@ -37,6 +37,13 @@ def test_views_join_bucketed_facts_without_a_shuffle(spark, capsys):
     assert not re.search(r"Exchange hashpartitioning\(order_id#\d+L, \d+\)", plan)
 
 
+def test_daily_metrics_join_each_table_once(spark, capsys):
+    for job, joins in ((jobs.daily_summary_metrics, 1), (jobs.daily_commerce_metrics, 2), (jobs.daily_category_rollup, 2)):
+        plan = _plan(job(spark, data_dir("sf0.001")), capsys)
+        # Every operator is listed once in the tree and once with its details.
+        assert len(re.findall(r"^\(\d+\) \w*Join", plan, re.MULTILINE)) == joins, job.__name__
+
+
 def test_reports_use_a_top_k_not_a_full_sort(spark, capsys):
     plan = _plan(jobs.recent_daily_sales(spark, data_dir("sf0.001")), capsys)
     assert "TakeOrderedAndProject" in plan
