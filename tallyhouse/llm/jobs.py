@@ -65,8 +65,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, by a model that never saw the labels of a fixed quarter of them."""
     documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    labelled = documents.select("doc_id", "text").join(labels.where(~held_out).select("doc_id", "toxic"), "doc_id")
-    return toxicity.score(documents, toxicity.train(labelled)).select(
+    return toxicity.score(documents, toxicity.train(documents, labels.where(~held_out))).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
 

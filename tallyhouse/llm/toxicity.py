@@ -111,14 +111,21 @@ def _calibrated(highest: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(theta[0]), float(theta[1])
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id", settings: Training = Training()) -> Model:
-    """Fit a model to a bounded sample of ``labelled`` documents (``label`` 0 or 1).
-
-    Rows with a NULL label or text are passed over. Without documents of both labels the
-    model finds nothing toxic.
+def train(
+    docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id",
+    settings: Training = Training(),
+) -> Model:
+    """Fit a model to a bounded sample of the documents that ``labels`` marks (``label`` 0 or 1).
+
+    The sample is drawn from the labels, so only its own texts leave their place; it has at most
+    a tenth more than ``settings.most_documents`` rows and is broadcast. Rows with a NULL label or
+    text are passed over. Without documents of both labels the model finds nothing toxic.
     """
-    half = lambda value: sampled(labelled.where(F.col(label) == value), key, settings.most_documents // 2)
-    sample = half(0).unionByName(half(1)).where(F.length(text) <= settings.most_chars).select(label, text).toArrow()
+    half = lambda value: sampled(labels.select(key, label).where(F.col(label) == value), key, settings.most_documents // 2)
+    sample = (
+        docs.select(key, text).where(F.length(text) <= settings.most_chars)
+        .join(F.broadcast(half(0).unionByName(half(1))), key).select(label, text).toArrow()
+    )
     toxic = sample.column(0).to_numpy().astype(int)
     number: dict[str, int] = {}
     documents = [

@@ -128,11 +128,12 @@ def test_identifiers_by_form_and_by_context(spark, docs, empty):
 
 def test_toxic_words_are_found_in_new_spellings(spark, empty):
     rows = [(i, prose(i) + (" you horrible grumblefink" if i % 4 == 0 else " you nice person"), int(i % 4 == 0)) for i in range(400)]
-    model = toxicity.train(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(labelled, labelled)
     new = [(1, prose(900) + " Grumblefinks!"), (2, prose(901)), (3, None), (4, "")]
     scores = {r.doc_id: r.score for r in toxicity.score(spark.createDataFrame(new, "doc_id long, text string"), model).collect()}
     assert scores[1] > 0.5 > 0.3 > scores[2] and scores[3] == scores[4] == 0
-    assert toxicity.score(empty, toxicity.train(empty.withColumn("toxic", F.lit(0)))).count() == 0
+    assert toxicity.score(empty, toxicity.train(empty, empty.withColumn("toxic", F.lit(0)))).count() == 0
 
 
 def test_weak_labels_tell_junk_from_prose(spark, docs, empty):
