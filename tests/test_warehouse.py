@@ -132,7 +132,7 @@ def test_run_step_dispatch(spark):
 
 def test_unbucketed_facts_give_the_same_views(spark):
     folder = data_dir("sf0.001")
-    bucketed = Warehouse(spark, staging_db="bk_staging", mart_db="bk_mart")
+    bucketed = Warehouse(spark, staging_db="bk_staging", mart_db="bk_mart", fact_buckets=4)
     plain = Warehouse(spark, staging_db="plain_staging", mart_db="plain_mart", fact_buckets=0)
     warehouse.full_refresh(bucketed, folder)
     warehouse.full_refresh(plain, folder)
