@@ -78,9 +78,9 @@ def replace_table(
 
 
 def table_folder(spark: SparkSession, qualified_name: str) -> str:
-    """Where a table's files lie: a folder of its name in its database's folder."""
-    database, name = qualified_name.replace("`", "").split(".")
-    return f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{name}"
+    """Where a table's files lie: a folder of its name in its database's folder, the current one if none is named."""
+    database, _, name = qualified_name.replace("`", "").rpartition(".")
+    return f"{spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri.rstrip('/')}/{name}"
 
 
 def reopen(spark: SparkSession, qualified_name: str) -> bool:
