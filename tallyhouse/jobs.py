@@ -195,6 +195,11 @@ def declared_vs_actual_item_count(spark: SparkSession, export_dir: str) -> DataF
     return analytics.declared_vs_actual_item_count(_mart(spark, export_dir))
 
 
+def brand_gross_margin(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Units, revenue, cost and gross margin of sold lines per brand."""
+    return analytics.brand_gross_margin(_mart(spark, export_dir))
+
+
 def top_products_by_revenue(spark: SparkSession, export_dir: str) -> DataFrame:
     """The ten products with the most sold-line revenue."""
     return analytics.top_products_by_revenue(_mart(spark, export_dir))
@@ -375,6 +380,11 @@ def inventory_on_hand_by_center(spark: SparkSession, export_dir: str) -> DataFra
     return inventory.inventory_on_hand_by_center(_exports(spark, export_dir).raw("inventory_items"))
 
 
+def daily_stock_levels(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Units received, sold and left per distribution center and day."""
+    return inventory.daily_stock_levels(_exports(spark, export_dir).raw("inventory_items"))
+
+
 def data_freshness_report(spark: SparkSession, export_dir: str) -> DataFrame:
     """Rows, undated rows and time span of each timed export."""
     return monitoring.data_freshness_report(_exports(spark, export_dir))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import money_sum, sum_money
+from tallyhouse.functions import as_money, money_sum, sum_money
 from tallyhouse.operators import first_per_group, join_dimension
 from tallyhouse.plans.models import Mart
 from tallyhouse.plans.sales import (
@@ -280,3 +280,26 @@ def buyer_repeat_rate(mart: Mart) -> DataFrame:
         F.count_if(F.col("days") >= 2).alias("repeat_buyers"),
         (F.count_if(F.col("days") >= 2) / F.count(F.lit(1))).cast("double").alias("repeat_rate"),
     )
+
+
+def brand_gross_margin(mart: Mart) -> DataFrame:
+    """Per brand (NULL for missing products): units, revenue, product cost and gross margin of sold lines.
+
+    Lines are added up per product before the product lookup. ``units_without_cost``
+    counts the lines whose cost is 0 or unknown, which make a margin look too high.
+    """
+    per_product = sold_lines(mart).groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("units"), sum_money("line_revenue").alias("revenue")
+    )
+    cost = F.coalesce(as_money("cost"), F.lit(0))
+    totals = with_product(per_product, mart, "brand", "cost").groupBy("brand").agg(
+        F.sum("units").alias("units_sold"),
+        F.sum("revenue").cast("double").alias("revenue"),
+        F.sum(cost * F.col("units")).cast("double").alias("cost"),
+        F.sum(F.when(cost == 0, F.col("units")).otherwise(0)).alias("units_without_cost"),
+    )
+    margin = F.col("revenue") - F.col("cost")
+    return totals.select(
+        "brand", "units_sold", "revenue", "cost", margin.alias("gross_margin"),
+        F.when(F.col("revenue") != 0, margin / F.col("revenue")).alias("margin_rate"), "units_without_cost",
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import clean_text, money_sum
@@ -29,3 +29,26 @@ def inventory_on_hand_by_center(inventory: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("units_on_hand"),
         money_sum("cost").alias("stock_cost"),
     )
+
+
+def daily_stock_levels(inventory: DataFrame) -> DataFrame:
+    """Per distribution center and day with a movement: units received, units sold and units left.
+
+    The running total orders one row per center and day, so its size follows the
+    calendar and not the number of units.
+    """
+    units = inventory.select(
+        "id",
+        F.col("product_distribution_center_id").alias("distribution_center_id"),
+        F.col("created_at").cast("date").alias("received_on"),
+        F.col("sold_at").cast("date").alias("sold_on"),
+    ).dropDuplicates(["id"])
+    move = lambda day, received, sold: F.struct(
+        F.col(day).alias("stock_date"), F.lit(received).alias("received"), F.lit(sold).alias("sold")
+    )
+    moves = units.select("distribution_center_id", F.inline(F.array(move("received_on", 1, 0), move("sold_on", 0, 1))))
+    days = moves.where(F.col("stock_date").isNotNull()).groupBy("distribution_center_id", "stock_date").agg(
+        F.sum("received").alias("received"), F.sum("sold").alias("sold")
+    )
+    so_far = Window.partitionBy("distribution_center_id").orderBy("stock_date")
+    return days.withColumn("on_hand", F.sum(F.col("received") - F.col("sold")).over(so_far))
