@@ -57,8 +57,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with the group of near duplicates it belongs to."""
-    return near_duplicates.find(_table(spark, folder, "documents"))
+    """Every document with the group of near duplicates, 85% alike or more, it belongs to."""
+    return near_duplicates.find(_table(spark, folder, "documents"), settings=near_duplicates.Similarity(percent=85))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

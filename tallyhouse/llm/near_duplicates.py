@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.shared import stored
 
-#: Signature: bands of rows. At similarity 0.85 a pair misses all bands once in a million times.
+#: Signature: bands of rows. At similarity 0.8 a pair misses all bands less than once in 10,000 times,
+#: at 0.85 less than once in a million.
 BANDS, ROWS = 24, 5
 
 #: Signature values compared between two looks at the posterior.
@@ -42,7 +43,7 @@ class Similarity:
     and megabytes of a block."""
 
     words: int = 5
-    percent: int = 85
+    percent: int = 80
     miss: float = 1e-4
     block_members: int = 512
     block_mb: int = 48

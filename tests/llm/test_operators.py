@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tallyhouse.llm import chat, host_rules, mixing, near_duplicates, packing, personal_data, toxicity, url_filter, vectors, weak_quality
 from tallyhouse.llm.jobs import tokenizer_path
 
@@ -38,7 +39,8 @@ def shingle_set(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicates_match_all_pairs(docs, empty):
+@pytest.mark.parametrize("percent, settings", [(80, near_duplicates.Similarity()), (85, near_duplicates.Similarity(percent=85))])
+def test_near_duplicates_match_all_pairs(docs, empty, percent, settings):
     texts = {r.doc_id: shingle_set(r.text) for r in docs.collect()}
     root = {i: i for i in texts}
     changed = True
@@ -47,18 +49,27 @@ def test_near_duplicates_match_all_pairs(docs, empty):
         for a in texts:
             for b in texts:
                 both = len(texts[a] & texts[b])
-                if both and 100 * both >= 85 * len(texts[a] | texts[b]) and root[a] < root[b]:
+                if both and 100 * both >= percent * len(texts[a] | texts[b]) and root[a] < root[b]:
                     root[b], changed = root[a], True
-    found = near_duplicates.find(docs).collect()
+    found = near_duplicates.find(docs, settings=settings).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == {
         i: (len(s), root[i], root[i] == i) for i, s in texts.items()
     }
-    kept = near_duplicates.keep_one(docs)
+    kept = near_duplicates.keep_one(docs, settings=settings)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i in root if root[i] == i)
     assert near_duplicates.find(empty).count() == 0
 
 
+def test_corpus_stage_drops_copies_that_are_four_fifths_alike(spark):
+    text = " ".join(f"w{i}" for i in range(104))
+    # 91 of 109 shingles in common: 0.83.
+    rows = [(1, text, None, None), (2, text.rsplit(" ", 9)[0] + "".join(f" x{i}" for i in range(9)), None, None)]
+    table = spark.createDataFrame(rows, DOCS)
+    assert [r.doc_id for r in corpus_pipeline.near_duplicate_removal(spark, table, "").collect()] == [1]
+    assert near_duplicates.keep_one(table, settings=near_duplicates.Similarity(percent=85)).count() == 2
+
+
 def test_measures_and_verdicts(spark, docs, empty):
     rows = [(1, "a b c a b c d\nsame line\nsame line\n#x | y", "h", None)]
     found = host_rules.judge(spark.createDataFrame(rows, DOCS)).first()
