@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -74,11 +75,14 @@ class WordIds(dict):
         new = {w: _parts(w) for w in set().union(*split) if len(w) <= CACHED_CHARS and w not in self and w not in self._older}
         unknown = {w for w in set().union(*new.values()) if w not in self}
         plain = [w for w in unknown if w.isalpha()]
-        # Words of letters alone stay whole in a running text, which is the fastest to tokenize.
+        # Words of letters alone mostly stay whole in a running text, which is the fastest to tokenize.
         for stems, text in ((plain, " ".join(plain)), (list(unknown.difference(plain)), None)):
             if not stems:
                 continue
             found = self._encode(stems if text is None else text, is_pretokenized=text is None, add_special_tokens=False)
+            if text is not None and found.token_to_word(len(found) - 1) >= len(stems):
+                # The tokenizer took a letter apart into a base and a mark, and its word with it.
+                found = self._encode(stems, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(found.ids, "<u4")
             ends = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(stems) + 1))
             self.update((w, ids[a:b].tobytes()) for w, a, b in zip(stems, ends, ends[1:]))
@@ -90,10 +94,12 @@ class WordIds(dict):
 
 def _parts(word: str) -> tuple[str, ...]:
     """Strings whose ids in a row are those of ``word``, shared by more words: lower case,
-    a full stop or comma after a letter on its own. Letters that can take combining marks stay."""
+    a full stop or comma after a letter on its own. Letters that can take combining marks stay,
+    and so does punctuation after a letter that tokenizers take apart: it joins the letter's mark."""
     if max(word, default="") < "\u0300":
         word = word.lower()
-    return (word[:-1], word[-1]) if word[-1:] in (".", ",") and word[-2:-1].isalpha() else (word,)
+    apart = word[-1:] in (".", ",") and normalize("NFC", word[-2:-1]).lower()[-1:].isalpha()
+    return (word[:-1], word[-1]) if apart else (word,)
 
 
 _loaded: dict[str, WordIds] = {}

@@ -117,6 +117,15 @@ def test_packing_round_trip(docs, empty):
     assert packing.pack(packing.token_pieces(empty, path)).count() == 0
 
 
+def test_letters_that_are_taken_apart_leave_other_words_their_ids():
+    from tokenizers import Tokenizer
+
+    path = tokenizer_path("word_bpe_49k.json")
+    encode, words = Tokenizer.from_file(path).encode, packing.WordIds(path)
+    for text in ("\u0938\u095c\u0915 house garden", "\u0938\u095c, \u09a1\u09dc. \ufb1d\ufb1f, \u0416\u0130, tree", "house garden tree"):
+        assert np.frombuffer(next(words.of([text])), "<u4").tolist() == encode(text, add_special_tokens=False).ids
+
+
 def test_the_fullest_sequence_closes_first():
     bins = packing.OpenSequences(10, 2)
     assert [bins.place(n) for n in (4, 7, 8, 6, 3)] == [(0, 0), (1, 0), (2, 0), (0, 4), (1, 7)]
