@@ -3,10 +3,13 @@
 Four kinds of identifiers have a form that can be checked: email and IP addresses,
 payment card numbers and phone numbers. They are the seeds for finding others that lack
 the form. The word before a seed is a pattern; a pattern is worth as much as the share of
-its occurrences in the corpus that an identifier follows; and an identifier-like word is
-worth as much as the patterns it follows. Scores pass back and forth between patterns and
-words a few times, so words found by one pattern can support another. Words that end with
-a high score are reported as the kind of identifier their patterns introduce.
+its occurrences in the corpus that an identifier follows; and a candidate is worth as much as
+the patterns it follows. Scores pass back and forth between patterns and candidates a few
+times, so candidates found by one pattern can support another. Those that end with a high
+score are reported as the kind of identifier their patterns introduce.
+
+Candidates are words with a digit or an at sign, neighbouring ones taken together, and
+whatever other word follows a pattern.
 
 Everything is a built-in column expression or a join. Texts are read where they lie; only
 identifiers, the words before them and word counts are shuffled.
@@ -19,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.shared import let, stored, words_of
+from tallyhouse.llm.shared import WORD, let, stored, words_of
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -30,8 +33,11 @@ IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?+[0-9]){13,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
-#: A word with a digit or an at sign, from there on.
-LIKELY = r"[0-9@][^\x20\x09-\x0D]*+"
+#: Words with a digit or an at sign that only blanks or a group of capitals part, from the first such character on.
+LIKELY = (
+    r"[0-9@][^\x20\x09-\x0D]*+"
+    r"(?:[\x20\x09]++(?:[A-Z]++[\x20\x09]++)?+[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+)*+"
+)
 
 #: The last whole word of a text, what follows it without a blank, and how far back they are looked for.
 LAST_WORD, REST, CONTEXT_CHARS = r"([^\x20\x09-\x0D]++)[\x20\x09-\x0D]++[^\x20\x09-\x0D]*+$", r"[^\x20\x09-\x0D]*+$", 48
@@ -129,14 +135,22 @@ def _seeds(text: Column) -> Column:
     return F.sort_array(F.concat(*(F.coalesce(F.transform(f, kind(i)), none) for i, f in enumerate(found))))
 
 
-def _scored_words(links: DataFrame, occurrences: DataFrame, settings: Bootstrap) -> DataFrame:
-    """Identifier-like words that follow good patterns, with their score and kind.
+def _trimmed(word: Column) -> Column:
+    """``word`` without its last punctuation."""
+    return F.regexp_replace(word, r"[\]).,;:!?\"']+$", "")
+
+
+def _scored_words(links: DataFrame, occurrences: DataFrame, settings: Bootstrap) -> tuple[DataFrame, DataFrame]:
+    """Candidates that follow good patterns, with their score and kind, and the patterns
+    seen often enough to be worth the least score if identifiers always follow.
 
-    ``links`` has a row per pattern and word with the number ``n`` of times they meet and
-    ``kind``, NULL where the word is not of a checked form.
+    ``links`` has a row per pattern and candidate with the number ``n`` of times they meet and
+    ``kind``, NULL where the candidate is not of a checked form. Where ``before`` is NULL, ``n``
+    counts the times a candidate follows no pattern.
     """
     links = stored(
-        links.join(occurrences, F.col("before") == F.col("pattern")).drop("pattern"), "links"
+        links.join(occurrences, F.col("before") == F.col("pattern"), "left").where("pattern IS NOT NULL OR before IS NULL")
+        .drop("pattern"), "links"
     )
     words = links.where("kind IS NOT NULL").select(F.col("match").alias("word"), "kind", F.lit(1.0).alias("score")).distinct()
     seeds = words
@@ -148,7 +162,7 @@ def _scored_words(links: DataFrame, occurrences: DataFrame, settings: Bootstrap)
             )
             .groupBy(F.col("before").alias("pattern"))
             .agg(F.max_by("kind", "good").alias("kind"), F.sum("good").alias("good"), F.first("total").alias("total"))
-            .select("pattern", "kind", (F.col("good") / (F.col("total") + settings.doubt)).alias("worth"))
+            .select("pattern", "kind", (F.col("good") / (F.col("total") + settings.doubt)).alias("worth"), F.col("total").alias("seen"))
             .where("worth > 0.01")
         )
         # The mean worth of the patterns before a word, over all its occurrences.
@@ -159,7 +173,75 @@ def _scored_words(links: DataFrame, occurrences: DataFrame, settings: Bootstrap)
             .where("kind IS NOT NULL")
         )
         words = stored(seeds.unionByName(found), "words")
-    return words.where(F.col("score") >= settings.least).join(seeds.select("word"), "word", "left_anti")
+    return words.where(F.col("score") >= settings.least).join(seeds.select("word"), "word", "left_anti"), patterns.where(
+        F.col("seen") >= settings.least * (F.col("seen") + settings.doubt)
+    ).select("pattern")
+
+
+def _followers(docs: DataFrame, text: str, patterns: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Links between ``patterns`` and the words without a digit or an at sign that follow them."""
+    pairs = let(words_of(F.col(text)), lambda w: F.zip_with(
+        w, F.slice(w, 2, F.size(w)), lambda a, b: F.struct(F.lower(a).alias("before"), b.alias("after"))
+    ))
+    met = stored(
+        docs.select(F.inline(pairs)).where("after IS NOT NULL AND NOT after RLIKE '[0-9@]'")
+        .join(patterns, F.col("before") == F.col("pattern"))
+        .groupBy("before", _trimmed(F.col("after")).alias("match")).agg(F.count("*").alias("n")).where("match != ''"),
+        "followers",
+    )
+    totals = vocabulary.groupBy(_trimmed(F.col("word")).alias("word")).agg(F.sum("total").alias("total"))
+    elsewhere = (
+        met.groupBy("match").agg(F.sum("n").alias("n")).join(totals, F.col("match") == F.col("word"))
+        .select(F.lit(None).cast("string").alias("before"), "match", (F.col("total") - F.col("n")).alias("n"))
+    )
+    return met.unionByName(elsewhere).withColumn("kind", F.lit(None).cast("int"))
+
+
+def _placed(docs: DataFrame, text: str, found: DataFrame) -> DataFrame:
+    """Where the words ``found`` that have no digit or at sign stand: ``content`` and ``span``."""
+    content = F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("content")
+    letters = stored(found.where("NOT word RLIKE '[0-9@]'").select("word", "kind"), "letters")
+    holders = (
+        docs.select(content, F.explode(F.array_distinct(words_of(F.col(text)))).alias("match"))
+        .join(letters, _trimmed(F.col("match")) == F.col("word"))
+        .groupBy(F.col("content").alias("of_content")).agg(F.map_from_entries(F.collect_set(F.struct("word", "kind"))).alias("kinds"))
+    )
+    at = F.col("at")
+    return (
+        docs.select(content, F.col(text).alias("text")).join(holders, F.col("content") == F.col("of_content"))
+        .select("content", "kinds", F.explode(_matches(F.col("text"), WORD)).alias("at"))
+        .select("content", at["start"].alias("start"), _trimmed(at["match"]).alias("match"), F.get(F.map_values(F.map_filter("kinds", lambda w, _: w == _trimmed(at["match"]))), F.lit(0)).alias("kind"))
+        .where("kind IS NOT NULL")
+        .select("content", _span(F.col("start"), F.col("kind"), F.array(F.col("start") + F.length("match"))))
+    )
+
+
+def _known(likely: DataFrame, found: DataFrame) -> DataFrame:
+    """Where candidates of ``likely`` are among the words ``found``: ``content`` and ``span``.
+
+    Of words taken together that are not found as such, each is looked up on its own.
+    """
+    item = lambda start, match, ends, whole: F.struct(
+        start.alias("start"), match.alias("match"), ends.alias("ends"), F.lit(whole).alias("whole")
+    )
+    end = lambda start, match: start + F.length(match)
+    start, match = F.col("start"), F.col("match")
+    parts = F.transform(_matches(match, WORD), lambda m: let(_trimmed(m["match"]), lambda w: item(
+        start + m["start"], w, F.array(end(start + m["start"], w)), False
+    )))
+    items = F.when(match.rlike(r"[\x20\x09]"), let(parts, lambda p: F.concat(
+        F.array(item(start, match, F.transform(p, lambda x: F.get(x["ends"], F.lit(0))), True)), p
+    ))).otherwise(F.array(item(start, match, F.array(end(start, match)), True)))
+    return (
+        likely.select("content", start.alias("run"), F.inline(items)).join(found, F.col("match") == F.col("word"))
+        .groupBy("content", "run").agg(F.collect_set(F.struct("whole", _span(start, F.col("kind"), F.col("ends")))).alias("all"))
+        .select("content", F.explode(F.when(F.exists("all", lambda x: x["whole"]), F.filter("all", lambda x: x["whole"])).otherwise(F.col("all"))).alias("one"))
+        .select("content", "one.span")
+    )
+
+
+def _span(start: Column, kind: Column, ends: Column) -> Column:
+    return F.struct(start.alias("start"), kind.alias("kind"), ends.alias("ends")).alias("span")
 
 
 def find(
@@ -182,10 +264,8 @@ def find(
         ),
         "identifiers",
     )
-    # Without its last punctuation.
-    word = F.regexp_replace("at.match", r"[\]).,;:!?\"']+$", "")
     likely = read.select("content", F.explode("likely").alias("at")).select(
-        "content", F.col("at.start").alias("start"), F.col("at.before").alias("before"), word.alias("match")
+        "content", F.col("at.start").alias("start"), F.col("at.before").alias("before"), _trimmed(F.col("at.match")).alias("match")
     )
     seeds = read.select(F.explode("seeds").alias("at")).select("at.before", "at.match", "at.kind")
     links = (
@@ -193,19 +273,26 @@ def find(
         .groupBy("before", "match").agg(F.count("*").alias("n"), F.max("kind").alias("kind"), F.count("kind").alias("seeds"))
         .withColumn("n", F.when(F.col("kind").isNull(), F.col("n")).otherwise(F.col("seeds"))).drop("seeds")
     )
-    occurrences = (
-        docs.select(F.explode(words_of(F.col(text))).alias("word")).groupBy(F.lower("word").alias("pattern"))
-        .agg(F.count("*").alias("total"))
+    vocabulary = stored(
+        docs.select(F.explode(words_of(F.col(text))).alias("word")).groupBy("word").agg(F.count("*").alias("total")), "vocabulary"
     )
-    found = _scored_words(links, occurrences, settings)
+    occurrences = vocabulary.groupBy(F.lower("word").alias("pattern")).agg(F.sum("total").alias("total"))
+    _, patterns = _scored_words(links, occurrences, settings)
+    # Stored, so that its size is known: the few patterns go to the texts, not all texts' words to them.
+    links = links.unionByName(_followers(docs, text, stored(patterns, "patterns"), vocabulary))
+    found, _ = _scored_words(links, occurrences, settings)
     extra = (
-        likely.join(found, F.col("match") == F.col("word"))
-        .select("content", F.struct("start", "kind", (F.col("start") + F.length("match")).alias("end")).alias("span"))
+        _known(likely, found).unionByName(_placed(docs, text, found))
         .groupBy(F.col("content").alias("of_content")).agg(F.collect_set("span").alias("extra"))
     )
     plain = F.transform("seeds", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
+    # Words taken together end before the first checked identifier among them.
+    free = lambda start: lambda end: ~F.exists("checked", lambda s: (s["start"] < end) & (start < s["end"]))
     new = F.filter(
-        "extra", lambda e: ~F.exists("checked", lambda s: (s["start"] < e["end"]) & (e["start"] < s["end"]))
+        F.transform("extra", lambda e: F.struct(
+            e["start"].alias("start"), e["kind"].alias("kind"), F.array_max(F.filter(e["ends"], free(e["start"]))).alias("end")
+        )),
+        lambda e: e["end"].isNotNull(),
     )
     return (
         read.select("row", "content", plain.alias("checked"))

@@ -146,6 +146,18 @@ def test_identifiers_by_form_and_by_context(spark, docs, empty):
     assert personal_data.find(empty).count() == 0
 
 
+def test_identifiers_of_several_words_and_of_letters_alone(spark):
+    rows = [(i, f"Phone: +1 (555) 555-{1000 + i} noted", None, None) for i in range(100)]
+    others = ["017 555 7713 noted", "GB29 NWBK 6016 1331, noted", "Qwhzk. noted", "N77x a@b.co noted", "+1 (555) 555-0100 x42 noted"]
+    rows += [(200 + i, f"Phone: {x}", None, None) for i, x in enumerate(others)]
+    rows += [(300, "see 017 44 and N78x 12", None, None), (301, "Phone: N78x noted", None, None)]
+    redacted = {r.doc_id: r.text for r in personal_data.redact(spark.createDataFrame(rows, DOCS)).collect()}
+    assert [redacted[200 + i] for i in range(5)] == [
+        "Phone: <phone> noted", "Phone: <phone>, noted", "Phone: <phone>. noted", "Phone: <phone> <email> noted", "Phone: <phone> x42 noted",
+    ]
+    assert redacted[300] == "see 017 44 and <phone> 12"
+
+
 def test_toxic_words_are_found_in_new_spellings(spark, empty):
     rows = [(i, prose(i) + (" you horrible grumblefink" if i % 4 == 0 else " you nice person"), int(i % 4 == 0)) for i in range(400)]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
