@@ -29,8 +29,8 @@ LOW, GOOD, NO_OPINION = 0, 1, 2
 #: Hashed features; the last one is the share of words equal to the word before.
 FEATURES = 1 << 14
 
-#: Words whose shape a worker remembers.
-CACHED_WORDS = 1_000_000
+#: Words whose shape a worker remembers, and the longest word worth remembering.
+CACHED_WORDS, CACHED_CHARS = 1_000_000, 64
 
 
 @dataclass(frozen=True)
@@ -98,11 +98,11 @@ class Shapes(dict):
         elif word[-1] in ".," and word[:-1].isalpha():
             shape = self._letters(word[:-1]) + word[-1]
         else:
-            shape = re.sub(r"\d+", "0", word[:64])
+            shape = re.sub(r"\d+", "0", word)
             shape = re.sub(r"[^\W\d_]+", lambda m: self._letters(m[0]), shape)
             shape = re.sub(r"(\W)\1+", r"\1\1", shape)
         feature = zlib.crc32(shape.encode("utf-8", "replace")) % (FEATURES - 1)
-        if len(self) < CACHED_WORDS:
+        if len(self) < CACHED_WORDS and len(word) <= CACHED_CHARS:
             self[word] = feature
         return feature
 

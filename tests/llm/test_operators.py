@@ -175,6 +175,11 @@ def test_weak_labels_tell_junk_from_prose(spark, docs, empty):
     assert weak_quality.score(docs).count() == docs.count() and weak_quality.score(empty).count() == 0
 
 
+def test_long_words_count_to_their_end():
+    shapes, start = weak_quality.Shapes(), "ab,1" * 30
+    assert shapes[start + "##"] != shapes[start + "x"] and not shapes
+
+
 def test_nearest_vectors_match_brute_force(spark):
     points = np.random.default_rng(1).normal(size=(600, 24)).round(1)
     rows = [(i, p.tolist()) for i, p in enumerate(points)] + [(700, points[0].tolist()), (701, None), (702, [0.0] * 24), (703, [float("nan")] * 24), (704, [1.0, 2.0])]
