@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import host_rules, mixing, near_duplicates, packing, personal_data, toxicity, url_filter, vectors, weak_quality
+from tallyhouse.llm import host_rules, mixing, near_duplicates, packing, personal_data, similar_vectors, toxicity, url_filter, vectors, weak_quality
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +78,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth one."""
     return vectors.search(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def similar_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector with its links to others of its label and the group they form."""
+    return similar_vectors.find(_table(spark, folder, "embeddings"))

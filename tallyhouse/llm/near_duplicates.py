@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.graphs import components, lowest_linked
 from tallyhouse.llm.shared import stored
 
 #: Signature: bands of rows. At similarity 0.8 a pair misses all bands less than once in 10,000 times,
@@ -163,19 +164,6 @@ def _numbers(table: pa.Table, keys: list[str]) -> np.ndarray:
     return np.cumsum(new)
 
 
-def _lowest(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For n members linked by (a, b), the lowest member each is connected with."""
-    low = np.arange(n)
-    while True:
-        before = low.copy()
-        least = np.minimum(low[a], low[b])
-        np.minimum.at(low, low[a], least)
-        np.minimum.at(low, low[b], least)
-        low = low[low]
-        if np.array_equal(low, before):
-            return low
-
-
 def _pairs(group: np.ndarray, block: np.ndarray, split: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of rows to compare, by growing distance. Groups of two different blocks (``split``)
     only compare across them; the blocks themselves have groups of their own."""
@@ -248,7 +236,7 @@ def _families(classes: DataFrame, settings: Similarity) -> DataFrame:
             left = _similar(signatures, a, b, least)
             kept.append(np.stack([a[left], b[left]]))
         a, b = np.concatenate(kept, axis=1)
-        low = _lowest(len(ids), a, b)
+        low = lowest_linked(len(ids), a, b)
         linked = np.flatnonzero(low != np.arange(len(ids)))
         yield pa.RecordBatch.from_arrays([pa.array(ids[low[linked]]), pa.array(ids[linked])], names=["a", "b"])
 
@@ -286,7 +274,7 @@ def _verified(docs: DataFrame, families: DataFrame, key: str, text: str, setting
                     found.append((x, y))
             if found:
                 links += found
-                low = _lowest(len(ids), *np.array(links).T)
+                low = lowest_linked(len(ids), *np.array(links).T)
         linked = np.flatnonzero(low != np.arange(len(ids)))
         yield pa.RecordBatch.from_arrays([pa.array(ids[low[linked]]), pa.array(ids[linked])], names=["a", "b"])
 
@@ -303,26 +291,6 @@ def _verified(docs: DataFrame, families: DataFrame, key: str, text: str, setting
     ).distinct()
 
 
-def components(links: DataFrame) -> DataFrame:
-    """For links (``a``, ``b``), each member's ``id`` with the lowest id it is connected with (``root``).
-
-    Every round points each member at the lowest root among its neighbours' and then at
-    that root's own root, so long chains take few rounds.
-    """
-    both = stored(links.select("a", "b").union(links.select("b", "a")), "neighbours")
-    roots = stored(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.first("a")).alias("root")), "roots")
-    while True:
-        seen = both.join(roots, F.col("b") == F.col("id")).groupBy("a").agg(F.min("root").alias("near"))
-        # A root learns of the lowest root seen by any of its members.
-        offers = roots.join(seen, F.col("id") == F.col("a")).select("id", "root", F.least("root", "near").alias("near"))
-        hooks = offers.groupBy(F.col("root").alias("of_root")).agg(F.min("near").alias("better"))
-        moved = offers.join(hooks, F.col("root") == F.col("of_root")).select("id", "root", F.least("near", "better").alias("next"))
-        moved = stored(moved, "roots")
-        if not moved.where(F.col("next") < F.col("root")).limit(1).count():
-            return roots
-        roots = moved.select("id", F.col("next").alias("root"))
-
-
 def find(docs: DataFrame, key: str = "doc_id", text: str = "text", settings: Similarity = Similarity()) -> DataFrame:
     """Near-duplicate groups of ``docs``.
 
