@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import host_rules, mixing, near_duplicates, packing, personal_data, similar_vectors, toxicity, url_filter, vectors, weak_quality
+from tallyhouse.llm import host_rules, importance, mixing, near_duplicates, packing, personal_data, similar_vectors, toxicity, url_filter, vectors, weak_quality
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -83,3 +83,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector with its links to others of its label and the group they form."""
     return similar_vectors.find(_table(spark, folder, "embeddings"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the tenth of them drawn by it."""
+    return importance.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
