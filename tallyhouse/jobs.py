@@ -33,7 +33,7 @@ from tallyhouse.plans import (
     web,
 )
 from tallyhouse.plans.models import Mart, build_mart
-from tallyhouse.sources.catalog import Warehouse, replace_table
+from tallyhouse.sources.catalog import Warehouse, replace_table, source_stamp
 from tallyhouse.sources.exports import Exports
 
 
@@ -45,12 +45,12 @@ def _mart(spark: SparkSession, export_dir: str) -> Mart:
     return build_mart(_exports(spark, export_dir))
 
 
-def _stored(spark: SparkSession, name: str, df: DataFrame, bucket_by: str | None = None) -> DataFrame:
-    """Replace mart table ``name`` with ``df`` and return the stored table."""
+def _stored(spark: SparkSession, export_dir: str, name: str, df: DataFrame, bucket_by: str | None = None) -> DataFrame:
+    """Replace mart table ``name`` with ``df``, built from ``export_dir``, and return the stored table."""
     wh = Warehouse(spark)
     wh.ensure_databases()
     buckets = wh.fact_buckets if bucket_by else 0
-    replace_table(df, wh.mart_name(name), bucket_by if buckets else None, buckets or None)
+    replace_table(df, wh.mart_name(name), bucket_by if buckets else None, buckets or None, stamp=source_stamp(export_dir))
     return wh.mart(name)
 
 
@@ -64,30 +64,30 @@ def _published(name: str, df: DataFrame) -> DataFrame:
 
 def dim_users(spark: SparkSession, export_dir: str) -> DataFrame:
     """Rebuild the user dimension from the user export and store it."""
-    return _stored(spark, "dim_users", models.dim_users(_exports(spark, export_dir).typed("users")))
+    return _stored(spark, export_dir, "dim_users", models.dim_users(_exports(spark, export_dir).typed("users")))
 
 
 def dim_products(spark: SparkSession, export_dir: str) -> DataFrame:
     """Rebuild the product dimension from the product export and store it."""
-    return _stored(spark, "dim_products", models.dim_products(_exports(spark, export_dir).typed("products")))
+    return _stored(spark, export_dir, "dim_products", models.dim_products(_exports(spark, export_dir).typed("products")))
 
 
 def dim_distribution_centers(spark: SparkSession, export_dir: str) -> DataFrame:
     """Rebuild the distribution-center dimension and store it."""
     centers = _exports(spark, export_dir).typed("distribution_centers")
-    return _stored(spark, "dim_distribution_centers", models.dim_distribution_centers(centers))
+    return _stored(spark, export_dir, "dim_distribution_centers", models.dim_distribution_centers(centers))
 
 
 def fact_orders(spark: SparkSession, export_dir: str) -> DataFrame:
     """Rebuild the order fact from the order export and store it."""
-    return _stored(spark, "fact_orders", models.fact_orders(_exports(spark, export_dir).typed("orders")), "order_id")
+    return _stored(spark, export_dir, "fact_orders", models.fact_orders(_exports(spark, export_dir).typed("orders")), "order_id")
 
 
 def fact_order_items(spark: SparkSession, export_dir: str) -> DataFrame:
     """Rebuild the item fact, keeping items whose latest version names an existing order."""
     exports = _exports(spark, export_dir)
     items = models.fact_order_items(exports.typed("order_items"), exports.typed("orders"))
-    return _stored(spark, "fact_order_items", items, "order_id")
+    return _stored(spark, export_dir, "fact_order_items", items, "order_id")
 
 
 def orphan_order_items(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -270,12 +270,10 @@ def quality_report(spark: SparkSession, export_dir: str) -> DataFrame:
 def quality_gate(spark: SparkSession, export_dir: str) -> DataFrame:
     """All seven checks on the stored mart; raises naming every failing check, else returns the report.
 
-    The mart is only built, by a full refresh, where none is stored from these exports.
+    The mart is only built, by a full refresh, where one of its tables was last built from other exports.
     """
     wh = Warehouse(spark)
-    if warehouse.refreshed_from(wh, export_dir):
-        warehouse.reopen_stored(wh)
-    else:
+    if not warehouse.stored_from(wh, export_dir):
         warehouse.full_refresh(wh, export_dir)
     return quality.quality_gate(spark, warehouse.stored_mart(wh))
 
@@ -283,7 +281,7 @@ def quality_gate(spark: SparkSession, export_dir: str) -> DataFrame:
 def reopen_stored_warehouse(spark: SparkSession, export_dir: str) -> DataFrame:
     """Make what an earlier session stored available by name; stores it first where nothing is."""
     wh = Warehouse(spark)
-    if warehouse.refreshed_from(wh, export_dir):
+    if warehouse.stored_from(wh, export_dir):
         return warehouse.reopen_stored(wh)
     return warehouse.full_refresh(wh, export_dir)
 
@@ -319,16 +317,13 @@ def transform_all(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def publish_metric_views(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Rebuild the mart tables the views read, then publish the three views."""
+    """Publish the three views over the stored mart; tables not yet built from these exports are built first."""
     wh = Warehouse(spark)
-    wh.ensure_databases()
-    exports = _exports(spark, export_dir)
-    replace_table(models.dim_products(exports.typed("products")), wh.mart_name("dim_products"))
-    bucket_by = "order_id" if wh.fact_buckets else None
-    buckets = wh.fact_buckets or None
-    replace_table(models.fact_orders(exports.typed("orders")), wh.mart_name("fact_orders"), bucket_by, buckets)
-    items = models.fact_order_items(exports.typed("order_items"), wh.mart("fact_orders"))
-    replace_table(items, wh.mart_name("fact_order_items"), bucket_by, buckets)
+    if not warehouse.stored_from(wh, export_dir, ["dim_products"]):
+        dim_products(spark, export_dir)
+    if not warehouse.stored_from(wh, export_dir, warehouse.FACTS):
+        fact_orders(spark, export_dir)
+        fact_order_items(spark, export_dir)
     return warehouse.publish_metric_views(wh)
 
 

@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.catalog import table_folder
 from tallyhouse.functions import money_sum
 from tallyhouse.plans.models import Mart
+from tallyhouse.sources.catalog import replace_table
 
 
 def items_with_order_date(mart: Mart) -> DataFrame:
@@ -32,9 +32,7 @@ def export_items_by_date(spark: SparkSession, mart: Mart, table_name: str) -> Da
     left behind. Returns one row per folder: order_date, rows and revenue.
     """
     dated_items = items_with_order_date(mart).repartitionByRange("order_date", "order_item_id")
-    dated_items.write.mode("overwrite").format("parquet").partitionBy("order_date").option(
-        "path", table_folder(dated_items.sparkSession, table_name)
-    ).saveAsTable(table_name)
+    replace_table(dated_items, table_name, partition_by="order_date")
     return export_summary(spark.table(table_name))
 
 

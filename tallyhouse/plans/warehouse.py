@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.plans import models
 from tallyhouse.plans.models import Mart
 from tallyhouse.plans.views import VIEW_NAMES, view_sql
-from tallyhouse.sources.catalog import Warehouse, counts_frame, publish_view, record_source, reopen, replace_table, source_of
+from tallyhouse.sources.catalog import Warehouse, counts_frame, publish_view, reopen, replace_table, source_stamp, stamp_of
 from tallyhouse.sources.exports import EXPORT_OF_STAGING, RAW_SCHEMAS, conform, missing_exports, read_export
 
 STAGING_NAMES = list(EXPORT_OF_STAGING)
@@ -43,8 +43,6 @@ def _run_concurrently(tasks: list[tuple[str, Callable[[], int]]]) -> list[tuple[
         return [(name, future.result()) for name, future in futures]
 
 
-# Under this name the mart notes which exports the last full refresh read.
-REFRESHED = "full_refresh"
 DIMENSIONS = ["dim_users", "dim_products", "dim_distribution_centers"]
 FACTS = ["fact_orders", "fact_order_items"]
 
@@ -61,9 +59,7 @@ def stage_one(
         raise FileNotFoundError(f"missing export: {export}")
     warehouse.ensure_databases()
     raw = read_export(warehouse.spark, export_dir, export, fmt, csv_multiline)
-    rows = replace_table(raw, warehouse.staging_name(name))
-    record_source(warehouse.spark, warehouse.staging_name(name), export_dir)
-    return rows
+    return replace_table(raw, warehouse.staging_name(name), stamp=source_stamp(export_dir))
 
 
 def stage_single_source(warehouse: Warehouse, export_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -107,15 +103,22 @@ def stored_mart(warehouse: Warehouse) -> Mart:
     )
 
 
+def _staged_stamp(warehouse: Warehouse, *names: str) -> str:
+    """The stamp of the exports that all of these staging tables come from, if they agree."""
+    stamps = {stamp_of(warehouse.spark, warehouse.staging_name(name)) for name in names}
+    return stamps.pop() or "unknown" if len(stamps) == 1 else "mixed"
+
+
 def transform_dimensions(warehouse: Warehouse) -> DataFrame:
     """Rebuild dim_users, dim_products and dim_distribution_centers from staging."""
     warehouse.ensure_databases()
-    built = {
-        "dim_users": models.dim_users(staged(warehouse, "users")),
-        "dim_products": models.dim_products(staged(warehouse, "products")),
-        "dim_distribution_centers": models.dim_distribution_centers(staged(warehouse, "distribution_centers")),
-    }
-    tasks = [(name, lambda name=name, df=df: replace_table(df, warehouse.mart_name(name))) for name, df in built.items()]
+    built = {"users": models.dim_users, "products": models.dim_products, "distribution_centers": models.dim_distribution_centers}
+
+    def build(source: str) -> int:
+        dimension = built[source](staged(warehouse, source))
+        return replace_table(dimension, warehouse.mart_name(f"dim_{source}"), stamp=_staged_stamp(warehouse, source))
+
+    tasks = [(f"dim_{source}", lambda source=source: build(source)) for source in built]
     return counts_frame(warehouse.spark, _run_concurrently(tasks))
 
 
@@ -125,9 +128,11 @@ def transform_facts(warehouse: Warehouse) -> DataFrame:
     buckets = warehouse.fact_buckets or None
     bucket_by = "order_id" if buckets else None
     orders = models.fact_orders(staged(warehouse, "orders"))
-    orders_rows = replace_table(orders, warehouse.mart_name("fact_orders"), bucket_by, buckets)
+    stamp = _staged_stamp(warehouse, "orders")
+    orders_rows = replace_table(orders, warehouse.mart_name("fact_orders"), bucket_by, buckets, stamp=stamp)
     items = models.fact_order_items(staged(warehouse, "order_items"), warehouse.mart("fact_orders"))
-    items_rows = replace_table(items, warehouse.mart_name("fact_order_items"), bucket_by, buckets)
+    stamp = _staged_stamp(warehouse, "orders", "order_items")
+    items_rows = replace_table(items, warehouse.mart_name("fact_order_items"), bucket_by, buckets, stamp=stamp)
     return counts_frame(warehouse.spark, [("fact_orders", orders_rows), ("fact_order_items", items_rows)])
 
 
@@ -145,7 +150,7 @@ def stage_absent(warehouse: Warehouse, export_dir: str, names: list[str]) -> Non
     warehouse.ensure_databases()
     for name in names:
         table = warehouse.staging_name(name)
-        if source_of(warehouse.spark, table) != export_dir or not reopen(warehouse.spark, table):
+        if stamp_of(warehouse.spark, table) != source_stamp(export_dir) or not reopen(warehouse.spark, table):
             stage_one(warehouse, export_dir, name)
 
 
@@ -173,15 +178,19 @@ def full_refresh(
     warehouse: Warehouse, export_dir: str, fmt: str = "parquet", csv_multiline: bool = True
 ) -> DataFrame:
     """Validate and stage all exports, rebuild the mart and publish the views (15 rows)."""
-    parts = [stage_all_sources(warehouse, export_dir, fmt, csv_multiline), transform_all(warehouse)]
-    record_source(warehouse.spark, warehouse.mart_name(REFRESHED), export_dir)
-    return _concat(parts)
+    return _concat([stage_all_sources(warehouse, export_dir, fmt, csv_multiline), transform_all(warehouse)])
+
 
+def stored_from(warehouse: Warehouse, export_dir: str, names: list[str] | None = None) -> bool:
+    """Whether these mart tables (all five by default) were last built from ``export_dir``.
 
-def refreshed_from(warehouse: Warehouse, export_dir: str) -> bool:
-    """Whether the last full refresh of the stored mart took its data from ``export_dir``."""
+    Makes them available by name if so; changes nothing else.
+    """
     warehouse.ensure_databases()
-    return source_of(warehouse.spark, warehouse.mart_name(REFRESHED)) == export_dir
+    tables = [warehouse.mart_name(name) for name in names or [*DIMENSIONS, *FACTS]]
+    return all(
+        stamp_of(warehouse.spark, table) == source_stamp(export_dir) and reopen(warehouse.spark, table) for table in tables
+    )
 
 
 def _concat(parts: list[DataFrame]) -> DataFrame:

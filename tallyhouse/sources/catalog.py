@@ -1,15 +1,20 @@
 """Warehouse tables and views in the Spark session catalog.
 
 Staging and mart tables are Parquet tables under the session's warehouse location
-(``spark.sql.warehouse.dir``), one database per layer. Each has a folder of its own that
-outlives the session: a later session can replace it, or ``reopen`` it by name.
-A table is replaced with an overwrite, which is idempotent: rerunning a step
-on unchanged input leaves the same table. Views are stored as SQL text over
-the stored tables, so every read reflects the tables as they are then.
+(``spark.sql.warehouse.dir``), one database per layer. Replacing a table writes a new folder
+and then points the table's name to it, so a query that is already reading finishes on the old
+rows, and a write that stops half-way leaves the table as it was. A folder's name tells when it
+was written and from which exports, so a later session can ``reopen`` the newest one.
+Views are stored as SQL text over the stored tables, so every read reflects the tables as they
+are then.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
+import uuid
+from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -50,44 +55,95 @@ class Warehouse:
         return self.spark.table(self.mart_name(name))
 
 
+# Folders that this process wrote and that still exist, oldest first, by table folder.
+_written: defaultdict[str, list[str]] = defaultdict(list)
+
+
 def replace_table(
-    df: DataFrame, qualified_name: str, bucket_by: str | None = None, buckets: int | None = None
+    df: DataFrame,
+    qualified_name: str,
+    bucket_by: str | None = None,
+    buckets: int | None = None,
+    partition_by: str | None = None,
+    stamp: str | None = None,
 ) -> int:
-    """Overwrite ``qualified_name`` with ``df`` and return the rows written.
+    """Replace table ``qualified_name`` by ``df`` and return the rows written.
 
     The rows are counted while they are written (an ``Observation``), so the
     count costs no second pass. With ``bucket_by`` the table is stored in
     ``buckets`` buckets of that column, each sorted by it; rows are first
     hash-partitioned the same way, so every task writes one bucket file.
-    Never replace a table that ``df`` reads from: the overwrite deletes the
-    old files before the new ones are complete.
+    ``stamp`` names the exports that the rows come from (``source_stamp``); without
+    one the table keeps its stamp.
+
+    Queries that are reading the table finish on the rows they started with. The folder
+    before the last one is deleted if this process wrote it; others are left alone.
     """
+    spark, home = df.sparkSession, table_folder(df.sparkSession, qualified_name)
+    stamp = stamp or stamp_of(spark, qualified_name) or "unknown"
+    folder = f"{home}/v-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}-{stamp}"
     observation = Observation()
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("overwrite").format("parquet")
-    if bucket_by is not None:
-        writer = (
-            observed.repartition(buckets, bucket_by)
-            .write.mode("overwrite")
-            .format("parquet")
-            .bucketBy(buckets, bucket_by)
-            .sortBy(bucket_by)
-        )
-    writer.option("path", table_folder(df.sparkSession, qualified_name)).saveAsTable(qualified_name)
+    exists = spark.catalog.tableExists(qualified_name)
+    plain = not (bucket_by or partition_by)
+    if exists and plain and _is_plain(spark, qualified_name) and spark.table(qualified_name).schema == df.schema:
+        observed.write.parquet(folder)
+        spark.sql(f"ALTER TABLE {qualified_name} SET LOCATION '{folder}'")
+    else:
+        if bucket_by is not None:
+            writer = observed.repartition(buckets, bucket_by).write.bucketBy(buckets, bucket_by).sortBy(bucket_by)
+        else:
+            writer = observed.write.partitionBy(partition_by) if partition_by else observed.write
+        database, _, name = qualified_name.replace("`", "").rpartition(".")
+        coming = f"{f'`{database}`.' if database else ''}`{name}_{uuid.uuid4().hex[:8]}`"
+        writer.format("parquet").option("path", folder).saveAsTable(coming)
+        # The files lie in a folder of their own, which dropping a name leaves alone.
+        spark.sql(f"DROP TABLE IF EXISTS {qualified_name}")
+        spark.sql(f"ALTER TABLE {coming} RENAME TO {qualified_name}")
+    _written[home].append(folder)
+    while len(_written[home]) > 2:
+        _delete(spark, _written[home].pop(0))
     return int(observation.get["rows"])
 
 
+def _is_plain(spark: SparkSession, qualified_name: str) -> bool:
+    """Whether a table has neither buckets nor partitions."""
+    return not any(c.isBucket or c.isPartition for c in spark.catalog.listColumns(qualified_name))
+
+
+def _files(spark: SparkSession, folder: str):
+    """A folder as the cluster's file system sees it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def _delete(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that ``replace_table`` wrote."""
+    files, path = _files(spark, folder)
+    files.delete(path, True)
+
+
 def table_folder(spark: SparkSession, qualified_name: str) -> str:
     """Where a table's files lie: a folder of its name in its database's folder, the current one if none is named."""
     database, _, name = qualified_name.replace("`", "").rpartition(".")
     return f"{spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri.rstrip('/')}/{name}"
 
 
+def newest_folder(spark: SparkSession, qualified_name: str) -> str | None:
+    """The folder that the last complete write of a table made, in this session or an earlier one."""
+    home = table_folder(spark, qualified_name)
+    files, path = _files(spark, home)
+    if not files.exists(path):
+        return None
+    names = sorted((s.getPath().getName() for s in files.listStatus(path) if s.getPath().getName().startswith("v-")), reverse=True)
+    return next((f"{home}/{n}" for n in names if files.exists(_files(spark, f"{home}/{n}/_SUCCESS")[1])), None)
+
+
 def reopen(spark: SparkSession, qualified_name: str) -> bool:
     """Make a table that an earlier session stored available by name; False if there is none."""
     if spark.catalog.tableExists(qualified_name):
         return True
-    folder = table_folder(spark, qualified_name)
+    folder = newest_folder(spark, qualified_name) or table_folder(spark, qualified_name)
     try:
         spark.read.parquet(folder)
     except AnalysisException:
@@ -98,23 +154,15 @@ def reopen(spark: SparkSession, qualified_name: str) -> bool:
     return True
 
 
-def record_source(spark: SparkSession, qualified_name: str, export_dir: str) -> None:
-    """Note beside a database's tables which folder of exports ``qualified_name`` was built from."""
-    note = spark.createDataFrame([(export_dir,)], "export_dir string").coalesce(1)
-    note.write.mode("overwrite").parquet(_source_folder(spark, qualified_name))
-
-
-def source_of(spark: SparkSession, qualified_name: str) -> str | None:
-    """The folder of exports that a stored table was built from, if it is known."""
-    try:
-        return spark.read.parquet(_source_folder(spark, qualified_name)).first()["export_dir"]
-    except AnalysisException:
-        return None
+def source_stamp(export_dir: str) -> str:
+    """A short name for a folder of exports, to mark the tables built from it."""
+    return hashlib.sha256(export_dir.rstrip("/").encode()).hexdigest()[:16]
 
 
-def _source_folder(spark: SparkSession, qualified_name: str) -> str:
-    database, _, name = table_folder(spark, qualified_name).rpartition("/")
-    return f"{database}/_sources/{name}"
+def stamp_of(spark: SparkSession, qualified_name: str) -> str | None:
+    """The stamp of the exports that a stored table was last built from."""
+    folder = newest_folder(spark, qualified_name)
+    return folder and folder.rpartition("-")[2]
 
 
 def publish_view(spark: SparkSession, qualified_name: str, select_sql: str) -> None:

@@ -157,3 +157,60 @@ def test_finished_steps_rerun_when_their_tables_are_gone(spark):
         refresh.daily_refresh_with_quality_gate(wh, folder, run_id, retry_delay_seconds=0)
     assert spark.catalog.tableExists(wh.mart_name("daily_top_category"))
     assert spark.catalog.tableExists(wh.staging_name("events"))
+
+
+def test_readers_keep_their_rows_while_a_table_is_replaced(spark):
+    wh = Warehouse(spark, mart_db="replaced_mart")
+    wh.ensure_databases()
+    table = wh.mart_name("numbers")
+    assert replace_table(spark.range(1000), table) == 1000
+    reading = spark.table(table)
+    # The first batch of rows is read before the replacement, the rest after it.
+    rows = reading.repartition(20).toLocalIterator()
+    seen = [next(rows).id]
+    assert replace_table(spark.range(5), table) == 5
+    assert sorted(seen + [r.id for r in rows]) == list(range(1000))
+    assert reading.count() == 1000 and spark.table(table).count() == 5
+    replace_table(spark.createDataFrame([("a",)], "word string"), table)
+    assert [tuple(r) for r in spark.table(table).collect()] == [("a",)]
+
+
+def test_a_write_that_fails_leaves_the_table_as_it_was(spark):
+    from pyspark.sql import functions as F
+
+    wh = Warehouse(spark, mart_db="failed_mart")
+    wh.ensure_databases()
+    table = wh.mart_name("numbers")
+    replace_table(spark.range(10), table, stamp="first")
+    with pytest.raises(Exception):
+        replace_table(spark.range(10).select(F.when(F.col("id") < 9, F.col("id")).otherwise(F.raise_error(F.lit("no")).cast("long")).alias("id")), table, stamp="second")
+    assert spark.table(table).count() == 10
+    spark.sql(f"DROP TABLE {table}")
+    from tallyhouse.sources.catalog import reopen, stamp_of
+
+    assert stamp_of(spark, table) == "first" and reopen(spark, table) and spark.table(table).count() == 10
+
+
+def test_the_mart_notices_a_table_from_other_exports(spark):
+    from tallyhouse.sources.catalog import source_stamp
+
+    here, there = data_dir("sf0.001"), data_dir("odd")
+    wh = Warehouse(spark, staging_db="mixed_staging", mart_db="mixed_mart")
+    warehouse.full_refresh(wh, here)
+    assert warehouse.stored_from(wh, here) and not warehouse.stored_from(wh, there)
+    # A damaged table still counts as the refresh's, so that checks see the damage.
+    replace_table(wh.mart("fact_orders").limit(0), wh.mart_name("fact_orders"))
+    assert warehouse.stored_from(wh, here) and wh.mart("fact_orders").count() == 0
+    replace_table(wh.mart("fact_orders"), wh.mart_name("fact_orders"), stamp=source_stamp(there))
+    assert not warehouse.stored_from(wh, here)
+
+
+def test_publishing_views_leaves_stored_tables_alone(spark):
+    from tallyhouse.sources.catalog import newest_folder
+
+    folder = data_dir("sf0.001")
+    jobs.publish_metric_views(spark, folder)
+    names = [Warehouse(spark).mart_name(n) for n in ("dim_products", "fact_orders", "fact_order_items")]
+    before = [newest_folder(spark, n) for n in names]
+    assert jobs.publish_metric_views(spark, folder).count() == 3
+    assert [newest_folder(spark, n) for n in names] == before
