@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans import (
     analytics,
+    buying,
     estimates,
     export,
+    fulfilment,
     inventory,
     models,
     monitoring,
@@ -34,7 +36,7 @@ from tallyhouse.plans import (
 )
 from tallyhouse.plans.models import Mart, build_mart
 from tallyhouse.sources.catalog import Warehouse, replace_table, source_stamp
-from tallyhouse.sources.exports import Exports
+from tallyhouse.sources.exports import Exports, conform
 
 
 def _exports(spark: SparkSession, export_dir: str) -> Exports:
@@ -67,6 +69,18 @@ def dim_users(spark: SparkSession, export_dir: str) -> DataFrame:
     return _stored(spark, export_dir, "dim_users", models.dim_users(_exports(spark, export_dir).typed("users")))
 
 
+def dim_users_history(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Rebuild the history of users, one row per dated version, and store it."""
+    users = _exports(spark, export_dir).typed("users")
+    return _stored(spark, export_dir, "dim_users_history", models.dim_users_history(users))
+
+
+def fact_web_sessions(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Rebuild the web visits from the events and store them."""
+    events = _exports(spark, export_dir).raw("events")
+    return _stored(spark, export_dir, "fact_web_sessions", web.fact_web_sessions(events))
+
+
 def dim_products(spark: SparkSession, export_dir: str) -> DataFrame:
     """Rebuild the product dimension from the product export and store it."""
     return _stored(spark, export_dir, "dim_products", models.dim_products(_exports(spark, export_dir).typed("products")))
@@ -225,6 +239,28 @@ def customer_lifetime_revenue(spark: SparkSession, export_dir: str) -> DataFrame
     return analytics.customer_lifetime_revenue(_mart(spark, export_dir))
 
 
+def order_last_visit(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Each active order with the buyer's last web visit before it, to credit the channel that led to it."""
+    return buying.order_last_visit(_mart(spark, export_dir), _exports(spark, export_dir).raw("events"))
+
+
+def products_bought_together(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Pairs of products that share five baskets or more, for cross-selling."""
+    return buying.products_bought_together(_mart(spark, export_dir))
+
+
+def product_views_and_sales(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Web views against sales per product, to find what is much viewed but rarely bought."""
+    return buying.product_views_and_sales(_mart(spark, export_dir), _exports(spark, export_dir).raw("events"))
+
+
+def fulfilment_times_by_center(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Hours until items are shipped and delivered, per distribution center."""
+    exports = _exports(spark, export_dir)
+    items = conform(exports.raw("order_items"), fulfilment.TIMED_ITEMS)
+    return fulfilment.fulfilment_times(items, exports.typed("orders"), build_mart(exports))
+
+
 # -- data-quality checks ---------------------------------------------------------
 
 def check_fact_orders_not_empty(spark: SparkSession, export_dir: str) -> DataFrame:

@@ -18,11 +18,11 @@ form one group and keep one row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import clean_code, clean_text, zero_if_null
-from tallyhouse.operators import keep_latest, keep_one, keep_with_parent, orphans
+from tallyhouse.operators import first_per_group, keep_latest, keep_one, keep_with_parent, orphans, sort_order
 
 USER_TIEBREAK = [
     "first_name", "last_name", "email", "age", "gender",
@@ -53,8 +53,8 @@ def latest_users(users: DataFrame) -> DataFrame:
     return keep_latest(users, "id", "created_at", USER_TIEBREAK)
 
 
-def clean_users(latest: DataFrame) -> DataFrame:
-    """Cleaned dimension columns of already deduplicated raw user rows."""
+def clean_users(latest: DataFrame, *more: str) -> DataFrame:
+    """Cleaned dimension columns of already deduplicated raw user rows, and the columns ``more`` as they are."""
     return latest.select(
         F.col("id").alias("user_id"),
         clean_text("first_name", "Unknown").alias("first_name"),
@@ -67,6 +67,7 @@ def clean_users(latest: DataFrame) -> DataFrame:
         clean_text("country", "Unknown").alias("country"),
         clean_text("traffic_source", "Unknown").alias("traffic_source"),
         F.col("created_at").alias("created_at_utc"),
+        *more,
     )
 
 
@@ -75,6 +76,23 @@ def dim_users(users: DataFrame) -> DataFrame:
     return clean_users(latest_users(users))
 
 
+def dim_users_history(users: DataFrame) -> DataFrame:
+    """Every dated version of each user, cleaned, with the period in which it held (13 columns).
+
+    Rows of one id and time are one version. Undated rows only count for an id without a dated one.
+    A version ends where the next one begins; the latest has no end and equals the user's row in ``dim_users``.
+    """
+    versions = first_per_group(users, ["id", "created_at"], sort_order(ascending=USER_TIEBREAK))
+    following = F.lead(F.struct("created_at")).over(Window.partitionBy("id").orderBy(F.asc_nulls_first("created_at")))
+    kept = versions.withColumn("next", following).where("created_at IS NOT NULL OR next IS NULL")
+    return clean_users(kept, "next").select(
+        *DIM_USERS_COLUMNS[:-1],
+        F.col("created_at_utc").alias("valid_from"),
+        F.col("next.created_at").alias("valid_to"),
+        F.col("next").isNull().alias("is_current"),
+    )
+
+
 def dim_products(products: DataFrame) -> DataFrame:
     """One cleaned record per product id, NULL prices and costs as 0.0 (8 columns)."""
     return keep_one(products, "id", PRODUCT_TIEBREAK).select(

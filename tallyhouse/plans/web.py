@@ -8,7 +8,7 @@ Spark pre-aggregates on the map side before shuffling.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EVENT_COLUMNS = [
@@ -58,3 +58,38 @@ def daily_conversion_funnel(events: DataFrame) -> DataFrame:
         F.sum("purchase").cast("bigint").alias("purchase_sessions"),
         (F.sum("purchase") / F.count(F.lit(1))).cast("double").alias("purchase_rate"),
     )
+
+
+def product_page(whole: bool = False) -> Column:
+    """The digits that name a product in the address of its page; NULL for other addresses.
+
+    With ``whole``, nothing but a query may follow them.
+    """
+    digits = F.regexp_extract("uri", r"^/product/([0-9]+)" + (r"(?:\?|\z)" if whole else ""), 1)
+    return F.nullif(digits, F.lit(""))
+
+
+def fact_web_sessions(events: DataFrame) -> DataFrame:
+    """One row per visit: who came, from where, where they landed, what they saw and whether they bought.
+
+    The first event is the one with the smallest sequence number, then the earliest, then the smallest
+    id. It gives the landing page, without its query, and the traffic source.
+    """
+    landing = F.struct(F.substring_index("uri", "?", 1).alias("landing_page"), "traffic_source")
+    return (
+        distinct_events(events)
+        .groupBy("session_id")
+        .agg(
+            F.min("user_id").alias("user_id"),
+            F.min("created_at").alias("started_at"),
+            F.max("created_at").alias("ended_at"),
+            F.count("*").alias("events"),
+            F.min_by(landing, F.struct("sequence_number", "created_at", "id")).alias("first"),
+            F.count_distinct(F.when(F.col("event_type") == "product", product_page())).alias("products_viewed"),
+            F.count_if(F.col("event_type") == "purchase").alias("purchases"),
+        )
+        .select(
+            "session_id", "user_id", "started_at", "ended_at", "events", "first.landing_page", "first.traffic_source",
+            "products_viewed", "purchases",
+        )
+    )
