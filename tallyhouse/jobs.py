@@ -162,6 +162,21 @@ def recent_top_categories(spark: SparkSession, export_dir: str) -> DataFrame:
     return reports.recent_top_categories(sales.daily_top_category(_mart(spark, export_dir)))
 
 
+def labelled_daily_sales(spark: SparkSession, export_dir: str) -> DataFrame:
+    """``recent_daily_sales`` under the headings that dashboards show."""
+    return reports.with_headings(recent_daily_sales(spark, export_dir), reports.RECENT_DAILY_SALES_HEADINGS)
+
+
+def labelled_category_sales(spark: SparkSession, export_dir: str) -> DataFrame:
+    """``recent_category_sales`` under the headings that dashboards show."""
+    return reports.with_headings(recent_category_sales(spark, export_dir), reports.RECENT_CATEGORY_SALES_HEADINGS)
+
+
+def labelled_top_categories(spark: SparkSession, export_dir: str) -> DataFrame:
+    """``recent_top_categories`` under the headings that dashboards show."""
+    return reports.with_headings(recent_top_categories(spark, export_dir), reports.RECENT_TOP_CATEGORIES_HEADINGS)
+
+
 # -- sales breakdowns -------------------------------------------------------------
 
 def sold_lines_without_product(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -331,6 +346,11 @@ def stage_all_sources(
     return warehouse.stage_all_sources(Warehouse(spark), export_dir, fmt, csv_multiline)
 
 
+def stage_csv_exports(spark: SparkSession, export_dir: str, csv_multiline: bool = True) -> DataFrame:
+    """Stage all seven CSV exports with types inferred from every value; each column's type and missing values."""
+    return warehouse.stage_csv_exports(Warehouse(spark), export_dir, csv_multiline)
+
+
 def transform_dimensions(spark: SparkSession, export_dir: str) -> DataFrame:
     """Rebuild the dimensions from staging (staging the exports they read where they are not)."""
     wh = Warehouse(spark)
@@ -374,6 +394,13 @@ def full_refresh(
     return warehouse.full_refresh(Warehouse(spark), export_dir, fmt, csv_multiline)
 
 
+def refresh_from_csv_exports(spark: SparkSession, export_dir: str, csv_multiline: bool = True) -> DataFrame:
+    """A full refresh from CSV exports; the daily metrics per category, read from the published view."""
+    wh = Warehouse(spark)
+    warehouse.full_refresh(wh, export_dir, "csv", csv_multiline)
+    return wh.mart("daily_commerce_metrics")
+
+
 # -- web events, inventory and export monitoring ----------------------------------------
 
 def distinct_events(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -480,12 +507,14 @@ def partitioned_fact_export(spark: SparkSession, export_dir: str) -> DataFrame:
     return export.export_items_by_date(spark, _mart(spark, export_dir), wh.mart_name("fact_order_items_by_date"))
 
 
-def stage_single_source(spark: SparkSession, export_dir: str, name: str = "orders") -> DataFrame:
+def stage_single_source(spark: SparkSession, export_dir: str, name: str = "orders", fmt: str = "parquet") -> DataFrame:
     """Stage one named export (default ``orders``) on its own; an unknown name is an error."""
-    return warehouse.stage_single_source(Warehouse(spark), export_dir, name)
+    return warehouse.stage_single_source(Warehouse(spark), export_dir, name, fmt)
 
 
-def daily_refresh_with_quality_gate(spark: SparkSession, export_dir: str, run_id: str | None = None) -> DataFrame:
+def daily_refresh_with_quality_gate(
+    spark: SparkSession, export_dir: str, run_id: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
     """The scheduled run: refresh everything, then fail if a quality check fails.
 
     A scheduler passes its logical run date as ``run_id``; restarting with the
@@ -493,4 +522,4 @@ def daily_refresh_with_quality_gate(spark: SparkSession, export_dir: str, run_id
     new run that executes all steps.
     """
     run = run_id or f"adhoc-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    return refresh.daily_refresh_with_quality_gate(Warehouse(spark), export_dir, run, retry_delay_seconds=120.0)
+    return refresh.daily_refresh_with_quality_gate(Warehouse(spark), export_dir, run, retry_delay_seconds=120.0, fmt=fmt)

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,8 +27,11 @@ from tallyhouse.plans import models
 from tallyhouse.plans.models import Mart
 from tallyhouse.plans.views import VIEW_NAMES, view_sql
 from tallyhouse.sources.catalog import Warehouse, counts_frame, publish_view, reopen, replace_table, source_stamp, stamp_of
+from tallyhouse.sources.csv_exports import ColumnReport, inferred_columns, typed
 from tallyhouse.sources.exports import EXPORT_OF_STAGING, RAW_SCHEMAS, conform, missing_exports, read_export
 
+T = TypeVar("T")
+
 STAGING_NAMES = list(EXPORT_OF_STAGING)
 
 # Independent writes (the seven staging tables, the three dimensions) are
@@ -36,7 +40,7 @@ STAGING_NAMES = list(EXPORT_OF_STAGING)
 MAX_CONCURRENT_WRITES = 8
 
 
-def _run_concurrently(tasks: list[tuple[str, Callable[[], int]]]) -> list[tuple[str, int]]:
+def _run_concurrently(tasks: list[tuple[str, Callable[[], T]]]) -> list[tuple[str, T]]:
     """Run named write tasks in parallel driver threads; results in the given order."""
     with ThreadPoolExecutor(max_workers=min(MAX_CONCURRENT_WRITES, len(tasks))) as pool:
         futures = [(name, pool.submit(task)) for name, task in tasks]
@@ -50,7 +54,7 @@ FACTS = ["fact_orders", "fact_order_items"]
 def stage_one(
     warehouse: Warehouse, export_dir: str, name: str, fmt: str = "parquet", csv_multiline: bool = True
 ) -> int:
-    """Replace staging table ``name`` with every row and column of its export."""
+    """Replace staging table ``name`` with every row and column of its export; CSV columns get inferred types."""
     if name not in EXPORT_OF_STAGING:
         raise ValueError(f"unknown table name: {name!r}; expected one of {', '.join(STAGING_NAMES)}")
     export = EXPORT_OF_STAGING[name]
@@ -58,10 +62,30 @@ def stage_one(
     if missing:
         raise FileNotFoundError(f"missing export: {export}")
     warehouse.ensure_databases()
-    raw = read_export(warehouse.spark, export_dir, export, fmt, csv_multiline)
+    if fmt == "csv":
+        return _stage_csv(warehouse, export_dir, name, csv_multiline)[0]
+    raw = read_export(warehouse.spark, export_dir, export, fmt)
     return replace_table(raw, warehouse.staging_name(name), stamp=source_stamp(export_dir))
 
 
+def _stage_csv(warehouse: Warehouse, export_dir: str, name: str, multiline: bool) -> tuple[int, list[ColumnReport]]:
+    """Stage a CSV export with inferred types; the rows staged and what each column holds."""
+    text = read_export(warehouse.spark, export_dir, EXPORT_OF_STAGING[name], "csv", multiline)
+    columns = inferred_columns(text)
+    return replace_table(typed(text, columns), warehouse.staging_name(name), stamp=source_stamp(export_dir)), columns
+
+
+def stage_csv_exports(warehouse: Warehouse, export_dir: str, multiline: bool = True) -> DataFrame:
+    """Stage all seven CSV exports; the type and missing values of each column."""
+    validate_inputs(warehouse.spark, export_dir, "csv")
+    warehouse.ensure_databases()
+    found = _run_concurrently(
+        [(name, lambda name=name: _stage_csv(warehouse, export_dir, name, multiline)[1]) for name in STAGING_NAMES]
+    )
+    rows = [(name, c.column_name, c.data_type, c.missing) for name, columns in found for c in columns]
+    return warehouse.spark.createDataFrame(rows, "table_name string, column_name string, data_type string, missing bigint")
+
+
 def stage_single_source(warehouse: Warehouse, export_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Stage one export on its own; only that export has to exist."""
     rows = stage_one(warehouse, export_dir, name, fmt)

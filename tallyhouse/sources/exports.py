@@ -83,7 +83,8 @@ def read_csv(spark: SparkSession, path: str, sep: str = ",", multiline: bool = T
     Doubled quotes and quoted newlines are read as values. An unquoted empty
     field is NULL and a quoted empty field (``""``) is an empty string, so
     blank and missing values stay apart as they were exported. A row with the wrong
-    number of fields fails the job when the rows are written. ``multiline``
+    number of fields, or a file whose columns come in another order than those of the
+    first, fails the job when the rows are written. ``multiline``
     keeps quoted newlines intact but stops Spark from splitting one file across
     tasks; turn it off for large files without quoted newlines, or export a
     folder of files.
@@ -96,6 +97,7 @@ def read_csv(spark: SparkSession, path: str, sep: str = ",", multiline: bool = T
         .option("nullValue", _NO_NULL_MARKER)
         .option("multiLine", multiline)
         .option("mode", "FAILFAST")
+        .option("enforceSchema", False)
         .option("inferSchema", False)
         .csv(path)
     )

@@ -157,3 +157,15 @@ def test_gate_passes_and_returns_the_report_when_all_checks_pass(spark, mart):
     report = quality.quality_gate(spark, dated).collect()
     assert [r["check_name"] for r in report] == quality.CHECK_NAMES
     assert all(r["ok"] for r in report)
+
+
+def test_labelled_reports_show_the_display_headings(spark):
+    from tallyhouse import jobs
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.001")
+    assert jobs.labelled_daily_sales(spark, folder).columns == ["order_date", "Toplam Sipariş", "Net Ciro ($)"]
+    assert jobs.labelled_category_sales(spark, folder).columns == ["order_date", "Kategori", "Satılan Ürün Adedi", "Kategori Cirosu ($)"]
+    labelled = jobs.labelled_top_categories(spark, folder)
+    assert labelled.columns == ["order_date", "Günün Lider Kategorisi", "Elde Edilen Ciro ($)"]
+    assert [tuple(r) for r in labelled.collect()] == [tuple(r) for r in jobs.recent_top_categories(spark, folder).collect()]
