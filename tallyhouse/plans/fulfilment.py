@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyhouse.functions.times import seconds_since_1970
 from tallyhouse.operators import join_dimension, keep_latest
 from tallyhouse.plans.models import ITEM_TIEBREAK, Mart
 from tallyhouse.sources.exports import RAW_SCHEMAS
@@ -20,14 +21,8 @@ TIMED_ITEMS = T.StructType(
 )
 
 
-def _seconds(at: Column) -> Column:
-    """Seconds since 1970 of a time without a zone, as a decimal."""
-    of_day = F.hour(at) * 3600 + F.minute(at) * 60 + F.date_part(F.lit("SECOND"), at)
-    return F.unix_date(F.to_date(at)).cast("bigint") * 86400 + of_day
-
-
 def _hours(since: str, until: str) -> Column:
-    return F.floor((_seconds(F.col(until)) - _seconds(F.col(since))) / 3600).cast("bigint")
+    return F.floor((seconds_since_1970(until) - seconds_since_1970(since)) / 3600).cast("bigint")
 
 
 def fulfilment_times(items: DataFrame, orders: DataFrame, mart: Mart) -> DataFrame:

@@ -12,6 +12,8 @@ below on it, leaving any option the application already set explicitly in
 * Static broadcast decisions use Spark's default threshold on estimated
   sizes; the adaptive threshold additionally converts a join to a broadcast
   once a side's real size has been measured below it.
+* Streams keep their state in RocksDB, on local disk and in the checkpoint, so
+  that it need not fit in the executors' memory.
 """
 
 from __future__ import annotations
@@ -29,6 +31,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

@@ -37,7 +37,7 @@ _TYPES = {
 }
 
 
-def _schema(columns: str) -> T.StructType:
+def schema_of(columns: str) -> T.StructType:
     """A schema from ``"name TYPE, name TYPE"`` with the few types the exports use."""
     fields = []
     for column in columns.split(","):
@@ -48,19 +48,19 @@ def _schema(columns: str) -> T.StructType:
 
 # The columns each model consumes and the types they are strictly cast to.
 RAW_SCHEMAS: dict[str, T.StructType] = {
-    "users": _schema(
+    "users": schema_of(
         "id BIGINT, first_name STRING, last_name STRING, email STRING, age INT, gender STRING, "
         "city STRING, state STRING, country STRING, traffic_source STRING, created_at TIMESTAMP_NTZ"
     ),
-    "products": _schema(
+    "products": schema_of(
         "id BIGINT, name STRING, category STRING, brand STRING, department STRING, "
         "retail_price DOUBLE, cost DOUBLE, distribution_center_id BIGINT"
     ),
-    "distribution_centers": _schema("id BIGINT, name STRING, latitude DOUBLE, longitude DOUBLE"),
-    "orders": _schema(
+    "distribution_centers": schema_of("id BIGINT, name STRING, latitude DOUBLE, longitude DOUBLE"),
+    "orders": schema_of(
         "order_id BIGINT, user_id BIGINT, status STRING, created_at TIMESTAMP_NTZ, num_of_item BIGINT"
     ),
-    "order_items": _schema(
+    "order_items": schema_of(
         "id BIGINT, order_id BIGINT, user_id BIGINT, product_id BIGINT, inventory_item_id BIGINT, "
         "status STRING, created_at TIMESTAMP_NTZ, sale_price DOUBLE"
     ),

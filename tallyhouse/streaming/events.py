@@ -1,105 +1,34 @@
-"""Per-day web event counts maintained continuously from the event stream.
+"""Daily counts of web events, kept current from the event stream.
 
-Events arrive up to two weeks late and some are delivered twice. Each
-micro-batch appends the events not seen before (by id) as its own folder of
-distinct events, partitioned by event date (written once per batch, replaced
-if the batch is replayed), then recounts only the (day, event type) groups the
-batch touched, so a late event still counts on its own day and a repeated
-delivery counts once. A repeated delivery carries the same creation time, so
-both steps read only the stored events of the batch's days. Distinct session and user counts cannot be updated by addition,
-which is why the touched groups are recounted from the distinct events.
+Events arrive up to two weeks late and some are delivered twice. The stream keeps each event once, by id,
+so a late event counts on its own day and a repeated delivery changes nothing. Distinct sessions and users
+cannot be added up from batch to batch; they are counted from the kept events when asked for.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.plans import web
-from tallyhouse.streaming.state import VersionedTable
+from tallyhouse.sources.exports import schema_of
+from tallyhouse.streaming.state import LatestRows
 
-EVENT_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.LongType()),
-        T.StructField("user_id", T.LongType()),
-        T.StructField("sequence_number", T.IntegerType()),
-        T.StructField("session_id", T.StringType()),
-        T.StructField("created_at", T.TimestampNTZType()),
-        T.StructField("ip_address", T.StringType()),
-        T.StructField("city", T.StringType()),
-        T.StructField("state", T.StringType()),
-        T.StructField("postal_code", T.StringType()),
-        T.StructField("browser", T.StringType()),
-        T.StructField("traffic_source", T.StringType()),
-        T.StructField("uri", T.StringType()),
-        T.StructField("event_type", T.StringType()),
-    ]
-)
-COUNTS_SCHEMA = T.StructType(
-    [
-        T.StructField("event_date", T.DateType()),
-        T.StructField("event_type", T.StringType()),
-        T.StructField("events", T.LongType()),
-        T.StructField("sessions", T.LongType()),
-        T.StructField("users", T.LongType()),
-    ]
-)
-GROUP = ["event_date", "event_type"]
+# What the counts need of an event.
+EVENT_SCHEMA = schema_of("id BIGINT, created_at TIMESTAMP_NTZ, event_type STRING, session_id STRING, user_id BIGINT")
 
 
-def read_event_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw web events from Parquet files arriving in ``folder``."""
-    return spark.readStream.schema(EVENT_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+class StreamedEvents:
+    """Distinct web events as a stream has left them; state lies in ``location``."""
 
-
-class EventCountStream:
-    """Daily event counts kept current from an event stream."""
-
-    def __init__(self, spark: SparkSession, state_location: str):
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.location = state_location.rstrip("/")
-        self.counts = VersionedTable(spark, f"{self.location}/counts", COUNTS_SCHEMA)
-
-    def result(self) -> DataFrame:
-        return self.counts.read()
-
-    def _seen(self, through_batch: int, dates: list) -> DataFrame:
-        """Distinct events of ``dates`` appended by batches up to ``through_batch``.
-
-        Events are stored per batch and event date, so only the folders of
-        those dates are read.
-        """
-        schema = T.StructType(
-            [*EVENT_SCHEMA.fields, T.StructField("batch", T.LongType()), T.StructField("event_date", T.DateType())]
-        )
-        try:
-            stored = self.spark.read.schema(schema).parquet(f"{self.location}/events")
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema).drop("batch")
-        return stored.where((F.col("batch") <= through_batch) & F.col("event_date").isin(dates)).drop("batch")
+        self.latest = LatestRows(spark, location, EVENT_SCHEMA, "id", "created_at", ["event_type", "session_id", "user_id"])
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= self.counts.last_committed():
-            return
-        incoming = web.distinct_events(batch).withColumn("event_date", F.col("created_at").cast("date"))
-        # The days of one micro-batch are bounded by how late events arrive:
-        # a short list of dates that prunes the stored event folders.
-        dates = [row["event_date"] for row in incoming.select("event_date").distinct().collect()]
-        seen = self._seen(batch_id - 1, dates)
-        arrived = incoming.join(seen.select("id"), on="id", how="left_anti")
-        folder = f"{self.location}/events/batch={batch_id}"
-        arrived.write.mode("overwrite").partitionBy("event_date").parquet(folder)
-        written = self.spark.read.schema("event_type string, event_date date").parquet(folder)
-        touched = written.select("event_date", "event_type").distinct()
-        events = self._seen(batch_id, dates).join(touched, on=GROUP, how="left_semi")
-        recounted = web.daily_event_counts(events.drop("event_date"))
-        kept = self.result().join(touched, on=GROUP, how="left_anti")
-        self.counts.commit(kept.unionByName(recounted.select(*kept.columns)), batch_id)
+    def follow(self, folder: str, files_per_batch: int = 1) -> None:
+        """Take in all events that have arrived in the Parquet files of ``folder``."""
+        files = self.spark.readStream.schema(EVENT_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+        self.latest.start(files.parquet(folder)).awaitTermination()
 
-    def start(self, events: DataFrame, checkpoint_location: str, available_now: bool = True) -> StreamingQuery:
-        writer = events.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint_location)
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        return writer.start()
+    def daily_counts(self) -> DataFrame:
+        """Per day and event type: distinct events, sessions and signed-in users."""
+        return web.daily_event_counts(self.latest.rows())

@@ -1,191 +1,71 @@
-"""Daily sales metrics maintained continuously from streams of raw order and item rows.
-
-Raw rows arrive late, repeated and re-versioned (an order cancelled by a later
-version must leave the figures). Spark's streaming aggregations cannot take a
-contribution back, so each micro-batch is handled with ``foreachBatch``:
-
-1. the batch's order and item rows are upserted into the order and item
-   states (``tallyhouse.streaming.merge``), versioned by the batch id;
-2. the days the batch can change are found: the dates of every order the
-   batch touches, before and after, including the orders of touched items;
-3. only those days are recomputed from the new states and replace their rows
-   in the versioned result table.
-
-The stream's checkpoint records which files each batch read; a batch that is
-replayed after a restart rewrites the same versions, so rows are neither lost
-nor counted twice.
+"""The mart and its daily metrics, kept current from streams of raw order, item and user rows.
+
+The streams keep the winning raw row per order, item and user (``tallyhouse.streaming.state``). The facts
+and metrics are computed from these rows with the same functions that build the mart from whole exports,
+so they always equal a full rebuild over the rows received so far: a later version replaces an earlier
+one, a late stale row changes nothing, and an item waits until its order arrives.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.plans import models, sales
+from tallyhouse.operators import keep_with_parent
+from tallyhouse.operators.changes import changed_rows
+from tallyhouse.plans import models
 from tallyhouse.plans.models import Mart
+from tallyhouse.sources.catalog import reopen, replace_table
 from tallyhouse.sources.exports import RAW_SCHEMAS
-from tallyhouse.streaming.keyed import DEFAULT_BUCKET_WIDTH
-from tallyhouse.streaming.merge import IncrementalItems
-from tallyhouse.streaming.state import VersionedTable
-
-ORDER_COLUMNS = RAW_SCHEMAS["orders"].fieldNames()
-ITEM_COLUMNS = RAW_SCHEMAS["order_items"].fieldNames()
-
-DAILY_SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("order_date", T.DateType()),
-        T.StructField("daily_order_volume", T.LongType()),
-        T.StructField("daily_revenue", T.DoubleType()),
-    ]
-)
-DAILY_COMMERCE_SCHEMA = T.StructType(
-    [
-        T.StructField("order_date", T.DateType()),
-        T.StructField("category", T.StringType()),
-        T.StructField("category_order_volume", T.LongType()),
-        T.StructField("units_sold", T.LongType()),
-        T.StructField("category_revenue", T.DoubleType()),
-        T.StructField("daily_order_volume", T.LongType()),
-        T.StructField("daily_revenue", T.DoubleType()),
-    ]
-)
-
-
-def read_order_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw order rows from Parquet files arriving in ``folder``."""
-    return spark.readStream.schema(RAW_SCHEMAS["orders"]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
-
-
-def read_item_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw order-item rows from Parquet files arriving in ``folder``."""
-    return (
-        spark.readStream.schema(RAW_SCHEMAS["order_items"])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
-
-
-def tagged_changes(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """One stream of both kinds of row, tagged by ``kind``."""
-    tagged_orders = orders.select(*ORDER_COLUMNS).withColumn("kind", F.lit("order"))
-    tagged_items = items.select(*ITEM_COLUMNS).withColumn("kind", F.lit("item"))
-    return tagged_orders.unionByName(tagged_items, allowMissingColumns=True)
-
-
-def affected_days(orders_before, items_before, orders_batch, items_batch) -> DataFrame:
-    """Order dates whose sold lines a batch can change (NULL dates are in no metric).
-
-    The touched orders are those of the batch, those of the batch's items, and
-    those the replaced item versions pointed to. An order's date after the
-    merge is the date of its old winner or of a batch row, so both sides are
-    looked up.
-    """
-    replaced_items = items_before.join(
-        items_batch.select("id"), items_before["id"].eqNullSafe(items_batch["id"]), "left_semi"
-    )
-    touched = (
-        orders_batch.select("order_id")
-        .unionByName(items_batch.select("order_id"))
-        .unionByName(replaced_items.select("order_id"))
-        .where(F.col("order_id").isNotNull())
-        .distinct()
-    )
-    versions = orders_before.select("order_id", "created_at").unionByName(orders_batch.select("order_id", "created_at"))
-    return (
-        versions.join(touched, on="order_id", how="left_semi")
-        .select(F.col("created_at").cast("date").alias("order_date"))
-        .where(F.col("order_date").isNotNull())
-        .distinct()
-    )
-
-
-class SalesMetricStream:
-    """A daily sales metric kept current from order and item streams.
-
-    ``metric`` computes the metric from a ``Mart`` (for example
-    ``tallyhouse.plans.sales.daily_summary_metrics``); ``products`` gives the
-    product dimension, read again at every batch.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        state_location: str,
-        metric: Callable[[Mart], DataFrame],
-        schema: T.StructType,
-        products: Callable[[], DataFrame],
-        bucket_width: int = DEFAULT_BUCKET_WIDTH,
-    ):
-        self.spark = spark
-        self.metric = metric
-        self.products = products
-        self.location = state_location.rstrip("/")
-        self.tracker = IncrementalItems(spark, f"{self.location}/state", bucket_width)
-        self.result_table = VersionedTable(spark, f"{self.location}/result", schema)
-
-    def result(self) -> DataFrame:
-        """The metric as of the last committed batch."""
-        return self.result_table.read()
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Handle one micro-batch (the ``foreachBatch`` function)."""
-        if batch_id <= self.result_table.last_committed():
-            return
-        batch.persist()
-        try:
-            self._merge(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        orders_batch = batch.where(F.col("kind") == "order").select(*ORDER_COLUMNS)
-        items_batch = batch.where(F.col("kind") == "item").select(*ITEM_COLUMNS)
-        # The affected days are stored before the states change, so a batch
-        # replayed after a partial merge still recomputes the right days.
-        days_path = f"{self.location}/affected/batch={batch_id:08d}"
-        if not self.tracker.applied(batch_id):
-            days = affected_days(self.tracker.orders.state(), self.tracker.items.state(), orders_batch, items_batch)
-            days.write.mode("overwrite").parquet(days_path)
-        days = self.spark.read.schema("order_date date").parquet(days_path)
-        self.tracker.apply(orders_batch, items_batch, batch_id)
-        orders_after = self.tracker.orders.state()
-
-        fact_orders = models.clean_orders(orders_after).join(days, on="order_date", how="left_semi")
-        mart = Mart(
-            dim_users=None,
-            dim_products=self.products(),
-            dim_distribution_centers=None,
-            fact_orders=fact_orders,
-            fact_order_items=self.tracker.fact(),
+from tallyhouse.streaming.state import LatestRows
+
+# Each streamed export: its key and the columns that break ties between versions.
+STREAMED = {
+    "orders": ("order_id", models.ORDER_TIEBREAK),
+    "order_items": ("id", models.ITEM_TIEBREAK),
+    "users": ("id", models.USER_TIEBREAK),
+}
+
+
+def read_stream(spark: SparkSession, name: str, folder: str, files_per_batch: int = 1) -> DataFrame:
+    """Raw rows of export ``name`` from Parquet files arriving in ``folder``."""
+    return spark.readStream.schema(RAW_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+
+class StreamedMart:
+    """Orders, items and users as streams have left them; state lies in folders of their own below ``location``."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.latest = {
+            name: LatestRows(spark, f"{location}/{name}", RAW_SCHEMAS[name], key, "created_at", ties)
+            for name, (key, ties) in STREAMED.items()
+        }
+
+    def follow(self, **arriving: DataFrame) -> None:
+        """Take in all rows that have arrived on the given streams (``orders``, ``order_items``, ``users``)."""
+        for query in [self.latest[name].start(stream) for name, stream in arriving.items()]:
+            query.awaitTermination()
+
+    def fact_orders(self) -> DataFrame:
+        return models.clean_orders(self.latest["orders"].rows())
+
+    def fact_order_items(self) -> DataFrame:
+        """Current items whose order has arrived."""
+        return models.clean_items(keep_with_parent(self.latest["order_items"].rows(), self.latest["orders"].rows(), "order_id"))
+
+    def dim_users(self) -> DataFrame:
+        return models.clean_users(self.latest["users"].rows())
+
+    def mart(self, products: DataFrame) -> Mart:
+        """The streamed facts with a product dimension, for any of the sales metrics."""
+        return Mart(
+            dim_users=self.dim_users, dim_products=products, fact_orders=self.fact_orders, fact_order_items=self.fact_order_items,
+            current_items=lambda: models.clean_items(self.latest["order_items"].rows()),
         )
-        recomputed = self.metric(mart)
-        kept = self.result().join(days, on="order_date", how="left_anti")
-        self.result_table.commit(kept.unionByName(recomputed.select(*kept.columns)), batch_id)
-
-    def start(self, changes: DataFrame, checkpoint_location: str, available_now: bool = True) -> StreamingQuery:
-        """Start the stream; with ``available_now`` it processes what has arrived, then stops."""
-        writer = changes.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint_location)
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        return writer.start()
-
-
-def daily_summary_stream(
-    spark: SparkSession, state_location: str, products: Callable[[], DataFrame], bucket_width: int = DEFAULT_BUCKET_WIDTH
-) -> SalesMetricStream:
-    """Daily order volume and revenue, kept current."""
-    return SalesMetricStream(
-        spark, state_location, sales.daily_summary_metrics, DAILY_SUMMARY_SCHEMA, products, bucket_width
-    )
-
-
-def daily_category_stream(
-    spark: SparkSession, state_location: str, products: Callable[[], DataFrame], bucket_width: int = DEFAULT_BUCKET_WIDTH
-) -> SalesMetricStream:
-    """Daily per-category sales metrics, kept current."""
-    return SalesMetricStream(
-        spark, state_location, sales.daily_commerce_metrics, DAILY_COMMERCE_SCHEMA, products, bucket_width
-    )
+
+
+def publish_days(metric: DataFrame, table: str) -> DataFrame:
+    """Replace ``table`` by a metric with one row per ``order_date``; the days that were added, removed or changed."""
+    spark = metric.sparkSession
+    before = spark.table(table) if reopen(spark, table) else spark.createDataFrame([], metric.schema)
+    replace_table(metric, table)
+    return changed_rows(before, spark.table(table), "order_date").withColumnRenamed("key_value", "order_date")

@@ -1,21 +1,22 @@
-"""Versioned tables for incremental and streaming jobs.
+"""What streaming jobs remember: the current row of each key, in the state of a streaming aggregate.
 
-A ``VersionedTable`` keeps each committed version in its own Parquet folder
-(``v00000042``) and a commit log of version numbers. A version is written
-first and committed second, so a reader never sees a half-written version,
-and rewriting the same version number after a failure replaces it. Reads take
-the newest committed version; earlier versions stay for audit and rollback.
-
-Locations must be on storage every executor and the driver share, such as the
-folder named by ``spark.checkpoint.dir``.
+Raw rows arrive late, repeated and re-versioned. ``LatestRows`` keeps the row that a full rebuild would
+choose among all rows received so far. Spark stores that state and the stream's progress together in
+the checkpoint, batch by batch, so a job that stops or repeats a batch neither loses nor counts a row
+twice. Each batch costs what it touches; the state is read, in parallel, when its rows are asked for.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Sequence
+
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from tallyhouse.functions.times import seconds_since_1970
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:
@@ -26,45 +27,35 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}"
 
 
-class VersionedTable:
-    """A table whose committed versions are numbered folders under ``location``."""
-
-    def __init__(self, spark: SparkSession, location: str, schema: T.StructType):
-        self.spark = spark
-        self.location = location.rstrip("/")
-        self.schema = schema
-        self._last: int | None = None
-
-    def _commits_path(self) -> str:
-        return f"{self.location}/_commits"
-
-    def _version_path(self, version: int) -> str:
-        return f"{self.location}/v{version:08d}"
-
-    def last_committed(self) -> int:
-        """The newest committed version, or -1 when nothing has been committed.
-
-        Read from the commit log once, then tracked as this object commits.
-        """
-        if self._last is None:
-            try:
-                commits = self.spark.read.parquet(self._commits_path())
-                latest = commits.agg(F.max("version")).first()[0]
-            except AnalysisException:
-                latest = None
-            self._last = -1 if latest is None else int(latest)
-        return self._last
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """A committed version (the newest by default); empty before the first commit."""
-        version = self.last_committed() if version is None else min(version, self.last_committed())
-        if version < 0:
+class LatestRows:
+    """One row per ``key`` of a stream of rows: the latest by ``ts``, ties by ``tiebreak`` ascending.
+
+    NULLs come last in both, as in ``tallyhouse.operators.keep_latest``; the NULL key is a key like any
+    other. Together the columns named must be all of ``schema``. ``location`` is the stream's checkpoint, on
+    storage that the cluster shares.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, schema: T.StructType, key: str, ts: str, tiebreak: Sequence[str]):
+        self.spark, self.location, self.schema, self.key = spark, location, schema, key
+        # The smallest struct wins: dated rows first, then the latest, then by each column with NULLs last.
+        order = [F.col(ts).isNull().alias("is_undated"), (-seconds_since_1970(ts)).alias("seconds_back")]
+        for column in tiebreak:
+            order += [F.col(column).isNull().alias(f"no_{column}"), F.col(column)]
+        self._winner = F.min(F.struct(*order, ts)).alias("winner")
+
+    def start(self, arriving: DataFrame, available_now: bool = True) -> StreamingQuery:
+        """Follow a stream of rows; with ``available_now`` take what has arrived, then stop."""
+        writer = arriving.groupBy(self.key).agg(self._winner).writeStream.outputMode("update").format("noop")
+        trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
+        return writer.option("checkpointLocation", self.location).trigger(**trigger).start()
+
+    def rows(self) -> DataFrame:
+        """The current row of every key as of the last finished batch; none before the first."""
+        try:
+            state = self.spark.read.format("statestore").load(self.location)
+        except PySparkException as err:
+            if "STDS_" not in (err.getCondition() or ""):
+                raise
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._version_path(version))
-
-    def commit(self, df: DataFrame, version: int) -> None:
-        """Write ``df`` as ``version``, then record the commit."""
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._version_path(version))
-        marker = self.spark.createDataFrame([(version,)], "version bigint")
-        marker.write.mode("append").parquet(self._commits_path())
-        self._last = max(version, self.last_committed())
+        row = state.select("key.*", F.col("value").getField("min").alias("winner"))
+        return row.select(*(f.name if f.name == self.key else F.col(f"winner.{f.name}") for f in self.schema.fields))

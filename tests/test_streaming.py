@@ -1,39 +1,47 @@
-"""Streaming jobs: a restart from the checkpoint neither loses nor double-counts rows.
+"""Streamed tables equal a full rebuild over the rows received so far, also after a restart.
 
-The orders, items, products and events below are made up for the test.
+The orders, items, users and events below are made up for the test.
 """
 
 import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.plans import models, sales, web
 from tallyhouse.plans.models import Mart
 from tallyhouse.sources.exports import RAW_SCHEMAS
-from tallyhouse.streaming import events as event_stream
-from tallyhouse.streaming import sales as sales_stream
-from tallyhouse.streaming.keyed import KeyedState
+from tallyhouse.streaming.events import EVENT_SCHEMA, StreamedEvents
+from tallyhouse.streaming.sales import StreamedMart, publish_days, read_stream
 
 
 def ts(day, hour=0):
     return dt.datetime(2025, 7, day, hour)
 
 
-ORDER_FILES = [
-    [(1, 10, "Complete", ts(1), 1), (2, 11, "Shipped", ts(1, 3), 2)],
-    [(3, 12, "Processing", ts(2), 1), (1, 10, "Cancelled", ts(4), 1)],
-    [(4, 13, "Complete", ts(2, 5), 1), (2, 11, "Shipped", None, 2)],
+ORDERS = [
+    # order_id, user_id, status, created_at, num_of_item
+    [(1, 10, "Processing", ts(1), 2), (2, 11, "Shipped", ts(1, 5), 1), (None, 12, "Complete", ts(2), 1)],
+    # A later version of order 1 (cancelled), a stale copy without a date, an exact repeat.
+    [(1, 10, " Cancelled ", ts(3), 2), (2, 11, "Shipped", None, 1), (2, 11, "Shipped", ts(1, 5), 1)],
+    # A late, older version of order 1 changes nothing; ties on created_at go to the smaller value, NULL last.
+    [(1, 10, "Complete", ts(2), 2), (3, 13, "Returned", ts(4), None), (3, 13, "Complete", ts(4), None),
+     (3, 13, "Complete", ts(4), 7), (None, 14, "Complete", ts(1), 3)],
 ]
-ITEM_FILES = [
-    [(100, 1, 10, 7, 1, "Complete", ts(1), 30.0), (101, 2, 11, 8, 2, "Complete", ts(1, 3), 12.5)],
+ITEMS = [
+    # Item 103 is there before its order.
+    [(100, 1, 10, 7, 1, "Complete", ts(1), 30.0), (101, 2, 11, 8, 2, "Complete", ts(1, 3), 12.5), (103, 3, 12, 9, 4, "Complete", ts(2), 5.0)],
     [(102, 2, 11, 7, 3, "Returned", ts(1, 3), 40.0), (103, 3, 12, 9, 4, "Complete", ts(2), 5.0)],
-    # A late item of order 4, a re-version moving item 101 to a missing order, an exact repeat.
-    [(104, 4, 13, 8, 5, "Complete", ts(2, 5), 9.0), (101, 404, 11, 8, 2, "Complete", ts(6), 12.5),
-     (103, 3, 12, 9, 4, "Complete", ts(2), 5.0)],
+    # A late item of order 3, and a new version that moves item 101 to a missing order.
+    [(104, 3, 13, 8, 5, "Complete", ts(2, 5), 9.0), (101, 404, 11, 8, 2, "Complete", ts(6), 12.5), (None, 3, 1, 1, 1, None, None, None)],
 ]
-PRODUCTS = [(7, "Tee", "Tops", "B", "Men", 1.0, 1.0, 1), (8, "Jean", "Denim", "B", "Men", 1.0, 1.0, 1)]
+
+
+@pytest.fixture
+def folder():
+    return tempfile.mkdtemp(prefix="run-")
 
 
 def _write(spark, rows, schema, folder, index):
@@ -44,55 +52,52 @@ def _sorted(df):
     return sorted(tuple((v is None, v if v is not None else 0) for v in r) for r in df.collect())
 
 
-def test_sales_stream_restart_equals_full_rebuild(spark):
-    root = tempfile.mkdtemp(prefix="run-")
-    orders_in, items_in = os.path.join(root, "orders"), os.path.join(root, "items")
-    products = spark.createDataFrame(PRODUCTS, RAW_SCHEMAS["products"])
-    checkpoint, state = os.path.join(root, "checkpoint"), os.path.join(root, "state")
-
-    def run_available():
-        job = sales_stream.daily_category_stream(spark, state, lambda: models.dim_products(products), bucket_width=2)
-        changes = sales_stream.tagged_changes(
-            sales_stream.read_order_stream(spark, orders_in + "/*"),
-            sales_stream.read_item_stream(spark, items_in + "/*"),
+def test_facts_and_metrics_equal_a_rebuild_after_each_arrival(spark, folder):
+    table, published = "streamed_days", []
+    for i in range(3):
+        _write(spark, ORDERS[i], RAW_SCHEMAS["orders"], f"{folder}/orders", i)
+        _write(spark, ITEMS[i], RAW_SCHEMAS["order_items"], f"{folder}/items", i)
+        # A new job each time: all that it knows is in the checkpoint.
+        streamed = StreamedMart(spark, f"{folder}/state")
+        streamed.follow(
+            orders=read_stream(spark, "orders", f"{folder}/orders/*"), order_items=read_stream(spark, "order_items", f"{folder}/items/*")
         )
-        job.start(changes, checkpoint).awaitTermination()
-        return job
-
-    for i in range(2):
-        _write(spark, ORDER_FILES[i], RAW_SCHEMAS["orders"], orders_in, i)
-        _write(spark, ITEM_FILES[i], RAW_SCHEMAS["order_items"], items_in, i)
-    run_available()
-    # The job stops; the last files arrive; a new job resumes from the checkpoint.
-    _write(spark, ORDER_FILES[2], RAW_SCHEMAS["orders"], orders_in, 2)
-    _write(spark, ITEM_FILES[2], RAW_SCHEMAS["order_items"], items_in, 2)
-    job = run_available()
-
-    all_orders = spark.createDataFrame([r for f in ORDER_FILES for r in f], RAW_SCHEMAS["orders"])
-    all_items = spark.createDataFrame([r for f in ITEM_FILES for r in f], RAW_SCHEMAS["order_items"])
-    fact_orders = models.fact_orders(all_orders)
-    mart = Mart(
-        dim_products=models.dim_products(products),
-        fact_orders=fact_orders,
-        fact_order_items=models.fact_order_items(all_items, fact_orders),
-    )
-    expected = sales.daily_commerce_metrics(mart)
-    assert _sorted(job.result()) == _sorted(expected)
-    # Order 1 was cancelled by its later version; of order 2's items one was
-    # returned and the other moved to a missing order, so 2025-07-01 has no sales.
-    assert job.result().where(F.col("order_date") == dt.date(2025, 7, 1)).count() == 0
-    assert job.result().where(F.col("order_date") == dt.date(2025, 7, 2)).count() == 2
-
-
-def test_event_stream_counts_late_and_repeated_events_once(spark):
-    root = tempfile.mkdtemp(prefix="run-")
-    schema = event_stream.EVENT_SCHEMA
-    fields = schema.fieldNames()
-
-    def event(i, user, session, day, kind):
-        values = dict(id=i, user_id=user, sequence_number=1, session_id=session, created_at=ts(day), uri="/", event_type=kind)
-        return tuple(values.get(f) for f in fields)
-
+        orders = models.fact_orders(spark.createDataFrame(sum(ORDERS[: i + 1], []), RAW_SCHEMAS["orders"]))
+        items = models.fact_order_items(spark.createDataFrame(sum(ITEMS[: i + 1], []), RAW_SCHEMAS["order_items"]), orders)
+        assert _sorted(streamed.fact_orders()) == _sorted(orders)
+        assert _sorted(streamed.fact_order_items()) == _sorted(items)
+        products = models.dim_products(spark.createDataFrame([(8, "Jean", "Denim")], "id long, name string, category string").select(
+            *(f.name if f.name in ("id", "name", "category") else F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_SCHEMAS["products"].fields)))
+        rebuilt = sales.daily_commerce_metrics(Mart(dim_products=products, fact_orders=orders, fact_order_items=items))
+        assert _sorted(sales.daily_commerce_metrics(streamed.mart(products))) == _sorted(rebuilt)
+        changes = publish_days(sales.daily_summary_metrics(streamed.mart(products)), table)
+        published.append({(r.order_date.day, r.change) for r in changes.collect()})
+    assert published == [{(1, "added")}, {(1, "changed")}, {(1, "removed"), (4, "added")}]
+    assert [tuple(r) for r in spark.table(table).collect()] == [(dt.date(2025, 7, 4), 1, 14.0)]
+
+
+def test_a_second_run_without_new_files_changes_nothing(spark, folder):
+    _write(spark, ORDERS[0], RAW_SCHEMAS["orders"], f"{folder}/orders", 0)
+    streamed = StreamedMart(spark, f"{folder}/state")
+    assert streamed.fact_orders().count() == 0
+    for _ in range(2):
+        streamed.follow(orders=read_stream(spark, "orders", f"{folder}/orders/*"))
+        assert streamed.fact_orders().count() == 3 and streamed.fact_order_items().count() == 0
+
+
+def test_a_stale_copy_of_a_user_never_replaces_a_dated_version(spark, folder):
+    dated = (1, "Ada", "L", "A@X.COM", 30, "F", "Rome", "Lazio", "Italy", "Search", ts(1))
+    stale = (1, "Ada", "L", "a@x.com", 30, "F", "Unknown", "Lazio", "Italy", "Search", None)
+    for i, row in enumerate([dated, stale]):
+        _write(spark, [row], RAW_SCHEMAS["users"], f"{folder}/users", i)
+    streamed = StreamedMart(spark, f"{folder}/state")
+    streamed.follow(users=read_stream(spark, "users", f"{folder}/users/*"))
+    row = streamed.dim_users().first()
+    assert row["city"] == "Rome" and row["email"] == "a@x.com"
+
+
+def test_late_and_repeated_events_count_once(spark, folder):
+    event = lambda i, user, session, day, kind: (i, ts(day), kind, session, user)
     files = [
         [event(1, 5, "s1", 1, "home"), event(2, None, "s2", 1, "home")],
         [event(3, 5, "s1", 1, "product"), event(1, 5, "s1", 1, "home")],
@@ -100,46 +105,10 @@ def test_event_stream_counts_late_and_repeated_events_once(spark):
         [event(2, None, "s2", 1, "home"), event(1, 5, "s1", 1, "home")],
         [event(4, 6, "s3", 1, "home"), event(5, None, "s4", 3, "cart")],
     ]
-    feed = os.path.join(root, "in")
-    checkpoint, state = os.path.join(root, "checkpoint"), os.path.join(root, "state")
-    for i, rows in enumerate(files[:3]):
-        _write(spark, rows, schema, feed, i)
-    job = event_stream.EventCountStream(spark, state)
-    job.start(event_stream.read_event_stream(spark, feed + "/*"), checkpoint).awaitTermination()
-    _write(spark, files[3], schema, feed, 3)
-    job = event_stream.EventCountStream(spark, state)
-    job.start(event_stream.read_event_stream(spark, feed + "/*"), checkpoint).awaitTermination()
-    everything = spark.createDataFrame([r for f in files for r in f], schema)
-    assert _sorted(job.result()) == _sorted(web.daily_event_counts(everything))
-
-
-def test_replaying_a_batch_after_a_lost_commit_record_changes_nothing(spark):
-    location = os.path.join(tempfile.mkdtemp(prefix="run-"), "state")
-    schema = RAW_SCHEMAS["orders"]
-    state = KeyedState(spark, location, schema, "order_id", "created_at", models.ORDER_TIEBREAK, bucket_width=2)
-    replay = KeyedState(spark, location, schema, "order_id", "created_at", models.ORDER_TIEBREAK, bucket_width=2)
-    for batch_id, rows in enumerate(ORDER_FILES):
-        if batch_id == 2:
-            # As if the job stopped after writing batch 2 but before recording it.
-            assert replay.last_committed() == 1
-        state.apply(spark.createDataFrame(rows, schema), batch_id)
-    before = _sorted(state.read())
-    assert replay.apply(spark.createDataFrame(ORDER_FILES[2], schema), 2)
-    assert _sorted(replay.read()) == before
-
-
-def test_a_batch_that_stopped_before_its_commit_loses_no_row(spark):
-    location = os.path.join(tempfile.mkdtemp(prefix="run-"), "state")
-    schema = RAW_SCHEMAS["orders"]
-    new = lambda: KeyedState(spark, location, schema, "order_id", "created_at", models.ORDER_TIEBREAK, bucket_width=2)
-    state = new()
-    state.apply(spark.createDataFrame(ORDER_FILES[0], schema), 0)
-    before = _sorted(state.read())
-    # A stopped job can leave any part of its batch's folder behind.
-    spark.createDataFrame(ORDER_FILES[1][:1], schema).write.parquet(f"{location}/data/batch=00000001/bucket=0")
-    assert _sorted(new().read()) == before
-    again, whole = new(), KeyedState(spark, location + "-whole", schema, "order_id", "created_at", models.ORDER_TIEBREAK, bucket_width=2)
-    again.apply(spark.createDataFrame(ORDER_FILES[1], schema), 1)
-    for i in (0, 1):
-        whole.apply(spark.createDataFrame(ORDER_FILES[i], schema), i)
-    assert _sorted(again.read()) == _sorted(whole.read())
+    for i, rows in enumerate(files):
+        _write(spark, rows, EVENT_SCHEMA, f"{folder}/in", i)
+        if i >= 2:
+            events = StreamedEvents(spark, f"{folder}/state")
+            events.follow(f"{folder}/in/*")
+    everything = spark.createDataFrame([r for f in files for r in f], EVENT_SCHEMA)
+    assert _sorted(events.daily_counts()) == _sorted(web.daily_event_counts(everything))
