@@ -26,9 +26,9 @@ class Limits:
     """What a document may show before it counts as failing.
 
     ``symbols`` and ``exclamations`` are per word, ``repeated_lines`` per line with a
-    word. A host whose failure rate is at most ``trusted_rate`` may exceed them by the
-    factor ``trusted_slack``; one with at least ``distrusted_rate`` must stay below
-    ``distrusted_slack`` times the limits.
+    word. A host whose documents fail at most ``trusted_rate`` times as often as all do may
+    exceed them by the factor ``trusted_slack``; one whose documents fail at least
+    ``distrusted_rate`` times as often must stay below ``distrusted_slack`` times the limits.
     """
 
     min_words: int = 50
@@ -36,9 +36,9 @@ class Limits:
     symbols: float = 0.15
     exclamations: float = 0.25
     repeated_lines: float = 0.5
-    trusted_rate: float = 0.05
+    trusted_rate: float = 0.5
     trusted_slack: float = 1.5
-    distrusted_rate: float = 0.5
+    distrusted_rate: float = 2.0
     distrusted_slack: float = 0.5
 
 
@@ -98,16 +98,21 @@ def _host_standing(measured: DataFrame, limits: Limits) -> DataFrame:
     hosts = measured.groupBy("host").agg(
         F.count("*").alias("n"), F.sum((F.col("base_failed") | (F.col("excess") > 1)).cast("long")).alias("failed")
     )
-    spread = hosts.agg(
-        (F.sum("failed") / F.sum("n")).alias("mean"), F.var_samp(F.col("failed") / F.col("n")).alias("variance")
+    total = hosts.agg(
+        F.count("*").alias("hosts"), F.sum("n").alias("n"), F.sum("failed").alias("failed"),
+        F.sum(F.col("n") * F.col("n")).alias("squares"), F.sum(F.col("failed") * F.col("failed") / F.col("n")).alias("spread"),
     ).first()
-    mean = spread["mean"] or 0.0
-    # Moments of the beta distribution; hosts that do not differ get a prior worth many documents.
-    weight = min(max(mean * (1 - mean) / spread["variance"] - 1, 1.0), 1e4) if spread["variance"] else 1e4
+    n = total["n"] or 1
+    mean = (total["failed"] or 0) / n
+    # Moments of the beta distribution. Rates also vary by chance, most where hosts have few documents;
+    # only what they vary beyond that tells hosts apart. Hosts that don't differ get a prior worth many documents.
+    within = mean * (1 - mean)
+    beyond = (total["spread"] or 0) - n * mean**2 - (total["hosts"] - 1) * within
+    weight = min(max(within * (n - (total["squares"] or 0) / n) / beyond - 1, 1.0), 1e4) if beyond > 0 else 1e4
     rate = (F.col("failed") + mean * weight) / (F.col("n") + weight)
     slack = (
-        F.when(rate <= limits.trusted_rate, limits.trusted_slack)
-        .when(rate >= limits.distrusted_rate, limits.distrusted_slack)
+        F.when(rate <= limits.trusted_rate * mean, limits.trusted_slack)
+        .when(rate >= limits.distrusted_rate * mean, limits.distrusted_slack)
         .otherwise(1.0)
     )
     return hosts.select(F.col("host").alias("of_host"), rate.alias("host_failure_rate"), slack.alias("slack"))

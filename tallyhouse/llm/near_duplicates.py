@@ -284,7 +284,10 @@ def _verified(docs: DataFrame, families: DataFrame, key: str, text: str, setting
         ).cast("int").alias("blocks")
     )
     members = families.join(sizes, F.col("family") == F.col("of_family")).select("id", "family", "blocks")
-    texts = docs.select(F.col(key).cast("long").alias("of_id"), F.col(text).cast("string").alias("text")).dropDuplicates(["of_id"])
+    # Only the texts of members are moved.
+    texts = docs.select(F.col(key).cast("long").alias("of_id"), F.col(text).cast("string").alias("text")).join(
+        families.select(F.col("id").alias("of_id")), "of_id", "left_semi"
+    ).dropDuplicates(["of_id"])
     members = members.join(texts, F.col("id") == F.col("of_id")).drop("of_id")
     return _blocked(members, "family", "blocks").mapInArrow(
         lambda batches: _groups(batches, solve, keys), "a long, b long"
@@ -319,6 +322,22 @@ def find(docs: DataFrame, key: str = "doc_id", text: str = "text", settings: Sim
 
 
 def keep_one(docs: DataFrame, key: str = "doc_id", text: str = "text", settings: Similarity = Similarity()) -> DataFrame:
-    """``docs`` without near duplicates: of each group the row with the lowest key, one where it repeats."""
-    dropped = find(docs, key, text, settings).where("NOT kept").select(F.col(key).alias("dropped")).distinct()
-    return docs.dropDuplicates([key]).join(dropped, F.col(key).cast("long") == F.col("dropped"), "left_anti")
+    """``docs`` without near duplicates: of each group the row with the lowest key stays, NULL last.
+
+    Rows are told apart by key and text together, so different texts that share a key, or have none,
+    are documents of their own. Of rows that repeat both, one stays. Texts without words all stay.
+    """
+    row = F.xxhash64(F.col(key).isNull(), key, F.col(text).isNull(), text)
+    named = "row_of_group"
+    rows = docs.withColumn(named, row)
+    found = find(rows, named, text, settings).where("n_shingles > 0").select(F.col(named).alias("id"), "component_id")
+    keys = rows.select(F.col(named).alias("of_id"), F.col(key).alias("key")).distinct()
+    members = stored(
+        found.groupBy("id", "component_id").agg(F.count("*").alias("times")).join(keys, F.col("id") == F.col("of_id")).drop("of_id"), "members"
+    )
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("key").isNull(), "key", "id")).alias("first")).select("first.id")
+    dropped = members.join(first, "id", "left_anti").select(F.col("id").alias(named))
+    repeated = members.where("times > 1").select(F.col("id").alias(named))
+    kept = rows.join(dropped, named, "left_anti")
+    once = kept.join(repeated, named, "left_semi").dropDuplicates([named])
+    return kept.join(repeated, named, "left_anti").unionByName(once).select(*docs.columns)

@@ -39,8 +39,12 @@ LIKELY = (
     r"(?:[\x20\x09]++(?:[A-Z]++[\x20\x09]++)?+[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+)*+"
 )
 
-#: The last whole word of a text, what follows it without a blank, and how far back they are looked for.
-LAST_WORD, REST, CONTEXT_CHARS = r"([^\x20\x09-\x0D]++)[\x20\x09-\x0D]++[^\x20\x09-\x0D]*+$", r"[^\x20\x09-\x0D]*+$", 48
+#: The last word of a text that a blank follows, and what comes after the last blank. Both begin where a word does.
+LAST_WORD = r"(?<![^\x20\x09-\x0D])([^\x20\x09-\x0D]++)[\x20\x09-\x0D]++[^\x20\x09-\x0D]*+$"
+REST = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D]*+$"
+
+#: Most last words lie within so many characters of the end, which are searched first. ``INNER_WORD`` tells if this one does.
+NEAR_CHARS, INNER_WORD = 48, r"[\x20\x09-\x0D][^\x20\x09-\x0D]++[\x20\x09-\x0D]++[^\x20\x09-\x0D]*+$"
 
 
 #: Matches placed in a text at a time.
@@ -67,7 +71,8 @@ def _matches(text: Column, pattern: str, whole_words: bool = False) -> Column:
     def step(state: Column, x: Column) -> Column:
         start = state["at"] + F.length(x["gap"])
         end = start + F.length(x["match"])
-        near = F.right(x["gap"], F.lit(CONTEXT_CHARS))
+        tail = F.right(x["gap"], F.lit(NEAR_CHARS))
+        near = F.when(tail.rlike(INNER_WORD), tail).otherwise(x["gap"])
         rest = F.regexp_extract(near, REST, 0) if whole_words else F.lit("")
         item = F.struct(
             (start - F.length(rest)).alias("start"), end.alias("end"), F.concat(rest, x["match"]).alias("match"),

@@ -7,6 +7,7 @@ import atexit
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,20 +47,44 @@ def sampled(rows: DataFrame, key: str, most: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30)) + 1).limit(most + most // 10)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+# Folders that ``stored`` wrote on the way to a result and that still exist.
+_passing: list[str] = []
+
+
+def stored(df: DataFrame, name: str, lasting: bool = False) -> DataFrame:
     """Write ``df`` once below ``spark.checkpoint.dir`` and return it read back.
 
     Later steps start from the files, so a lost executor costs no recomputation
-    of what came before. The folder is new for each call and is deleted when the
-    application exits.
+    of what came before. The folder is new for each call. It is deleted by the next
+    ``release``, unless it is ``lasting``, and at the latest when the application exits.
     """
     spark = df.sparkSession
     folder = f"{shared_folder(spark, 'corpus')}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(folder)
     atexit.register(_remove, spark, folder)
+    if not lasting:
+        _passing.append(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def release(spark: SparkSession) -> None:
+    """Delete the tables that ``stored`` wrote so far, but for lasting ones.
+
+    Results that read them must have been written before.
+    """
+    while _passing:
+        _remove(spark, _passing.pop())
+
+
+def reading_order(rows: DataFrame) -> Column:
+    """A text that sorts rows as their files hold them; rows that don't come from files, as they are read."""
+    try:
+        rows.select("_metadata.row_index")
+    except AnalysisException:
+        return F.lpad(F.monotonically_increasing_id().cast("string"), 20, "0")
+    return F.concat("_metadata.file_name", F.lpad(F.col("_metadata.row_index").cast("string"), 20, "0"))
+
+
 def _remove(spark: SparkSession, folder: str) -> None:
     """Delete a folder that ``stored`` made, unless the application has already stopped."""
     context = spark.sparkContext

@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +39,9 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+@cache
 def rotation(dimensions: int) -> np.ndarray:
-    """A random orthogonal matrix, the same for every task."""
+    """A random orthogonal matrix, the same for every task; a Python worker computes it once."""
     q, r = np.linalg.qr(np.random.default_rng(dimensions).normal(size=(dimensions, dimensions)))
     return q * np.sign(np.diag(r))
 
@@ -58,17 +60,30 @@ class Codes:
         turned = (vectors / length[:, None]) @ rotation(vectors.shape[1])
         return cls(np.packbits(turned > 0, axis=1), length, np.abs(turned).sum(axis=1) / math.sqrt(vectors.shape[1]))
 
-    def distances(self, query: np.ndarray, signs: np.ndarray, sure: float) -> tuple[np.ndarray, np.ndarray]:
-        """Lowest and highest likely squared distance of every vector from a query."""
+    def distances(self, query: np.ndarray, sure: float) -> tuple[np.ndarray, np.ndarray]:
+        """Lowest and highest likely squared distance of every vector from a query.
+
+        The codes stay packed: for each byte of a code, a table holds what its eight signs add to the
+        inner product with the query.
+        """
         n, size = len(query), np.linalg.norm(query)
-        cosine = signs @ ((query / size) @ rotation(n) / math.sqrt(n)).astype(np.float32) / self.fit
+        turned = np.zeros(8 * self.bits.shape[1])
+        turned[:n] = (query / size) @ rotation(n) / math.sqrt(n)
+        tables = turned.reshape(-1, 8) @ _BYTE_SIGNS
+        cosine = sum(table[codes] for table, codes in zip(tables, self.bits.T)) / self.fit
         error = sure * np.sqrt(np.maximum(1 - self.fit**2, 0)) / self.fit / math.sqrt(max(n - 1, 1))
         both = self.length**2 + size**2
         scale = 2 * self.length * size
         return both - scale * np.minimum(cosine + error, 1), both - scale * np.maximum(cosine - error, -1)
 
-    def signs(self, dimensions: int) -> np.ndarray:
-        return np.unpackbits(self.bits, axis=1, count=dimensions).astype(np.float32) * 2 - 1
+
+#: The eight signs of every byte, highest bit first.
+_BYTE_SIGNS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).T * 2.0 - 1
+
+
+def _safe_scale(*groups: np.ndarray) -> float:
+    """A power of two by which vectors can be divided without loss, so that squares stay finite; mostly 1."""
+    return 2.0 ** max(0, math.frexp(max(np.abs(g).max() for g in groups))[1] - 500)
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -97,15 +112,16 @@ def search(vectors: DataFrame, is_query: Column, key: str = "vec_id", vector: st
     def nearest(asking: pa.Table, given: pa.Table) -> pa.Table:
         found: list[tuple[np.ndarray, ...]] = []
         if asking.num_rows and given.num_rows:
-            ids, points = given.column("id").to_numpy(), _matrix(given.column("vector"))
+            ids, points, wanting = given.column("id").to_numpy(), _matrix(given.column("vector")), _matrix(asking.column("vector"))
+            scale = _safe_scale(points, wanting)
+            points, wanting = points / scale, wanting / scale
             codes = Codes.of(points)
-            signs = codes.signs(points.shape[1])
-            for query, q in zip(asking.column("id").to_numpy(), _matrix(asking.column("vector"))):
-                low, high = codes.distances(q, signs, settings.sure)
+            for query, q in zip(asking.column("id").to_numpy(), wanting):
+                low, high = codes.distances(q, settings.sure)
                 low[ids == query] = high[ids == query] = np.inf
                 wanted = min(settings.nearest, len(ids)) - 1
                 chosen = np.flatnonzero((low <= np.partition(high, wanted)[wanted]) & np.isfinite(low))
-                exact = np.sqrt(((points[chosen] - q) ** 2).sum(axis=1))
+                exact = np.sqrt(((points[chosen] - q) ** 2).sum(axis=1)) * scale
                 best = np.lexsort((ids[chosen], exact))[: settings.nearest]
                 found.append((np.full(len(best), query), ids[chosen[best]], exact[best]))
         columns = [np.concatenate(c) for c in zip(*found)] if found else [[], [], []]

@@ -5,6 +5,8 @@ All texts, addresses and numbers here are made up for the tests.
 
 import random
 import re
+import tempfile
+import zlib
 
 import numpy as np
 import pytest
@@ -58,6 +60,7 @@ def test_near_duplicates_match_all_pairs(docs, empty, percent, settings):
     kept = near_duplicates.keep_one(docs, settings=settings)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i in root if root[i] == i)
+    assert near_duplicates.keep_one(empty).count() == 0
     assert near_duplicates.find(empty).count() == 0
 
 
@@ -81,6 +84,31 @@ def test_measures_and_verdicts(spark, docs, empty):
     assert host_rules.judge(empty).count() == 0
 
 
+def test_a_host_whose_documents_fail_often_is_judged_strictly(spark):
+    """Two in three documents of one host fail, one in thirty of the others'. A borderline text passes but there."""
+    fails, fine = "short", prose(5) + " " + prose(6)
+    borderline = " ".join(w + ("#" if i % 10 == 0 else "") for i, w in enumerate(fine.split()))
+    rows = [(100 * h + i, fails if i % (1.5 if h == 0 else 30) == 0 or (h == 0 and i % 3) else fine, f"host{h}", None) for h in range(9) for i in range(60)]
+    rows += [(9000 + h, borderline, f"host{h}", None) for h in range(9)]
+    # Many hosts of one document each fail or not by chance alone, which says little about any of them.
+    rows += [(20_000 + i, fails if i % 9 == 0 else borderline, f"small{i}", None) for i in range(300)]
+    found = {r.row.doc_id: r for r in host_rules.judge(spark.createDataFrame(rows, DOCS)).collect()}
+    assert [found[9000 + h].kept for h in range(9)] == [False] + [True] * 8
+    assert all(found[20_000 + i].kept == (i % 9 != 0) for i in range(300))
+
+
+def test_mix_meets_targets_worked_out_by_hand(spark):
+    """Weights 5, 2, 1 of 10,000 words ask for 6,250, 2,500 and 1,250; source a has 1,000 and stops at 3,000.
+    The other 7,000 are shared 2 to 1: 4,667 and 2,333, of which NULL takes 3 times its 500; b gets the rest."""
+    sizes = {"a": 1000, "b": 8500, None: 500}
+    rows = [(i * 10_000 + j, "w " * 10, source, None) for i, (source, n) in enumerate(sizes.items()) for j in range(n // 10)]
+    found = mixing.plan(spark.createDataFrame(rows, DOCS), carry=("source",)).collect()
+    targets = {r.row.source: (r.source_size, round(r.target)) for r in found}
+    assert targets == {"a": (1000, 3000), "b": (8500, 5500), None: (500, 1500)}
+    for source, (_, target) in targets.items():
+        assert abs(sum(r.taken for r in found if r.row.source == source) - target) <= 10
+
+
 def test_mix_meets_targets(docs, empty):
     planned = mixing.plan(docs).collect()
     assert len(planned) == docs.count()
@@ -132,6 +160,56 @@ def test_the_fullest_sequence_closes_first():
     assert bins.place(2) == (3, 0)
 
 
+def test_copies_of_a_document_never_share_a_sequence():
+    bins = packing.OpenSequences(10, 4)
+    assert [bins.place(3, k) for k in "abcab"] == [(0, 0), (0, 3), (0, 6), (1, 0), (1, 3)]
+    assert [bins.place(1, k) for k in "ad"] == [(2, 0), (0, 9)]
+
+
+def test_sequences_follow_the_order_of_training(spark):
+    """Documents come in order of position, some of them again later on."""
+    lengths = np.random.default_rng(4).integers(1, 60, 4000).tolist()
+    rows = [(i % 900, 0, n, f"{i:05}") for i, n in enumerate(lengths)]
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, length long, position string").repartition(7)
+    packed = packing.pack(pieces, sequence_tokens=64, open_sequences=8, position="position").collect()
+    sequences = {}
+    for r in packed:
+        sequences.setdefault(r.sequence_id, []).append((int(r.position), r.doc_id, r.length))
+    assert len(packed) == 4000 and all(len({d for _, d, _ in s}) == len(s) for s in sequences.values())
+    first = [min(s)[0] for _, s in sorted(sequences.items())]
+    # A sequence starts while at most eight others are open, so they begin in order and span a short way.
+    assert first == sorted(first)
+    assert np.median([max(s)[0] - min(s)[0] for s in sequences.values()]) < 40
+    assert len(sequences) < 1.05 * sum(lengths) / 64 + 8 * 8
+
+
+def test_control_tokens_only_where_the_text_has_them():
+    from tokenizers import Tokenizer
+
+    path = tokenizer_path("word_bpe_49k.json")
+    encode, words = Tokenizer.from_file(path).encode, packing.WordIds(path)
+    for text in ("<|ENDOFTEXT|> q", "<|endoftext|> q", "x<|EndOfText|>. Q", "Q. <|", "A" * 200 + " b", "a\tB  c\r\n"):
+        for _ in range(2):
+            assert np.frombuffer(next(words.of([text])), "<u4").tolist() == encode(text, add_special_tokens=False).ids
+
+
+def test_different_texts_that_share_a_key_all_stay(spark):
+    rows = [(None, "a b c d e f", "1", None), (None, "g h i j k l", "2", None), (7, "m n o p q r", "3", None), (7, "s t u v w x", "4", None),
+            (7, "s t u v w x", "4", None), (3, "s t u v w x", "5", None), (None, None, "6", None), (None, None, "6", None), (8, "", "7", None)]
+    kept = near_duplicates.keep_one(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted(r.source for r in kept) == ["1", "2", "3", "5", "6", "6", "7"]
+
+
+def test_a_stage_deletes_what_earlier_ones_stored_on_their_way(spark):
+    from tallyhouse.llm.shared import release, stored
+
+    passing, lasting = stored(spark.range(3), "passing"), stored(spark.range(3), "lasting", lasting=True)
+    release(spark)
+    assert lasting.count() == 3
+    with pytest.raises(Exception):
+        passing.count()
+
+
 def test_identifiers_by_form_and_by_context(spark, docs, empty):
     rows = [(1, "é a@b.co@x.de 1.2.3.4 999.1.1.1 x 4111 1111-1111 1111 +1 (555) 555-0100", None, None)]
     rows += [(i, f"member passport: 10.1.2.{i} noted", None, None) for i in range(100, 200)]
@@ -146,6 +224,14 @@ def test_identifiers_by_form_and_by_context(spark, docs, empty):
     assert personal_data.find(empty).count() == 0
 
 
+def test_long_words_before_an_identifier_and_long_identifiers(spark):
+    marker, long = "reference/" * 12, "N7" * 60
+    rows = [(i, f"{marker} 10.1.2.{i} noted", None, None) for i in range(100)]
+    rows += [(200, f"{marker} N778x noted", None, None), (201, f"{marker} {long} noted", None, None)]
+    redacted = {r.doc_id: r.text for r in personal_data.redact(spark.createDataFrame(rows, DOCS)).collect()}
+    assert redacted[200] == redacted[201] == f"{marker} <ip> noted"
+
+
 def test_identifiers_of_several_words_and_of_letters_alone(spark):
     rows = [(i, f"Phone: +1 (555) 555-{1000 + i} noted", None, None) for i in range(100)]
     others = ["017 555 7713 noted", "GB29 NWBK 6016 1331, noted", "Qwhzk. noted", "N77x a@b.co noted", "+1 (555) 555-0100 x42 noted"]
@@ -168,6 +254,23 @@ def test_toxic_words_are_found_in_new_spellings(spark, empty):
     assert toxicity.score(empty, toxicity.train(empty, empty.withColumn("toxic", F.lit(0)))).count() == 0
 
 
+def test_held_out_labels_never_reach_the_toxicity_model(spark):
+    from tallyhouse.llm import jobs
+
+    def scores(flip):
+        folder = tempfile.mkdtemp(prefix="run-")
+        rows = [(i, prose(i) + (" you horrible grumblefink" if i % 3 == 0 else " you nice person"), int(i % 3 == 0)) for i in range(200)]
+        held_out = [zlib.crc32(str(i).encode()) % 4 == 2 for i, *_ in rows]
+        labels = [(i, toxic ^ (flip and out)) for (i, _, toxic), out in zip(rows, held_out)]
+        spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string").coalesce(1).write.parquet(f"{folder}/documents.parquet")
+        spark.createDataFrame(labels, "doc_id long, toxic int").coalesce(1).write.parquet(f"{folder}/labels.parquet")
+        found = jobs.toxicity_scores(spark, folder).collect()
+        assert [r.held_out for r in sorted(found)] == held_out
+        return sorted((r.doc_id, r.score) for r in found)
+
+    assert scores(False) == scores(True)
+
+
 def test_weak_labels_tell_junk_from_prose(spark, docs, empty):
     rows = [(i, " ".join(f"{w}***" if i % 5 == 0 else w for w in prose(i).split() + ["the", "of", "to", "and"] * 8)) for i in range(300)]
     found = weak_quality.score(spark.createDataFrame(rows, "doc_id long, text string")).collect()
@@ -194,6 +297,13 @@ def test_nearest_vectors_match_brute_force(spark):
     assert len(found) == 130 and hits >= 0.9 * 130
 
 
+def test_nearest_of_very_large_vectors(spark):
+    rows = [(i, [x * 1e160, 1e160]) for i, x in enumerate([0.0, 3.0, 1.0, -2.0])] + [(4, [1e-300, 1.0])]
+    found = vectors.search(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0).collect()
+    assert [r.vec_id for r in sorted(found, key=lambda r: r.rank)] == [2, 4, 3, 1]
+    assert found[0].score == pytest.approx(1e160) and vectors.search(spark.createDataFrame([], "vec_id long, embedding array<double>"), F.lit(True)).count() == 0
+
+
 def test_urls_by_rule_and_by_likeness(spark):
     urls = ["https://Sub.Example.com/fr/1?x#y", "http://example.com/en/2", "https://www.example.com/en/3", "http://a.net/es/4", "no scheme", None, ""]
     urls += [f"http://flowers{i}.com/garden/{i}" for i in range(30)] + [f"http://pills{i}.net/es/cheap{i}" for i in range(30)]
