@@ -226,9 +226,10 @@ def pack(
     Rows need ``key``, ``piece`` and ``length`` (1 to ``sequence_tokens``); all other columns
     pass through. Offsets in a sequence follow on each other from 0 without gaps. With
     ``position`` pieces arrive in the order of that column, each task packs a range of it, and
-    sequence ids rise with it; otherwise they arrive in an order of their hashes. A task wastes little more
-    than the space left in its open sequences at its end. The order is total but for equal
-    rows, so a task that runs again after a loss packs alike.
+    sequence ids rise with it; otherwise they arrive in an order of their hashes. Ranges are found by
+    reading ``pieces`` once more, so it should be stored first if it is costly to make. A task wastes
+    little more than the space left in its open sequences at its end. The order is total but for
+    equal rows, so a task that runs again after a loss packs alike.
     """
 
     def placed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
