@@ -43,7 +43,8 @@ def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Tokenize and pack into sequences in training order: a row per piece, with its ids and its place."""
     release(spark)
     pieces = packing.token_pieces(docs, tokenizer_path("word_bpe_49k.json"), position=reading_order(docs))
-    return packing.pack(pieces, position="position").drop("position")
+    # Sorting by range reads its input twice, and tokens should only be made once.
+    return packing.pack(stored(pieces, "pieces"), position="position").drop("position")
 
 
 STAGES = [
