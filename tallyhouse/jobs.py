@@ -17,26 +17,31 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.plans import (
     analytics,
     buying,
     estimates,
     export,
+    forecast,
     fulfilment,
     inventory,
     models,
     monitoring,
     quality,
+    quarantine,
     refresh,
     reports,
+    restatements,
     sales,
     warehouse,
     web,
 )
 from tallyhouse.plans.models import Mart, build_mart
 from tallyhouse.sources.catalog import Warehouse, replace_table, source_stamp
-from tallyhouse.sources.exports import Exports, conform
+from tallyhouse.sources.changed_exports import read_together
+from tallyhouse.sources.exports import RAW_SCHEMAS, Exports, conform
 
 
 def _exports(spark: SparkSession, export_dir: str) -> Exports:
@@ -276,6 +281,26 @@ def fulfilment_times_by_center(spark: SparkSession, export_dir: str) -> DataFram
     return fulfilment.fulfilment_times(items, exports.typed("orders"), build_mart(exports))
 
 
+def monthly_revenue_restatements(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Each month's revenue as it stood at every month's end, to see how later returns changed it."""
+    exports = _exports(spark, export_dir)
+    return restatements.monthly_revenue_restatements(exports.typed("orders"), exports.typed("order_items"))
+
+
+def weekly_category_forecast(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Next week's unit sales per category, and what would have been forecast for the weeks before."""
+    return forecast.weekly_category_forecast(_mart(spark, export_dir))
+
+
+def fact_orders_from_changed_exports(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
+    """The order fact from many order exports of differing form, staged together with the columns of ``schema``."""
+    wh = Warehouse(spark)
+    wh.ensure_databases()
+    name = wh.staging_name("orders_of_all_exports")
+    replace_table(read_together(spark, paths, schema), name)
+    return models.fact_orders(conform(spark.table(name), RAW_SCHEMAS["orders"]))
+
+
 # -- data-quality checks ---------------------------------------------------------
 
 def check_fact_orders_not_empty(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -401,6 +426,11 @@ def refresh_from_csv_exports(spark: SparkSession, export_dir: str, csv_multiline
     return wh.mart("daily_commerce_metrics")
 
 
+def refresh_with_quarantine(spark: SparkSession, export_dir: str, fmt: str = "csv", csv_multiline: bool = True) -> DataFrame:
+    """A refresh that keeps failing rows out of the mart and publishes it once all checks pass; the rows set aside."""
+    return quarantine.refresh_with_quarantine(Warehouse(spark), export_dir, fmt, csv_multiline)
+
+
 # -- web events, inventory and export monitoring ----------------------------------------
 
 def distinct_events(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -443,6 +473,11 @@ def daily_stock_levels(spark: SparkSession, export_dir: str) -> DataFrame:
     return inventory.daily_stock_levels(_exports(spark, export_dir).raw("inventory_items"))
 
 
+def stock_sales_mismatches(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Units marked sold without a sale, sold but still in stock, or sold twice."""
+    return inventory.stock_sales_mismatches(_mart(spark, export_dir), _exports(spark, export_dir).raw("inventory_items"))
+
+
 def data_freshness_report(spark: SparkSession, export_dir: str) -> DataFrame:
     """Rows, undated rows and time span of each timed export."""
     return monitoring.data_freshness_report(_exports(spark, export_dir))

@@ -1,4 +1,4 @@
-"""Stock on hand from the inventory export."""
+"""Stock on hand from the inventory export, and where it disagrees with the sales."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import clean_text, money_sum
+from tallyhouse.plans.models import Mart
+from tallyhouse.plans.sales import active_orders, sold_order_items
 
 
 def inventory_on_hand_by_center(inventory: DataFrame) -> DataFrame:
@@ -52,3 +54,31 @@ def daily_stock_levels(inventory: DataFrame) -> DataFrame:
     )
     so_far = Window.partitionBy("distribution_center_id").orderBy("stock_date")
     return days.withColumn("on_hand", F.sum(F.col("received") - F.col("sold")).over(so_far))
+
+
+def stock_sales_mismatches(mart: Mart, inventory: DataFrame) -> DataFrame:
+    """One row per stock unit and problem, with the sold lines that name the unit and their revenue.
+
+    ``no sale``: marked sold, but no sold line names it. ``still in stock``: a sold line names it, but it
+    is not marked sold. ``sold twice``: several sold lines name it, whether or not the export lists it.
+    Both sides are reduced to one row per unit before they meet.
+    """
+    sold = (
+        sold_order_items(mart.items_to_join)
+        .where("inventory_item_id IS NOT NULL")
+        .join(active_orders(mart.fact_orders).select("order_id"), "order_id")
+        .groupBy("inventory_item_id")
+        .agg(F.count(F.lit(1)).alias("sold_lines"), money_sum("line_revenue").alias("revenue"))
+    )
+    units = inventory.groupBy(F.col("id").alias("inventory_item_id")).agg(F.max("sold_at").isNotNull().alias("marked_sold"))
+    problems = F.array_compact(F.array(
+        F.when(F.col("marked_sold") & F.col("sold_lines").isNull(), "no sale"),
+        F.when(~F.col("marked_sold") & F.col("sold_lines").isNotNull(), "still in stock"),
+        F.when(F.col("sold_lines") > 1, "sold twice"),
+    ))
+    return units.join(sold, "inventory_item_id", "full").select(
+        "inventory_item_id",
+        F.explode(problems).alias("problem"),
+        F.coalesce("sold_lines", F.lit(0)).alias("sold_lines"),
+        F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
+    )

@@ -122,8 +122,8 @@ def latest_orders(orders: DataFrame) -> DataFrame:
     return keep_latest(orders, "order_id", "created_at", ORDER_TIEBREAK)
 
 
-def clean_orders(latest: DataFrame) -> DataFrame:
-    """Fact columns of already deduplicated raw order rows."""
+def clean_orders(latest: DataFrame, *more: str) -> DataFrame:
+    """Fact columns of already deduplicated raw order rows, and the columns ``more`` as they are."""
     return latest.select(
         F.col("order_id"),
         F.col("user_id"),
@@ -131,6 +131,7 @@ def clean_orders(latest: DataFrame) -> DataFrame:
         F.col("created_at").alias("created_at_utc"),
         F.col("created_at").cast("date").alias("order_date"),
         zero_if_null("num_of_item", "bigint").alias("num_of_item"),
+        *more,
     )
 
 
@@ -144,8 +145,8 @@ def latest_items(items: DataFrame) -> DataFrame:
     return keep_latest(items, "id", "created_at", ITEM_TIEBREAK)
 
 
-def clean_items(latest: DataFrame) -> DataFrame:
-    """Fact columns of already deduplicated raw item rows."""
+def clean_items(latest: DataFrame, *more: str) -> DataFrame:
+    """Fact columns of already deduplicated raw item rows, and the columns ``more`` as they are."""
     return latest.select(
         F.col("id").alias("order_item_id"),
         F.col("order_id"),
@@ -157,6 +158,7 @@ def clean_items(latest: DataFrame) -> DataFrame:
         zero_if_null("sale_price", "double").alias("sale_price"),
         F.lit(1).cast("bigint").alias("quantity"),
         zero_if_null("sale_price", "double").alias("line_revenue"),
+        *more,
     )
 
 

@@ -100,10 +100,57 @@ def replace_table(
         # The files lie in a folder of their own, which dropping a name leaves alone.
         spark.sql(f"DROP TABLE IF EXISTS {qualified_name}")
         spark.sql(f"ALTER TABLE {coming} RENAME TO {qualified_name}")
+    _keep_last(spark, home, folder)
+    return int(observation.get["rows"])
+
+
+def _keep_last(spark: SparkSession, home: str, folder: str) -> None:
+    """Note a table's new folder, and delete those before the last two."""
     _written[home].append(folder)
     while len(_written[home]) > 2:
         _delete(spark, _written[home].pop(0))
-    return int(observation.get["rows"])
+
+
+def prepare_table(df: DataFrame, qualified_name: str, stamp: str) -> str:
+    """Write what is to replace a table, so that it can be checked first; the folder it lies in.
+
+    The table stays as it is until ``publish_prepared``; ``drop_prepared`` gives the attempt up.
+    """
+    folder = f"{table_folder(df.sparkSession, qualified_name)}/next-{uuid.uuid4().hex[:8]}-{stamp}"
+    df.write.parquet(folder)
+    return folder
+
+
+def publish_prepared(spark: SparkSession, qualified_name: str, prepared: str) -> None:
+    """Replace a table by what ``prepare_table`` wrote; no row is written again."""
+    home, _, name = prepared.rpartition("/")
+    folder = f"{home}/v-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{name.removeprefix('next-')}"
+    files, path = _files(spark, prepared)
+    if not files.rename(path, _files(spark, folder)[1]):
+        raise OSError(f"cannot rename {prepared}")
+    coming = spark.read.parquet(folder).schema
+    if spark.catalog.tableExists(qualified_name) and _is_plain(spark, qualified_name) and spark.table(qualified_name).schema == coming:
+        spark.sql(f"ALTER TABLE {qualified_name} SET LOCATION '{folder}'")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {qualified_name}")
+        spark.catalog.createTable(qualified_name, path=folder, source="parquet")
+    _keep_last(spark, home, folder)
+
+
+def drop_prepared(spark: SparkSession, prepared: str) -> None:
+    """Delete what ``prepare_table`` wrote."""
+    _delete(spark, prepared)
+
+
+def drop_replaced(spark: SparkSession, qualified_name: str) -> list[str]:
+    """Delete the rows that a table held before it was last replaced, where this process wrote them.
+
+    Queries that still read them fail. Returns the folders of earlier rows that other processes wrote, which stay.
+    """
+    home = table_folder(spark, qualified_name)
+    while len(_written[home]) > 1:
+        _delete(spark, _written[home].pop(0))
+    return _folders(spark, home)[1:]
 
 
 def _is_plain(spark: SparkSession, qualified_name: str) -> bool:
@@ -131,12 +178,16 @@ def table_folder(spark: SparkSession, qualified_name: str) -> str:
 
 def newest_folder(spark: SparkSession, qualified_name: str) -> str | None:
     """The folder that the last complete write of a table made, in this session or an earlier one."""
-    home = table_folder(spark, qualified_name)
+    folders = _folders(spark, table_folder(spark, qualified_name))
+    return next((f for f in folders if _files(spark, f)[0].exists(_files(spark, f"{f}/_SUCCESS")[1])), None)
+
+
+def _folders(spark: SparkSession, home: str) -> list[str]:
+    """The folders of a table's rows, newest first, unfinished ones included."""
     files, path = _files(spark, home)
     if not files.exists(path):
-        return None
-    names = sorted((s.getPath().getName() for s in files.listStatus(path) if s.getPath().getName().startswith("v-")), reverse=True)
-    return next((f"{home}/{n}" for n in names if files.exists(_files(spark, f"{home}/{n}/_SUCCESS")[1])), None)
+        return []
+    return sorted((f"{home}/{s.getPath().getName()}" for s in files.listStatus(path) if s.getPath().getName().startswith("v-")), reverse=True)
 
 
 def reopen(spark: SparkSession, qualified_name: str) -> bool:
